@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import catalogue
+from tessera.plans import catalogue, traffic
 
 JOBS = {
     "catalogue_clean": catalogue.catalogue_clean,
@@ -12,4 +12,14 @@ JOBS = {
     "catalogue_place_counts": catalogue.catalogue_place_counts,
     "catalogue_with_country": catalogue.catalogue_with_country,
     "catalogue_country_counts": catalogue.catalogue_country_counts,
+    "traffic_direction_flags": traffic.traffic_direction_flags,
+    "port_direction_counts": traffic.port_direction_counts,
+    "country_monthly_averages": traffic.country_monthly_averages,
+    "top_destination_countries": traffic.top_destination_countries,
+    "destination_pairs_approx": traffic.destination_pairs_approx,
+    "seat_route_endpoints": traffic.seat_route_endpoints,
+    "airline_route_year_counts": traffic.airline_route_year_counts,
+    "route_month_mean_seats": traffic.route_month_mean_seats,
+    "region_seat_utilisation_monthly": traffic.region_seat_utilisation_monthly,
+    "region_seat_utilisation": traffic.region_seat_utilisation,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import catalogue, traffic
+from tessera.plans import calendar, catalogue, traffic, weather
 
 JOBS = {
     "catalogue_clean": catalogue.catalogue_clean,
@@ -22,4 +22,23 @@ JOBS = {
     "route_month_mean_seats": traffic.route_month_mean_seats,
     "region_seat_utilisation_monthly": traffic.region_seat_utilisation_monthly,
     "region_seat_utilisation": traffic.region_seat_utilisation,
+    "calendar_request_validation": calendar.calendar_request_validation,
+    "request_stored_conflicts": calendar.request_stored_conflicts,
+    "calendar_conflict_pairs": calendar.calendar_conflict_pairs,
+    "calendar_event_lookup": calendar.calendar_event_lookup,
+    "calendar_page": calendar.calendar_page,
+    "calendar_sorted": calendar.calendar_sorted,
+    "calendar_daily_counts": calendar.calendar_daily_counts,
+    "calendar_statistics": calendar.calendar_statistics,
+    "calendar_statistics_documents": calendar.calendar_statistics_documents,
+    "event_calendar_context": calendar.event_calendar_context,
+    "event_neighbours": calendar.event_neighbours,
+    "event_suburb_points": calendar.event_suburb_points,
+    "suburb_points": weather.suburb_points,
+    "suburb_outer_rings": weather.suburb_outer_rings,
+    "forecast_steps": weather.forecast_steps,
+    "forecast_days": weather.forecast_days,
+    "event_weather": weather.event_weather,
+    "event_details": weather.event_details,
+    "town_weather_table": weather.town_weather_table,
 }

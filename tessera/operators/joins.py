@@ -68,21 +68,27 @@ def overlapping(
     right_span: tuple[str, str],
     left_id: str,
     how: str = "left_semi",
+    not_same: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Rows of ``left`` that overlap some ``right`` row (``left_semi``) or none (``left_anti``).
 
     Same overlap rule and time bins as :func:`overlap_pairs`; ``left_id`` must identify a
     ``left`` row. A left row spanning several bins is matched once per bin, so the ids with a
-    hit are made distinct before they filter ``left``.
+    hit are made distinct before they filter ``left``. ``not_same`` names a (left, right)
+    column pair whose equal values never count as a hit, so a row can skip its own old slot.
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     ls, le = left_span
     rs, re_ = right_span
-    lb = left.select(left_id, *keys, ls, le).withColumn("_bin", F.explode(_bins(F.col(ls), F.col(le))))
-    rb = right.select(*keys, F.col(rs).alias("_rs"), F.col(re_).alias("_re")).withColumn(
+    own = [not_same[0]] if not_same is not None and not_same[0] != left_id else []
+    lb = left.select(left_id, *own, *keys, ls, le).withColumn("_bin", F.explode(_bins(F.col(ls), F.col(le))))
+    other = [F.col(not_same[1]).alias("_other")] if not_same is not None else []
+    rb = right.select(*keys, *other, F.col(rs).alias("_rs"), F.col(re_).alias("_re")).withColumn(
         "_bin", F.explode(_bins(F.col("_rs"), F.col("_re")))
     )
     cond = [lb[k] == rb[k] for k in keys] + [lb["_bin"] == rb["_bin"], lb[ls] < rb["_re"], lb[le] > rb["_rs"]]
+    if not_same is not None:
+        cond.append(~lb[not_same[0]].eqNullSafe(rb["_other"]))
     hit_ids = lb.join(rb, cond, "left_semi").select(left_id).distinct()
     return left.join(hit_ids, left_id, how)

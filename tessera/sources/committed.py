@@ -19,6 +19,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _committed_attempt(spark: SparkSession, path: str) -> str | None:
@@ -30,12 +31,17 @@ def _committed_attempt(spark: SparkSession, path: str) -> str | None:
     return None if row is None or row["attempt"] is None else row["attempt"]
 
 
-def read_committed(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame | None:
+def read_committed(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None, **options: str
+) -> DataFrame | None:
     """The committed data under ``path``, or ``None`` when nothing is committed yet."""
     attempt = _committed_attempt(spark, path)
     if attempt is None:
         return None
-    return spark.read.format(fmt).options(**options).load(f"{path}/{attempt}")
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{path}/{attempt}")
 
 
 def write_committed(

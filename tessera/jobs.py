@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import calendar, catalogue, traffic, weather
+from tessera.plans import calendar, catalogue, changes, traffic, weather
 
 JOBS = {
     "catalogue_clean": catalogue.catalogue_clean,
@@ -41,4 +41,7 @@ JOBS = {
     "event_weather": weather.event_weather,
     "event_details": weather.event_details,
     "town_weather_table": weather.town_weather_table,
+    "calendar_admit_inserts": changes.calendar_admit_inserts,
+    "calendar_patch_events": changes.calendar_patch_events,
+    "calendar_delete_events": changes.calendar_delete_events,
 }

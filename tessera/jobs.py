@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import calendar, catalogue, changes, traffic, weather
+from tessera.plans import calendar, catalogue, changes, diet, sites, traffic, weather
 
 JOBS = {
     "catalogue_clean": catalogue.catalogue_clean,
@@ -44,4 +44,17 @@ JOBS = {
     "calendar_admit_inserts": changes.calendar_admit_inserts,
     "calendar_patch_events": changes.calendar_patch_events,
     "calendar_delete_events": changes.calendar_delete_events,
+    "atm_ordinal_encoding": sites.atm_ordinal_encoding,
+    "atm_feature_dominance": sites.atm_feature_dominance,
+    "atm_revenue_prediction": sites.atm_revenue_prediction,
+    "atm_revenue_metrics": sites.atm_revenue_metrics,
+    "atm_chi2_scores": sites.atm_chi2_scores,
+    "atm_rating_neighbours": sites.atm_rating_neighbours,
+    "atm_rating_prediction": sites.atm_rating_prediction,
+    "atm_rating_confusion": sites.atm_rating_confusion,
+    "atm_rating_metrics": sites.atm_rating_metrics,
+    "atm_revenue_trend": sites.atm_revenue_trend,
+    "atm_rating_by_shops": sites.atm_rating_by_shops,
+    "diet_feature_matrix": diet.diet_feature_matrix,
+    "diet_weight_regression": diet.diet_weight_regression,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tessera.plans import calendar, catalogue, changes, diet, sites, traffic, weather
+from tessera.streaming import forecast_feed, request_log
 
 JOBS = {
     "catalogue_clean": catalogue.catalogue_clean,
@@ -57,4 +58,6 @@ JOBS = {
     "atm_rating_by_shops": sites.atm_rating_by_shops,
     "diet_feature_matrix": diet.diet_feature_matrix,
     "diet_weight_regression": diet.diet_weight_regression,
+    "request_log_stream": request_log.request_log_stream,
+    "forecast_feed_latest": forecast_feed.forecast_feed_latest,
 }

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 _MARK_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -35,6 +37,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     result is checkpointed so that the marks stay fixed. Per-partition row counts (one row per
     partition) then give each partition's offset. No step moves all rows to one task.
     """
+    shared_dir(df.sparkSession)
     marked = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

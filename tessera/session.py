@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,15 +13,18 @@ from tessera import __version__
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Every job output that has to survive executor loss (committed tables, stream
-    checkpoints, lineage cuts) lives below it. The setting is read, never invented: a
-    session without it cannot run writing jobs.
+    Every job output that has to survive executor loss (committed tables, stream checkpoints,
+    lineage cuts) lives below it. The setting is read from the session. Only a local-mode
+    session without it gets a fresh temporary folder of its own (and Spark's checkpoint folder
+    is pointed there); a cluster session without it is an error, since a machine-local folder
+    would not be shared.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; writing jobs need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; writing jobs need a shared folder")
     return folder.rstrip("/")
 
 

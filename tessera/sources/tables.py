@@ -43,3 +43,22 @@ def read_delimited(
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files each holding one JSON array of records (or one record per line) as rows."""
     return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` under ``root`` as a file stream.
+
+    A table stored as a folder is streamed as that folder, so part files added to it later
+    arrive in later micro-batches. A table stored as one file is streamed from ``root`` with a
+    file-name filter, since Spark's file stream source watches folders.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(batch.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)

@@ -3,7 +3,7 @@ WITH docs AS (
 ),
 ok AS (
   SELECT payload_id, location_name, init, json_extract(payload, '$.dataseries') AS series
-  FROM docs WHERE json_valid(payload) AND json_type(payload, '$.dataseries') = 'ARRAY'
+  FROM docs WHERE CASE WHEN json_valid(payload) THEN json_type(payload, '$.dataseries') = 'ARRAY' ELSE false END
 )
 SELECT payload_id, location_name, init, CAST(i - 1 AS INTEGER) AS position,
        CAST(try_strptime(json_extract_string(series, '$[' || (i - 1) || '].date'), '%Y%m%d') AS DATE) AS forecast_date,

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DMY = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
-_HM = r"^([0-9]{1,2}):([0-9]{1,2})$"
+_HM = r"^[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def parse_dmy(col: Column) -> Column:
@@ -19,10 +19,9 @@ def parse_dmy(col: Column) -> Column:
 
 def parse_minutes(col: Column) -> Column:
     """Parse ``h:m`` text (one or two digits each, hour 0-23, minute 0-59) to minutes of day."""
-    hour = F.regexp_extract(col, _HM, 1).try_cast("int")
-    minute = F.regexp_extract(col, _HM, 2).try_cast("int")
-    ok = col.rlike(_HM) & hour.between(0, 23) & minute.between(0, 59)
-    return F.when(ok, hour * 60 + minute)
+    hour = F.substring_index(col, ":", 1).try_cast("int")
+    minute = F.substring_index(col, ":", -1).try_cast("int")
+    return F.when(col.rlike(_HM) & (hour <= 23) & (minute <= 59), hour * 60 + minute)
 
 
 def is_weekend(date: Column) -> Column:

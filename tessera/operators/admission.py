@@ -47,13 +47,13 @@ def allocate_ids(spark: SparkSession, used: DataFrame, new: DataFrame, order: st
     :func:`number_rows` and matched by rank.
     """
     id_col = used.columns[0]
-    wanted = new.count()
+    ranked = number_rows(new, [F.col(order).asc()], "_rank")
+    wanted = ranked.count()
     if wanted == 0:
-        return new.withColumn(name, F.lit(None).cast("bigint"))
+        return ranked.drop("_rank").withColumn(name, F.lit(None).cast("bigint"))
     top = used.agg(F.max(id_col)).first()[0]
     limit = (0 if top is None else max(top + 1, 0)) + wanted
     taken = used.select(F.col(id_col).alias("id")).where(F.col("id").between(0, limit))
     free = spark.range(0, limit).join(taken, "id", "left_anti")
     free = number_rows(free, [F.col("id").asc()], "_rank").where(F.col("_rank") <= wanted)
-    ranked = number_rows(new, [F.col(order).asc()], "_rank")
     return ranked.join(free.withColumnRenamed("id", name), "_rank").drop("_rank")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregate import dominant_share
 from tessera.operators.columns import quoted
 from tessera.operators.ordering import number_rows
+from tessera.session import shared_dir
 
 # Dictionaries up to this many values in all are inlined into the plan as literal maps.
 LITERAL_DICTIONARY_LIMIT = 100_000
@@ -161,13 +162,22 @@ def nearest_neighbours(
     Training rows with identical features are first cut to the ``k`` smallest keys, since no
     other copy can win a tie against them; that bounds hot duplicate groups.
     """
-    vec = F.array(*[quoted(f).cast("double") for f in features])
+    d = len(features)
     tr = train.select(
-        quoted(key).alias("train_key"), quoted(label).alias("train_label"), vec.alias("_tv"), _projection(features).alias("_ts")
+        quoted(key).alias("train_key"),
+        quoted(label).alias("train_label"),
+        *[quoted(f).cast("double").alias(f"_t{i}") for i, f in enumerate(features)],
+        _projection(features).alias("_ts"),
     )
-    copies = Window.partitionBy("_tv").orderBy("train_key")
+    copies = Window.partitionBy(*[f"_t{i}" for i in range(d)]).orderBy("train_key")
     tr = tr.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
-    te = test.select(quoted(key).alias("test_key"), vec.alias("_qv"), _projection(features).alias("_qs"))
+    te = test.select(
+        quoted(key).alias("test_key"),
+        *[quoted(f).cast("double").alias(f"_q{i}") for i, f in enumerate(features)],
+        _projection(features).alias("_qs"),
+    )
+    shared_dir(train.sparkSession)
+    tr = tr.checkpoint()
 
     stats = tr.agg(F.min("_ts").alias("lo"), F.max("_ts").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats["n"] == 0:
@@ -189,32 +199,28 @@ def nearest_neighbours(
     reach = _reach(cum, need)
     spark = train.sparkSession
     reach_df = spark.createDataFrame([(int(b), int(r)) for b, r in enumerate(reach)], "_qb int, _reach int")
-
-    def distance() -> Column:
-        return F.aggregate(F.zip_with("_qv", "_tv", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    distance = reduce(lambda a, b: a + b, [F.abs(F.col(f"_q{i}") - F.col(f"_t{i}")) for i in range(d)])
+    query_cols = [f"_q{i}" for i in range(d)]
 
     te = te.withColumn("_qb", bucket_of(F.col("_qs"))).join(F.broadcast(reach_df), "_qb")
-    near = te.select(
-        "test_key", "_qv", F.explode(F.sequence(F.greatest(F.col("_qb") - F.col("_reach"), F.lit(0)), F.least(F.col("_qb") + F.col("_reach"), F.lit(buckets - 1)))).alias("_b")
+    span = F.sequence(
+        F.greatest(F.col("_qb") - F.col("_reach"), F.lit(0)), F.least(F.col("_qb") + F.col("_reach"), F.lit(buckets - 1))
     )
-    first = near.join(tr, "_b").withColumn("distance", distance())
+    near = te.select("test_key", *query_cols, F.explode(span).alias("_b"))
+    first = near.join(tr, "_b").withColumn("distance", distance)
     kth = Window.partitionBy("test_key").orderBy("distance", "train_key")
     bound = first.withColumn("_r", F.row_number().over(kth)).where(F.col("_r") <= need).groupBy("test_key").agg(
         F.max("distance").alias("_u")
     )
     wide = te.join(bound, "test_key").select(
         "test_key",
-        "_qv",
+        *query_cols,
         "_qs",
         "_u",
-        F.explode(
-            F.sequence(bucket_of(F.col("_qs") - F.col("_u")), bucket_of(F.col("_qs") + F.col("_u")))
-        ).alias("_b"),
+        F.explode(F.sequence(bucket_of(F.col("_qs") - F.col("_u")), bucket_of(F.col("_qs") + F.col("_u")))).alias("_b"),
     )
     slack = F.lit(1e-9) * (F.lit(1.0) + F.abs(F.col("_u")))
-    cands = wide.join(tr, "_b").where(F.abs(F.col("_qs") - F.col("_ts")) <= F.col("_u") + slack).withColumn(
-        "distance", distance()
-    )
+    cands = wide.join(tr, "_b").where(F.abs(F.col("_qs") - F.col("_ts")) <= F.col("_u") + slack).withColumn("distance", distance)
     best = cands.withColumn("neighbour_rank", F.row_number().over(kth)).where(F.col("neighbour_rank") <= k)
     return best.select("test_key", "neighbour_rank", "train_key", "distance", "train_label")
 
@@ -255,16 +261,25 @@ def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
 
 
 def classification_metrics(confusion: DataFrame) -> DataFrame:
-    """Per label precision and recall (0 when undefined) and overall accuracy, from confusion counts."""
+    """Per label precision and recall (0 when undefined) and overall accuracy, from confusion counts.
+
+    Each confusion cell counts once as its actual label and once as its predicted label; one
+    aggregation per label gives the hits and both denominators, and accuracy is a sum over
+    the per-label rows (one per label).
+    """
     hit = F.when(F.col("actual") == F.col("predicted"), F.col("sites")).otherwise(0)
-    as_actual = confusion.groupBy(F.col("actual").alias("rating")).agg(
-        F.sum(hit).alias("_tp"), F.sum("sites").alias("_actual")
+    roles = confusion.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("actual").alias("rating"), hit.alias("_tp"), F.col("sites").alias("_actual"), F.lit(0).cast("bigint").alias("_pred")),
+                F.struct(F.col("predicted").alias("rating"), F.lit(0).cast("bigint").alias("_tp"), F.lit(0).cast("bigint").alias("_actual"), F.col("sites").alias("_pred")),
+            )
+        )
     )
-    as_pred = confusion.groupBy(F.col("predicted").alias("rating")).agg(F.sum("sites").alias("_pred"))
-    totals = confusion.agg(F.sum(hit).alias("_correct"), F.sum("sites").alias("_rows"))
-    accuracy = totals.select(F.try_divide(F.col("_correct").cast("double"), F.when(F.col("_rows") > 0, F.col("_rows")))).scalar()
-    joined = as_actual.join(as_pred, "rating")
-    return joined.select(
+    per_label = roles.groupBy("rating").agg(F.sum("_tp").alias("_tp"), F.sum("_actual").alias("_actual"), F.sum("_pred").alias("_pred"))
+    everything = Window.partitionBy()
+    accuracy = F.try_divide(F.sum("_tp").over(everything).cast("double"), F.when(F.sum("_actual").over(everything) > 0, F.sum("_actual").over(everything)))
+    return per_label.select(
         "rating",
         F.coalesce(F.try_divide(F.col("_tp").cast("double"), F.when(F.col("_pred") > 0, F.col("_pred"))), F.lit(0.0)).alias("precision"),
         F.coalesce(F.try_divide(F.col("_tp").cast("double"), F.when(F.col("_actual") > 0, F.col("_actual"))), F.lit(0.0)).alias("recall"),

@@ -83,18 +83,23 @@ def page(df: DataFrame, order: list[Column], page_no: int, size: int, name: str
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.lit(skip)), total
 
 
-def neighbour_links(df: DataFrame, keys: list[str], day: str, minute: str, ident: str) -> DataFrame:
+def neighbour_links(
+    df: DataFrame, keys: list[str], day: str, minute: str, ident: str, carry: list[str] | None = None
+) -> DataFrame:
     """Previous and next ``ident`` of each row in (``day``, ``minute``, ``ident``) order per ``keys``.
 
     Links run across day boundaries. Rows are windowed per (keys, day), and the ends of each
     day are stitched from a per-day table of first and last ids (one row per key and day), so
-    a busy key is spread over its days instead of landing in one task.
+    a busy key is spread over its days instead of landing in one task. ``carry`` columns ride
+    along with each row, so callers need no join back to the input.
     """
+    carry = [c for c in (carry or []) if c not in keys + [day, ident]]
     in_day = Window.partitionBy(*keys, day).orderBy(minute, ident)
     linked = df.select(
         *keys,
         day,
         ident,
+        *carry,
         F.lag(ident).over(in_day).alias("_prev"),
         F.lead(ident).over(in_day).alias("_next"),
     )
@@ -111,6 +116,9 @@ def neighbour_links(df: DataFrame, keys: list[str], day: str, minute: str, ident
     )
     return linked.join(ends, keys + [day]).select(
         ident,
+        *keys,
+        day,
+        *carry,
         F.coalesce("_prev", "_prev_day_last").alias("previous_" + ident),
         F.coalesce("_next", "_next_day_first").alias("next_" + ident),
     )

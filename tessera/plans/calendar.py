@@ -72,43 +72,68 @@ def validate_creations(posts: DataFrame) -> DataFrame:
     """Creation requests with their first failure, or ``valid``, and the parsed interval.
 
     Checks in order: the body is a JSON object; the date parses; both times parse; start is
-    before end; no property beyond :data:`EVENT_FIELDS`.
+    before end; no property beyond :data:`EVENT_FIELDS`. The body is parsed once into columns
+    before the checks, so each JSON lookup runs once per request.
     """
-    keys = F.json_object_keys(F.col("body"))
-    day = parse_dmy(body_field("date"))
-    start = parse_minutes(body_field("from"))
-    end = parse_minutes(body_field("to"))
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in EVENT_FIELDS]))) > 0
+    fields = posts.select(
+        "seq",
+        "calendar_id",
+        "body",
+        F.json_object_keys(F.col("body")).alias("_keys"),
+        body_field("date").alias("_date"),
+        body_field("from").alias("_from"),
+        body_field("to").alias("_to"),
+    )
+    parsed = fields.select(
+        "seq",
+        "calendar_id",
+        "body",
+        "_keys",
+        parse_dmy(F.col("_date")).alias("_day"),
+        parse_minutes(F.col("_from")).alias("_start"),
+        parse_minutes(F.col("_to")).alias("_end"),
+    )
+    unknown = F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(k) for k in EVENT_FIELDS]))) > 0
     status = (
-        F.when(keys.isNull(), "bad_body")
-        .when(day.isNull(), "bad_date")
-        .when(start.isNull() | end.isNull(), "bad_time")
-        .when(start >= end, "bad_range")
+        F.when(F.col("_keys").isNull(), "bad_body")
+        .when(F.col("_day").isNull(), "bad_date")
+        .when(F.col("_start").isNull() | F.col("_end").isNull(), "bad_time")
+        .when(F.col("_start") >= F.col("_end"), "bad_range")
         .when(unknown, "bad_key")
         .otherwise("valid")
     )
-    valid = status == "valid"
-    return posts.select(
+    checked = parsed.withColumn("status", status)
+    valid = F.col("status") == "valid"
+    return checked.select(
         "seq",
         "calendar_id",
         "body",
-        status.alias("status"),
-        F.when(valid, day).alias("event_date"),
-        F.when(valid, start).alias("from_minute"),
-        F.when(valid, end).alias("to_minute"),
+        "status",
+        F.when(valid, F.col("_day")).alias("event_date"),
+        F.when(valid, F.col("_start")).alias("from_minute"),
+        F.when(valid, F.col("_end")).alias("to_minute"),
     )
 
 
+def validated_creations(requests: DataFrame) -> DataFrame:
+    """Every distinct creation request (one per ``seq``) with its status and parsed interval.
+
+    Rows are checked before copies collapse, so later filters on the status act on the
+    deduplicated columns instead of repeating the JSON parsing they were computed from.
+    """
+    posts = requests.where(F.col("op") == "POST")
+    return validate_creations(posts).dropDuplicates(["seq"])
+
+
 def calendar_request_validation(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct creation request with its first validation failure, or ``valid``."""
-    posts = requests_of(read_table(spark, root, "event_requests"), "POST")
-    return validate_creations(posts).drop("body")
+    return validated_creations(read_table(spark, root, "event_requests")).drop("body")
 
 
 def creation_candidates(spark: SparkSession, root: str) -> DataFrame:
     """The valid creation requests: ``seq``, calendar, parsed interval and body."""
-    posts = requests_of(read_table(spark, root, "event_requests"), "POST")
-    return validate_creations(posts).where(F.col("status") == "valid").drop("status")
+    checked = validated_creations(read_table(spark, root, "event_requests"))
+    return checked.where(F.col("status") == "valid").drop("status")
 
 
 def _stored_side(events: DataFrame) -> DataFrame:
@@ -277,17 +302,30 @@ def event_calendar_context(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def neighbours(events: DataFrame) -> DataFrame:
-    """Previous and next event id per calendar in (date, start, id) order, for every event."""
+def neighbours(events: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Previous and next event id per calendar in (date, start, id) order, for every event.
+
+    Events whose date or start does not parse are not ordered; they are appended with null
+    links rather than joined back, so the events are shuffled once, by calendar and day.
+    ``carry`` names further columns of the parsed events to keep.
+    """
+    carry = list(carry or [])
     parsed = stored_events(events)
-    ordered = parsed.where(F.col("event_date").isNotNull() & F.col("from_minute").isNotNull())
-    links = neighbour_links(ordered, ["calendar_id"], "event_date", "from_minute", "event_id")
-    return parsed.select("event_id").join(links, "event_id", "left")
+    ok = F.col("event_date").isNotNull() & F.col("from_minute").isNotNull()
+    links = neighbour_links(parsed.where(ok), ["calendar_id"], "event_date", "from_minute", "event_id", carry)
+    cols = ["event_id", *[c for c in carry if c != "event_id"], "previous_event_id", "next_event_id"]
+    rest = parsed.where(~ok).select(
+        "event_id",
+        *[c for c in carry if c != "event_id"],
+        F.lit(None).cast("bigint").alias("previous_event_id"),
+        F.lit(None).cast("bigint").alias("next_event_id"),
+    )
+    return links.select(cols).unionByName(rest.select(cols))
 
 
 def event_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Previous and next event of each stored event in its calendar's date and start order."""
-    return neighbours(read_table(spark, root, "calendar_events"))
+    return neighbours(read_table(spark, root, "calendar_events")).select("event_id", "previous_event_id", "next_event_id")
 
 
 def first_suburb() -> Column:

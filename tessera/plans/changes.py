@@ -34,7 +34,7 @@ from tessera.plans.calendar import (
     body_field,
     requests_of,
     slots,
-    validate_creations,
+    creation_candidates,
 )
 from tessera.session import job_dir
 from tessera.sources import read_committed, read_table, write_committed
@@ -73,8 +73,7 @@ def _commit(spark: SparkSession, out: str, status: DataFrame, snapshot_of) -> Da
 def admitted_creations(spark: SparkSession, root: str) -> DataFrame:
     """Valid creation requests with ``status`` (``admitted``/``overlap``) and the new ``event_id``."""
     events = read_table(spark, root, "calendar_events")
-    posts = requests_of(read_table(spark, root, "event_requests"), "POST")
-    cands = validate_creations(posts).where(F.col("status") == "valid").drop("status")
+    cands = creation_candidates(spark, root).checkpoint()
     free = overlapping(
         cands, _stored_side(events), KEYS, ("from_minute", "to_minute"), ("stored_from", "stored_to"), "seq", "left_anti"
     )
@@ -165,35 +164,40 @@ def decided_patches(spark: SparkSession, root: str) -> DataFrame:
         F.lit(True).alias("_found"),
     )
     joined = patches.join(stored, "event_id", "left")
-    keys = F.json_object_keys(F.col("body"))
-    id_text = body_field("id")
     merged = {c: _merged(c, F.col(f"_old_{c}")) for c in ["name", "date", "from", "to", "description"]}
-    new_location = F.when(
-        body_field("location").isNull() | (body_field("location") == "-"), F.col("_old_location")
-    ).otherwise(F.from_json(body_field("location"), LOCATION_TYPE))
-    joined = joined.withColumns({f"new_{c}": v for c, v in merged.items()}).withColumn("new_location", new_location)
-    day = parse_dmy(F.col("new_date"))
-    start = parse_minutes(F.col("new_from"))
-    end = parse_minutes(F.col("new_to"))
+    location = body_field("location")
+    new_location = F.when(location.isNull() | (location == "-"), F.col("_old_location")).otherwise(
+        F.from_json(location, LOCATION_TYPE)
+    )
+    fields = joined.select(
+        "seq",
+        "event_id",
+        "calendar_id",
+        "_dup",
+        "_found",
+        F.json_object_keys(F.col("body")).alias("_keys"),
+        body_field("id").alias("_id"),
+        *[v.alias(f"new_{c}") for c, v in merged.items()],
+        new_location.alias("new_location"),
+    )
+    parsed = fields.withColumns(
+        {
+            "event_date": parse_dmy(F.col("new_date")),
+            "from_minute": parse_minutes(F.col("new_from")),
+            "to_minute": parse_minutes(F.col("new_to")),
+        }
+    )
     allowed = F.array(*[F.lit(k) for k in EVENT_FIELDS + ["id"]])
     pre = (
         F.when(F.col("_dup"), "duplicate")
         .when(F.col("_found").isNull(), "not_found")
-        .when(keys.isNull(), "bad_body")
-        .when(F.array_contains(keys, "id") & ~id_text.eqNullSafe(F.col("event_id").cast("string")), "id_change")
-        .when(day.isNull(), "bad_date")
-        .when(start.isNull() | end.isNull(), "bad_time")
-        .when(start >= end, "bad_range")
-    )
-    checked = joined.withColumns(
-        {
-            "_pre": pre,
-            "_bad_key": F.size(F.array_except(keys, allowed)) > 0,
-            "event_date": day,
-            "from_minute": start,
-            "to_minute": end,
-        }
+        .when(F.col("_keys").isNull(), "bad_body")
+        .when(F.array_contains("_keys", "id") & ~F.col("_id").eqNullSafe(F.col("event_id").cast("string")), "id_change")
+        .when(F.col("event_date").isNull(), "bad_date")
+        .when(F.col("from_minute").isNull() | F.col("to_minute").isNull(), "bad_time")
+        .when(F.col("from_minute") >= F.col("to_minute"), "bad_range")
     )
+    checked = parsed.withColumns({"_pre": pre, "_bad_key": F.size(F.array_except("_keys", allowed)) > 0}).checkpoint()
     open_ = checked.where(F.col("_pre").isNull())
     clear = overlapping(
         open_,

@@ -26,7 +26,7 @@ from tessera.operators.models import (
     pruned_features,
     regression_metrics,
 )
-from tessera.session import job_dir
+from tessera.session import job_dir, shared_dir
 from tessera.sources import read_table, write_ordered_delimited
 
 TEXT_FEATURES = [
@@ -55,6 +55,13 @@ def encoded_sites(spark: SparkSession, root: str) -> DataFrame:
     return ordinal_encode(sites.where(F.col("split") == "train"), sites, TEXT_FEATURES)
 
 
+def _model_input(spark: SparkSession, root: str) -> DataFrame:
+    """The encoded sites, checkpointed: a model run reads them in several passes (pruning,
+    scoring, fitting, searching), and the checkpoint keeps those passes from re-encoding."""
+    shared_dir(spark)
+    return encoded_sites(spark, root).checkpoint()
+
+
 def _features(df: DataFrame, excluded: list[str]) -> list[str]:
     return [c for c in df.columns if c not in excluded]
 
@@ -77,7 +84,7 @@ def _split(encoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def revenue_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Test sites with ``revenue`` and the least-squares ``predicted_revenue``."""
-    encoded = encoded_sites(spark, root)
+    encoded = _model_input(spark, root)
     train, test = _split(encoded)
     features = pruned_features(train, _features(encoded, NOT_REVENUE_FEATURES))
     model = least_squares(train, features, "revenue")
@@ -109,7 +116,7 @@ def atm_chi2_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest training sites of every test site on the selected features."""
-    encoded = encoded_sites(spark, root)
+    encoded = _model_input(spark, root)
     train, test = _split(encoded)
     scores = chi2_scores(train, _rating_features(encoded, train), "rating", SELECTED)
     selected = [r["feature"] for r in scores.where("selected").orderBy("rank").collect()]
@@ -129,12 +136,15 @@ def atm_rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Test sites with ``rating`` and the neighbour vote ``predicted_rating``."""
+    """Test sites with ``rating`` and the neighbour vote ``predicted_rating``.
+
+    Checkpointed: the predictions feed a file, confusion counts and metrics, none of which
+    should repeat the neighbour search.
+    """
     votes = majority_vote(rating_neighbours(spark, root))
     test = _sites(spark, root).where(F.col("split") == "test").select("site_id", "rating")
-    return test.join(votes.withColumnRenamed("test_key", "site_id"), "site_id", "left").withColumnRenamed(
-        "predicted", "predicted_rating"
-    )
+    joined = test.join(votes.withColumnRenamed("test_key", "site_id"), "site_id", "left")
+    return joined.withColumnRenamed("predicted", "predicted_rating").checkpoint()
 
 
 def atm_rating_prediction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

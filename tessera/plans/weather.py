@@ -139,25 +139,20 @@ def event_weather(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
 def event_details(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every stored event with weekend, holiday, weather and neighbour links in one row."""
     events = read_table(spark, root, "calendar_events")
-    base = stored_events(events).select("event_id", "calendar_id", "name", "event_date")
-    context = calendar_context(spark, root, base)
+    linked = neighbours(events, carry=["calendar_id", "name", "event_date"])
+    context = calendar_context(spark, root, linked)
     weather = weather_at_start(spark, root, as_of).select("event_id", "weather", "humidity", "temperature")
-    links = neighbours(events)
-    return (
-        context.join(weather, "event_id", "left")
-        .join(links, "event_id", "left")
-        .select(
-            "event_id",
-            "calendar_id",
-            "name",
-            F.when(F.col("event_date").isNotNull(), F.col("weekend")).alias("weekend"),
-            "holiday",
-            "weather",
-            "humidity",
-            "temperature",
-            "previous_event_id",
-            "next_event_id",
-        )
+    return context.join(weather, "event_id", "left").select(
+        "event_id",
+        "calendar_id",
+        "name",
+        F.when(F.col("event_date").isNotNull(), F.col("weekend")).alias("weekend"),
+        "holiday",
+        "weather",
+        "humidity",
+        "temperature",
+        "previous_event_id",
+        "next_event_id",
     )
 
 

@@ -56,6 +56,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     )
 
 
+def shuffle_rows(df: DataFrame, key: str, seed: int = 0, name: str = "shuffle_position") -> DataFrame:
+    """A reproducible permutation of ``df``: rows ordered by ``md5(seed || key)``, then ``key``.
+
+    The order depends only on the seed and each row's key, not on partitioning or arrival
+    order, so a rerun (or any SQL engine with ``md5``) yields the same permutation. ``key``
+    should be unique; ``name`` holds each row's 1-based place, numbered without one task.
+    """
+    digest = F.md5(F.concat(F.lit(str(seed)), F.col(key).cast("string")))
+    return number_rows(df.withColumn("_digest", digest), [F.col("_digest").asc(), F.col(key).asc()], name).drop("_digest")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows of ``order`` with their 1-based place.
 

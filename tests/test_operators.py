@@ -24,7 +24,7 @@ from tessera.operators.models import (
     predict_linear,
     regression_metrics,
 )
-from tessera.operators.ordering import neighbour_links, number_rows, page, parse_sort_spec
+from tessera.operators.ordering import neighbour_links, number_rows, page, parse_sort_spec, shuffle_rows
 
 
 def test_admission_is_a_fold(spark):
@@ -97,6 +97,18 @@ def test_neighbour_links_match_a_global_window(spark):
     assert got == want
 
 
+def test_shuffle_rows_is_a_seeded_permutation(spark):
+    import hashlib
+
+    df = spark.range(200).withColumnRenamed("id", "site_id").repartition(5)
+    got = [r.site_id for r in shuffle_rows(df, "site_id", seed=3).orderBy("shuffle_position").collect()]
+    want = sorted(range(200), key=lambda k: (hashlib.md5(f"3{k}".encode()).hexdigest(), k))
+    assert got == want
+    again = [r.site_id for r in shuffle_rows(df.repartition(3), "site_id", seed=3).orderBy("shuffle_position").collect()]
+    other = [r.site_id for r in shuffle_rows(df, "site_id", seed=4).orderBy("shuffle_position").collect()]
+    assert again == got and sorted(other) == list(range(200)) and other != got
+
+
 def test_page_bounds(spark):
     df = spark.range(12).withColumnRenamed("id", "event_id")
     rows, total = page(df, [F.col("event_id").asc()], 3, 5)

@@ -60,6 +60,35 @@ def overlap_pairs(
     return joined.where(overlap & first_bin).drop("_bin")
 
 
+def overlap_counts(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    left_span: tuple[str, str],
+    right_span: tuple[str, str],
+    left_id: str,
+    name: str = "overlaps",
+) -> DataFrame:
+    """Every ``left`` row with the number of ``right`` rows of equal ``keys`` it overlaps.
+
+    One pass: the binned sides of :func:`overlap_pairs` meet in a left outer join and each
+    left row counts the partners whose overlap begins in the bin at hand, so every pair counts
+    once and a row without partners counts 0. ``left_id`` must identify a ``left`` row; the
+    other ``left`` columns ride along. Intervals must be non-empty.
+    """
+    ls, le = left_span
+    rs, re_ = right_span
+    lb = left.withColumn("_bin", F.explode(_bins(F.col(ls), F.col(le))))
+    rb = right.select(*keys, F.col(rs).alias("_rs"), F.col(re_).alias("_re")).withColumn(
+        "_bin", F.explode(_bins(F.col("_rs"), F.col("_re")))
+    )
+    joined = lb.join(rb, keys + ["_bin"], "left")
+    overlap = (F.col(ls) < F.col("_re")) & (F.col(le) > F.col("_rs"))
+    first_bin = F.floor(F.greatest(F.col(ls), F.col("_rs")) / OVERLAP_BIN_MINUTES) == F.col("_bin")
+    carried = [F.first(c).alias(c) for c in left.columns if c != left_id]
+    return joined.groupBy(left_id).agg(*carried, F.count_if(F.coalesce(overlap & first_bin, F.lit(False))).alias(name))
+
+
 def overlapping(
     left: DataFrame,
     right: DataFrame,

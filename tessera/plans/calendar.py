@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import is_weekend, parse_dmy, parse_geo_point, parse_minutes, week_end
-from tessera.operators.joins import bounded_broadcast, first_match, overlap_pairs
+from tessera.operators.joins import bounded_broadcast, first_match, overlap_counts, overlap_pairs
 from tessera.operators.ordering import neighbour_links, number_rows, page, parse_sort_spec
 from tessera.session import job_dir
 from tessera.sources import read_committed, read_table, write_documents
@@ -150,11 +150,8 @@ def request_stored_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """For each valid creation request, the number of stored events it clashes with."""
     cands = creation_candidates(spark, root).select("seq", "calendar_id", "event_date", "from_minute", "to_minute")
     stored = _stored_side(read_table(spark, root, "calendar_events"))
-    pairs = overlap_pairs(cands, stored, KEYS, ("from_minute", "to_minute"), ("stored_from", "stored_to"))
-    counts = pairs.groupBy("seq").agg(F.count(F.lit(1)).alias("conflicts"))
-    return cands.join(counts, "seq", "left").select(
-        "seq", "calendar_id", "event_date", F.coalesce("conflicts", F.lit(0)).alias("conflicts")
-    )
+    counted = overlap_counts(cands, stored, KEYS, ("from_minute", "to_minute"), ("stored_from", "stored_to"), "seq", "conflicts")
+    return counted.select("seq", "calendar_id", "event_date", "conflicts")
 
 
 def calendar_conflict_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators.admission import admit_in_order, allocate_ids
 from tessera.operators.aggregate import dominant_share, null_profile, staged_mean
 from tessera.operators.columns import drop_columns, select_columns
-from tessera.operators.joins import overlap_pairs, overlapping
+from tessera.operators.joins import overlap_counts, overlap_pairs, overlapping
 from tessera.operators.models import (
     chi2_scores,
     classification_metrics,
@@ -70,6 +70,13 @@ def test_overlap_pairs_match_brute_force(spark):
     assert semi == sorted({p[0] for p in want})
     anti = sorted(r.lid for r in overlapping(ldf, rdf, ["k"], ("lf", "lt"), ("rf", "rt"), "lid", "left_anti").collect())
     assert anti == sorted(set(range(150)) - {p[0] for p in want})
+    # Repeated right rows count once each; a left key absent on the right counts 0.
+    rdup = rdf.unionByName(rdf.where("rid < 20"))
+    ldf3 = ldf.unionByName(spark.createDataFrame([(999, 7, 10, 20)], "lid int, k int, lf int, lt int"))
+    counts = {r.lid: (r.k, r.overlaps) for r in overlap_counts(ldf3, rdup, ["k"], ("lf", "lt"), ("rf", "rt"), "lid").collect()}
+    expect = {a[0]: (a[1], sum((2 if b[0] < 20 else 1) for b in right if a[1] == b[1] and a[2] < b[3] and a[3] > b[2])) for a in left}
+    expect[999] = (7, 0)
+    assert counts == expect
 
 
 def test_touching_intervals_do_not_overlap(spark):

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import format_label, outer_ring, parse_geo_point
+from tessera.operators.joins import bounded_broadcast
 from tessera.plans.calendar import AS_OF, calendar_context, first_suburb, neighbours, stored_events
 from tessera.session import job_dir
 from tessera.sources import read_table, write_committed
@@ -103,31 +104,47 @@ def latest_forecasts(payloads: DataFrame, product: str, series_type: str, as_of:
 
 def _week_events(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     events = stored_events(read_table(spark, root, "calendar_events"))
-    ahead = F.datediff(F.col("event_date"), F.lit(as_of))
-    return events.where(F.col("from_minute").isNotNull() & ahead.between(0, 7)).select(
+    return events.where(in_forecast_week(as_of)).select(
         "event_id", "event_date", "from_minute", first_suburb().alias("suburb")
     )
 
 
-def weather_at_start(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """Weather, humidity and temperature at the start of each event 0 to 7 days after ``as_of``.
+def in_forecast_week(as_of: dt.date) -> Column:
+    """True for parsed events with a start time 0 to 7 days after ``as_of``."""
+    ahead = F.datediff(F.col("event_date"), F.lit(as_of))
+    return F.col("from_minute").isNotNull() & ahead.between(0, 7)
+
 
-    The step used is the first whose ``timepoint`` is strictly after the event's hour offset
-    from the issue day's midnight; steps are compared by value, so series delivered out of
-    order still give the right step.
+def attach_start_weather(spark: SparkSession, root: str, events: DataFrame, as_of: dt.date) -> DataFrame:
+    """``events`` plus ``payload_id``, ``weather``, ``humidity`` and ``temperature`` at their start.
+
+    ``events`` needs ``suburb``, ``event_date`` and ``from_minute``. Rows outside the forecast
+    week of ``as_of`` get nulls. The step used is the first whose ``timepoint`` is strictly
+    after the event's hour offset from the issue day's midnight; steps are compared by value,
+    so series delivered out of order still give the right step. The latest forecast per place
+    (one row per place name) is broadcast only after its size is checked.
     """
-    events = _week_events(spark, root, as_of)
-    forecasts = latest_forecasts(read_table(spark, root, "forecast_payloads"), "civil", STEP_TYPE, as_of)
+    forecasts = bounded_broadcast(
+        latest_forecasts(read_table(spark, root, "forecast_payloads"), "civil", STEP_TYPE, as_of)
+    )
     joined = events.join(forecasts, events["suburb"] == forecasts["location_name"], "left")
     hour = F.datediff(F.col("event_date"), F.col("init_date")) * 24 + F.floor(F.col("from_minute") / 60)
-    step = F.array_min(F.filter(F.col("series"), lambda s: s["timepoint"] > hour))
-    return joined.select(
-        "event_id",
-        "suburb",
-        "payload_id",
-        step["weather"].alias("weather"),
-        step["rh2m"].alias("humidity"),
-        step["temp2m"].alias("temperature"),
+    step = F.when(in_forecast_week(as_of), F.array_min(F.filter(F.col("series"), lambda s: s["timepoint"] > hour)))
+    return joined.withColumns(
+        {
+            "weather": step["weather"],
+            "humidity": step["rh2m"],
+            "temperature": step["temp2m"],
+            "payload_id": F.when(in_forecast_week(as_of), F.col("payload_id")),
+        }
+    ).drop("location_name", "init_date", "series")
+
+
+def weather_at_start(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Weather, humidity and temperature at the start of each event 0 to 7 days after ``as_of``."""
+    events = _week_events(spark, root, as_of)
+    return attach_start_weather(spark, root, events, as_of).select(
+        "event_id", "suburb", "payload_id", "weather", "humidity", "temperature"
     )
 
 
@@ -139,10 +156,9 @@ def event_weather(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
 def event_details(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every stored event with weekend, holiday, weather and neighbour links in one row."""
     events = read_table(spark, root, "calendar_events")
-    linked = neighbours(events, carry=["calendar_id", "name", "event_date"])
-    context = calendar_context(spark, root, linked)
-    weather = weather_at_start(spark, root, as_of).select("event_id", "weather", "humidity", "temperature")
-    return context.join(weather, "event_id", "left").select(
+    linked = neighbours(events, carry=["calendar_id", "name", "event_date", "from_minute", "location"])
+    context = calendar_context(spark, root, linked.withColumn("suburb", first_suburb()))
+    return attach_start_weather(spark, root, context, as_of).select(
         "event_id",
         "calendar_id",
         "name",

@@ -45,14 +45,16 @@ def allocate_ids(spark: SparkSession, used: DataFrame, new: DataFrame, order: st
     the i-th free id, so gaps left by deletes are filled first. Free ids are found by an
     anti-join of an id range against ``used``; both sides are numbered with
     :func:`number_rows` and matched by rank.
+
+    The range is ``[0, wanted + rows of used)``: it holds at most that many used ids, so at
+    least ``wanted`` free ones. Its size follows the row counts, never the size of the ids.
     """
     id_col = used.columns[0]
     ranked = number_rows(new, [F.col(order).asc()], "_rank")
     wanted = ranked.count()
     if wanted == 0:
         return ranked.drop("_rank").withColumn(name, F.lit(None).cast("bigint"))
-    top = used.agg(F.max(id_col)).first()[0]
-    limit = (0 if top is None else max(top + 1, 0)) + wanted
+    limit = used.count() + wanted
     taken = used.select(F.col(id_col).alias("id")).where(F.col("id").between(0, limit))
     free = spark.range(0, limit).join(taken, "id", "left_anti")
     free = number_rows(free, [F.col("id").asc()], "_rank").where(F.col("_rank") <= wanted)

@@ -57,6 +57,18 @@ def test_allocate_ids_fills_gaps(spark):
     assert got == [(10, 2), (20, 4), (30, 5)]
 
 
+def test_allocate_ids_match_brute_force_with_sparse_ids(spark):
+    rng = random.Random(5)
+    ids = [rng.randrange(60) for _ in range(50)] + [-3, -1, 10**15]
+    used = spark.createDataFrame([(i,) for i in ids], "event_id long")
+    new = spark.createDataFrame([(s,) for s in rng.sample(range(1000), 40)], "seq long")
+    got = sorted((r.seq, r.new_id) for r in allocate_ids(spark, used, new, "seq").collect())
+    taken = {i for i in ids if i >= 0}
+    free = [i for i in range(200) if i not in taken][:40]
+    assert got == list(zip(sorted(r.seq for r in new.collect()), free))
+    assert allocate_ids(spark, used, new.limit(0), "seq").count() == 0
+
+
 def test_overlap_pairs_match_brute_force(spark):
     rng = random.Random(3)
     left = [(i, rng.randrange(2), s, s + rng.randrange(1, 200)) for i, s in ((i, rng.randrange(1200)) for i in range(150))]

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import parse_dmy, parse_minutes
@@ -130,10 +130,9 @@ def calendar_delete_events(
     events = read_table(spark, root, "calendar_events")
     deletes = requests_of(read_table(spark, root, "event_requests"), "DELETE")
     stored = events.select("event_id", F.lit(True).alias("_stored"))
-    first = Window.partitionBy("event_id").orderBy("seq")
-    decided = deletes.join(stored, "event_id", "left").withColumn(
-        "status",
-        F.when(F.col("_stored") & (F.row_number().over(first) == 1), "deleted").otherwise("not_found"),
+    hits = first_requests(deletes).join(stored, "event_id").select("seq", "_stored")
+    decided = deletes.join(hits, "seq", "left").withColumn(
+        "status", F.when(F.col("_stored"), "deleted").otherwise("not_found")
     )
     status = decided.select("seq", "event_id", "status", _as_of(deletes, as_of).alias("as_of"))
 
@@ -144,6 +143,16 @@ def calendar_delete_events(
     return _commit(spark, out, status, snapshot).select("seq", "event_id", "status")
 
 
+def first_requests(requests: DataFrame) -> DataFrame:
+    """``seq`` and ``event_id`` of the first request (lowest ``seq``) per event id.
+
+    The minimum is taken map-side before the shuffle, so an event named by very many requests
+    reaches one task as one partial row per input partition; joining back on the unique
+    ``seq`` then keeps every join key cold.
+    """
+    return requests.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min("seq").alias("seq"))
+
+
 def _merged(field: str, stored: Column) -> Column:
     new = body_field(field)
     return F.when(new.isNull() | (new == "-"), stored).otherwise(new)
@@ -153,17 +162,17 @@ def decided_patches(spark: SparkSession, root: str) -> DataFrame:
     """Patch requests with their status and, for updated ones, the merged row."""
     events = read_table(spark, root, "calendar_events")
     patches = requests_of(read_table(spark, root, "event_requests"), "PATCH").drop("calendar_id")
-    first = Window.partitionBy("event_id").orderBy("seq")
-    patches = patches.withColumn(
-        "_dup", F.col("event_id").isNotNull() & (F.row_number().over(first) > 1)
-    )
     stored = events.select(
         "event_id",
         "calendar_id",
         *[F.col(c).alias(f"_old_{c}") for c in EVENT_FIELDS],
         F.lit(True).alias("_found"),
     )
-    joined = patches.join(stored, "event_id", "left")
+    # Only first requests meet the stored rows, one per event id; later ones are duplicates.
+    firsts = first_requests(patches).join(stored, "event_id", "left").drop("event_id")
+    joined = patches.join(firsts.withColumn("_first", F.lit(True)), "seq", "left").withColumn(
+        "_dup", F.col("event_id").isNotNull() & F.col("_first").isNull()
+    )
     merged = {c: _merged(c, F.col(f"_old_{c}")) for c in ["name", "date", "from", "to", "description"]}
     location = body_field("location")
     new_location = F.when(location.isNull() | (location == "-"), F.col("_old_location")).otherwise(

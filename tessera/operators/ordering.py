@@ -99,37 +99,42 @@ def neighbour_links(
 ) -> DataFrame:
     """Previous and next ``ident`` of each row in (``day``, ``minute``, ``ident``) order per ``keys``.
 
-    Links run across day boundaries. Rows are windowed per (keys, day), and the ends of each
-    day are stitched from a per-day table of first and last ids (one row per key and day), so
-    a busy key is spread over its days instead of landing in one task. ``carry`` columns ride
-    along with each row, so callers need no join back to the input.
+    Links run across day boundaries. Rows get their place in the order (``keys``, ``day``,
+    ``minute``, ``ident``) from :func:`number_rows`, which splits the table by ranges of the
+    whole key, so a busy key or day is spread over many tasks. Each row is then sent to its own
+    place and to the places on either side, and one aggregation on the place (three rows per
+    place) gathers a row with its neighbours; a neighbour counts only with the same ``keys``.
+    ``carry`` columns ride along with each row, so callers need no join back to the input.
     """
     carry = [c for c in (carry or []) if c not in keys + [day, ident]]
-    in_day = Window.partitionBy(*keys, day).orderBy(minute, ident)
-    linked = df.select(
-        *keys,
-        day,
-        ident,
-        *carry,
-        F.lag(ident).over(in_day).alias("_prev"),
-        F.lead(ident).over(in_day).alias("_next"),
+    order = [F.col(c).asc() for c in keys + [day, minute, ident]]
+    placed = number_rows(df.select(*keys, day, minute, ident, *carry), order, "_at")
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(True)
+    row = F.struct(*[F.col(c) for c in keys + [day, ident] + carry])
+    nothing = F.lit(None).cast(placed.select(row.alias("r")).schema["r"].dataType)
+    sent = placed.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("_at"), F.lit(0).alias("_role"), key.alias("_key"), F.col(ident).alias("_id"), row.alias("_row")),
+                F.struct((F.col("_at") + 1).alias("_at"), F.lit(1).alias("_role"), key.alias("_key"), F.col(ident).alias("_id"), nothing.alias("_row")),
+                F.struct((F.col("_at") - 1).alias("_at"), F.lit(2).alias("_role"), key.alias("_key"), F.col(ident).alias("_id"), nothing.alias("_row")),
+            )
+        )
     )
-    ends = df.groupBy(*keys, day).agg(
-        F.min_by(ident, F.struct(minute, ident)).alias("_first"),
-        F.max_by(ident, F.struct(minute, ident)).alias("_last"),
-    )
-    across = Window.partitionBy(*keys).orderBy(day)
-    ends = ends.select(
-        *keys,
-        day,
-        F.lag("_last").over(across).alias("_prev_day_last"),
-        F.lead("_first").over(across).alias("_next_day_first"),
-    )
-    return linked.join(ends, keys + [day]).select(
-        ident,
-        *keys,
-        day,
-        *carry,
-        F.coalesce("_prev", "_prev_day_last").alias("previous_" + ident),
-        F.coalesce("_next", "_next_day_first").alias("next_" + ident),
+
+    def of_role(role: int, col: str) -> Column:
+        return F.max(F.when(F.col("_role") == role, F.col(col)))
+
+    met = sent.groupBy("_at").agg(
+        F.max_by("_row", F.when(F.col("_role") == 0, F.lit(1))).alias("_row"),
+        of_role(0, "_key").alias("_key"),
+        of_role(1, "_key").alias("_prev_key"),
+        of_role(1, "_id").alias("_prev"),
+        of_role(2, "_key").alias("_next_key"),
+        of_role(2, "_id").alias("_next"),
+    ).where(F.col("_key").isNotNull())
+    return met.select(
+        *[F.col("_row")[c].alias(c) for c in [ident] + keys + [day] + carry],
+        F.when(F.col("_prev_key").eqNullSafe(F.col("_key")), F.col("_prev")).alias("previous_" + ident),
+        F.when(F.col("_next_key").eqNullSafe(F.col("_key")), F.col("_next")).alias("next_" + ident),
     )

@@ -109,6 +109,8 @@ def test_number_rows_is_a_global_order(spark):
 def test_neighbour_links_match_a_global_window(spark):
     rng = random.Random(11)
     rows = [(i, rng.randrange(3), rng.randrange(20), rng.randrange(100)) for i in range(300)]
+    # A hot day holding a third of the rows, some sharing a minute, and a null calendar.
+    rows += [(1000 + i, 1, 5, rng.randrange(5)) for i in range(150)] + [(2000 + i, None, 3, i) for i in range(4)]
     df = spark.createDataFrame(rows, "id long, cal int, day int, minute int")
     got = {r.id: (r.previous_id, r.next_id) for r in neighbour_links(df, ["cal"], "day", "minute", "id").collect()}
     w = Window.partitionBy("cal").orderBy("day", "minute", "id")

@@ -45,6 +45,7 @@ JOBS = {
     "calendar_admit_inserts": changes.calendar_admit_inserts,
     "calendar_patch_events": changes.calendar_patch_events,
     "calendar_delete_events": changes.calendar_delete_events,
+    "calendar_batch_changes": changes.calendar_batch_changes,
     "atm_ordinal_encoding": sites.atm_ordinal_encoding,
     "atm_feature_dominance": sites.atm_feature_dominance,
     "atm_revenue_prediction": sites.atm_revenue_prediction,

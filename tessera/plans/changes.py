@@ -34,7 +34,7 @@ from tessera.plans.calendar import (
     body_field,
     requests_of,
     slots,
-    creation_candidates,
+    validated_creations,
 )
 from tessera.session import job_dir
 from tessera.sources import read_committed, read_table, write_committed
@@ -48,6 +48,11 @@ def _as_of(batch: DataFrame, as_of: dt.datetime | None) -> Column:
     return batch.agg(F.max("received_at").cast("timestamp_ntz")).scalar()
 
 
+def valid_creations(requests: DataFrame) -> DataFrame:
+    """The valid creation requests: ``seq``, calendar, parsed interval and body."""
+    return validated_creations(requests).where(F.col("status") == "valid").drop("status")
+
+
 def _stored_side(events: DataFrame) -> DataFrame:
     return slots(events).select(
         F.col("event_id").alias("stored_id"),
@@ -70,10 +75,9 @@ def _commit(spark: SparkSession, out: str, status: DataFrame, snapshot_of) -> Da
     return committed
 
 
-def admitted_creations(spark: SparkSession, root: str) -> DataFrame:
+def admitted_creations(spark: SparkSession, events: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid creation requests with ``status`` (``admitted``/``overlap``) and the new ``event_id``."""
-    events = read_table(spark, root, "calendar_events")
-    cands = creation_candidates(spark, root).checkpoint()
+    cands = valid_creations(requests).checkpoint()
     free = overlapping(
         cands, _stored_side(events), KEYS, ("from_minute", "to_minute"), ("stored_from", "stored_to"), "seq", "left_anti"
     )
@@ -94,9 +98,14 @@ def calendar_admit_inserts(
     """
     out = out or job_dir(spark, "calendar_admit_inserts", root, str(as_of))
     events = read_table(spark, root, "calendar_events")
-    posts = requests_of(read_table(spark, root, "event_requests"), "POST")
-    stamp = _as_of(posts, as_of)
-    status = admitted_creations(spark, root).select(
+    requests = read_table(spark, root, "event_requests")
+    return admit_batch(spark, events, requests, _as_of(requests_of(requests, "POST"), as_of), out)
+
+
+def admit_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
+    """Admit the creation requests of ``requests`` into ``events``; commit status and snapshot
+    under ``out`` and return ``seq``, ``calendar_id``, ``status`` and ``event_id``."""
+    status = admitted_creations(spark, events, requests).select(
         "seq", "calendar_id", "status", "event_id", "event_date", "from_minute", "to_minute", "body", stamp.alias("as_of")
     )
 
@@ -128,13 +137,20 @@ def calendar_delete_events(
     """
     out = out or job_dir(spark, "calendar_delete_events", root, str(as_of))
     events = read_table(spark, root, "calendar_events")
-    deletes = requests_of(read_table(spark, root, "event_requests"), "DELETE")
+    requests = read_table(spark, root, "event_requests")
+    return delete_batch(spark, events, requests, _as_of(requests_of(requests, "DELETE"), as_of), out)
+
+
+def delete_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
+    """Apply the delete requests of ``requests`` to ``events``; commit status and snapshot under
+    ``out`` and return ``seq``, ``event_id`` and ``status``."""
+    deletes = requests_of(requests, "DELETE")
     stored = events.select("event_id", F.lit(True).alias("_stored"))
     hits = first_requests(deletes).join(stored, "event_id").select("seq", "_stored")
     decided = deletes.join(hits, "seq", "left").withColumn(
         "status", F.when(F.col("_stored"), "deleted").otherwise("not_found")
     )
-    status = decided.select("seq", "event_id", "status", _as_of(deletes, as_of).alias("as_of"))
+    status = decided.select("seq", "event_id", "status", stamp.alias("as_of"))
 
     def snapshot(done: DataFrame) -> DataFrame:
         gone = done.where(F.col("status") == "deleted").select("event_id")
@@ -158,10 +174,9 @@ def _merged(field: str, stored: Column) -> Column:
     return F.when(new.isNull() | (new == "-"), stored).otherwise(new)
 
 
-def decided_patches(spark: SparkSession, root: str) -> DataFrame:
+def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
     """Patch requests with their status and, for updated ones, the merged row."""
-    events = read_table(spark, root, "calendar_events")
-    patches = requests_of(read_table(spark, root, "event_requests"), "PATCH").drop("calendar_id")
+    patches = requests_of(requests, "PATCH").drop("calendar_id")
     stored = events.select(
         "event_id",
         "calendar_id",
@@ -257,8 +272,14 @@ def calendar_patch_events(
     """
     out = out or job_dir(spark, "calendar_patch_events", root, str(as_of))
     events = read_table(spark, root, "calendar_events")
-    patches = requests_of(read_table(spark, root, "event_requests"), "PATCH")
-    decided = decided_patches(spark, root)
+    requests = read_table(spark, root, "event_requests")
+    return patch_batch(spark, events, requests, _as_of(requests_of(requests, "PATCH"), as_of), out)
+
+
+def patch_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
+    """Apply the patch requests of ``requests`` to ``events``; commit status and snapshot under
+    ``out`` and return ``seq``, ``event_id``, ``status`` and the new date and minutes."""
+    decided = decided_patches(events, requests)
     ok = F.col("status") == "updated"
     status = decided.select(
         "seq",
@@ -268,7 +289,7 @@ def calendar_patch_events(
         F.when(ok, F.col("from_minute")).alias("new_from_minute"),
         F.when(ok, F.col("to_minute")).alias("new_to_minute"),
         *[F.when(ok, F.col(f"new_{c}")).alias(f"new_{c}") for c in ["name", "location", "description"]],
-        _as_of(patches, as_of).alias("as_of"),
+        stamp.alias("as_of"),
     )
 
     def snapshot(done: DataFrame) -> DataFrame:
@@ -292,3 +313,29 @@ def calendar_patch_events(
 
     done = _commit(spark, out, status, snapshot)
     return done.select("seq", "event_id", "status", "new_date", "new_from_minute", "new_to_minute")
+
+
+def calendar_batch_changes(
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, out: str | None = None
+) -> DataFrame:
+    """Apply one mixed batch of requests in turn: deletes, then patches, then creations.
+
+    Each step reads the snapshot the step before committed, so patches see the calendar
+    without the deleted rows, and creations see it with the patches applied (freed ids are
+    reused, moved events block their new slots). Every step commits its statuses and snapshot
+    under ``out`` (``deletes``, ``patches``, ``creations``); the last snapshot is the new
+    calendar. All steps are stamped with one as-of time, by default the latest ``received_at``
+    of the batch. Returns ``seq``, ``op``, ``event_id`` and ``status`` for every request.
+    """
+    out = out or job_dir(spark, "calendar_batch_changes", root, str(as_of))
+    requests = read_table(spark, root, "event_requests")
+    batch = requests.where(F.col("op").isin("DELETE", "PATCH", "POST"))
+    stamp = _as_of(batch, as_of)
+    deleted = delete_batch(spark, read_table(spark, root, "calendar_events"), requests, stamp, f"{out}/deletes")
+    patched = patch_batch(spark, read_committed(spark, f"{out}/deletes/snapshot"), requests, stamp, f"{out}/patches")
+    created = admit_batch(spark, read_committed(spark, f"{out}/patches/snapshot"), requests, stamp, f"{out}/creations")
+    return (
+        deleted.select("seq", F.lit("DELETE").alias("op"), "event_id", "status")
+        .unionByName(patched.select("seq", F.lit("PATCH").alias("op"), "event_id", "status"))
+        .unionByName(created.select("seq", F.lit("POST").alias("op"), "event_id", "status"))
+    )

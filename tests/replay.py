@@ -68,13 +68,14 @@ def distinct_requests(requests, op):
     return [seen[s] for s in sorted(seen)]
 
 
-def replay_admits(root):
+def replay_admits(root, events=None, requests=None):
     """{seq: (status, event_id)} for valid creation requests, replayed in seq order."""
-    events = load(root, "calendar_events")
+    events = load(root, "calendar_events") if events is None else events
+    requests = load(root, "event_requests") if requests is None else requests
     booked = list(stored_slots(events).values())
     used = {e["event_id"] for e in events}
     out = {}
-    for r in distinct_requests(load(root, "event_requests"), "POST"):
+    for r in distinct_requests(requests, "POST"):
         obj = body_object(r["body"])
         if obj is None:
             continue
@@ -93,18 +94,19 @@ def replay_admits(root):
     return out
 
 
-def replay_patches(root):
+def replay_patches(root, events=None, requests=None):
     """{seq: (status, new_date, new_from, new_to)} for patch requests, replayed in seq order.
 
     Each merged row is tested against the other stored events at their stored slots and the
     new slots of patches updated earlier in the batch.
     """
-    events = {e["event_id"]: e for e in load(root, "calendar_events")}
+    events = {e["event_id"]: e for e in (load(root, "calendar_events") if events is None else events)}
+    requests = load(root, "event_requests") if requests is None else requests
     stored = stored_slots(events.values())
     moved = []
     tried = set()
     out = {}
-    for r in distinct_requests(load(root, "event_requests"), "PATCH"):
+    for r in distinct_requests(requests, "PATCH"):
         eid = r["event_id"]
         if eid is not None and eid in tried:
             out[r["seq"]] = ("duplicate", None, None, None)
@@ -147,10 +149,12 @@ def replay_patches(root):
     return out
 
 
-def replay_deletes(root):
-    events = {e["event_id"] for e in load(root, "calendar_events")}
+def replay_deletes(root, events=None, requests=None):
+    """{seq: status} for delete requests, replayed in seq order."""
+    events = {e["event_id"] for e in (load(root, "calendar_events") if events is None else events)}
+    requests = load(root, "event_requests") if requests is None else requests
     out = {}
-    for r in distinct_requests(load(root, "event_requests"), "DELETE"):
+    for r in distinct_requests(requests, "DELETE"):
         eid = r["event_id"]
         if eid is not None and eid in events:
             events.discard(eid)
@@ -158,3 +162,29 @@ def replay_deletes(root):
         else:
             out[r["seq"]] = "not_found"
     return out
+
+
+def replay_batch(root):
+    """{(op, seq): (status, event_id)} for a batch applied as deletes, then patches, then creations.
+
+    Each step runs on the calendar the step before left: deleted rows are gone before the
+    patches, and patched rows carry their new date and times into the creations.
+    """
+    events = load(root, "calendar_events")
+    requests = load(root, "event_requests")
+    deletes = replay_deletes(root, events, requests)
+    gone = {r["event_id"] for r in distinct_requests(requests, "DELETE") if deletes[r["seq"]] == "deleted"}
+    events = [e for e in events if e["event_id"] not in gone]
+    patches = replay_patches(root, events, requests)
+    moved = {}
+    for r in distinct_requests(requests, "PATCH"):
+        status, d, f, t = patches[r["seq"]]
+        if status == "updated":
+            moved[r["event_id"]] = (d.strftime("%d-%m-%Y"), f"{f // 60:02d}:{f % 60:02d}", f"{t // 60:02d}:{t % 60:02d}")
+    events = [dict(e, date=moved[e["event_id"]][0], **{"from": moved[e["event_id"]][1], "to": moved[e["event_id"]][2]}) if e["event_id"] in moved else e for e in events]
+    admits = replay_admits(root, events, requests)
+    named = {(r["op"], r["seq"]): r["event_id"] for op in ("DELETE", "PATCH") for r in distinct_requests(requests, op)}
+    out = {("DELETE", seq): (status, named[("DELETE", seq)]) for seq, status in deletes.items()}
+    out.update({("PATCH", seq): (v[0], named[("PATCH", seq)]) for seq, v in patches.items()})
+    out.update({("POST", seq): v for seq, v in admits.items()})
+    return out

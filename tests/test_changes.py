@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from replay import replay_admits, replay_deletes, replay_patches
+from replay import replay_admits, replay_batch, replay_deletes, replay_patches
 from tessera.plans import changes
 from tessera.sources import read_committed, read_table
 
@@ -54,6 +54,21 @@ def test_deletes_match_replay(spark, sf):
     assert snapshot.count() == read_table(spark, root, "calendar_events").count() - deleted
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_mixed_batch_matches_chained_replay(spark, sf):
+    root = data_root(sf)
+    out = tempfile.mkdtemp(prefix="batch-")
+    rows = changes.calendar_batch_changes(spark, root, out=out).collect()
+    got = {(r.op, r.seq): (r.status, r.event_id) for r in rows}
+    assert len(got) == len(rows)
+    assert got == replay_batch(root)
+    stored = read_table(spark, root, "calendar_events").count()
+    final = read_committed(spark, f"{out}/creations/snapshot")
+    count = {s: sum(1 for v in got.values() if v[0] == s) for s in ("deleted", "admitted")}
+    assert final.count() == stored - count["deleted"] + count["admitted"]
+    assert final.select("event_id").distinct().count() == final.count()
+
+
 def test_rerun_returns_the_committed_snapshot(spark):
     root = data_root("sf0.001")
     out = tempfile.mkdtemp(prefix="rerun-")

@@ -77,11 +77,20 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def page(df: DataFrame, order: list[Column], page_no: int, size: int, name: str = "position") -> tuple[DataFrame, int]:
+# Pages ending within this many rows are cut with a top-k; deeper ones from global positions.
+TOP_K_PAGE_ROWS = 100_000
+
+
+def page(
+    df: DataFrame, order: list[Column], page_no: int, size: int, name: str = "position", top_k_rows: int = TOP_K_PAGE_ROWS
+) -> tuple[DataFrame, int]:
     """One 1-based page of ``df`` in ``order`` and the number of rows in ``df``.
 
     ``size`` must be positive and ``page_no`` between 1 and ``ceil(rows / size)``; otherwise a
-    ``ValueError`` is raised. Rows beyond the page are skipped with an offset.
+    ``ValueError`` is raised. ``order`` must be a total order. A page ending within
+    ``top_k_rows`` rows is a top-k with an offset (each partition sends at most that many rows
+    to the final merge); a deeper page is cut from the positions of :func:`number_rows`, so no
+    task ever holds all the rows before it.
     """
     if size < 1:
         raise ValueError("page size must be at least 1")
@@ -90,6 +99,9 @@ def page(df: DataFrame, order: list[Column], page_no: int, size: int, name: str
     if page_no < 1 or page_no > last:
         raise ValueError(f"page {page_no} is out of range 1..{last}")
     skip = (page_no - 1) * size
+    if skip + size > top_k_rows:
+        placed = number_rows(df, order, name)
+        return placed.where(F.col(name).between(skip + 1, skip + size)), total
     rows = df.orderBy(*order).offset(skip).limit(size)
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.lit(skip)), total
 

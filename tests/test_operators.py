@@ -140,6 +140,17 @@ def test_page_bounds(spark):
         page(df, [F.col("event_id").asc()], 1, 0)
 
 
+def test_deep_pages_match_top_k_pages(spark):
+    rng = random.Random(9)
+    df = spark.createDataFrame([(i, rng.randrange(30)) for i in range(97)], "event_id long, v int").repartition(4)
+    order = [F.col("v").desc(), F.col("event_id").asc()]
+    for page_no in (1, 4, 10):
+        shallow, total = page(df, order, page_no, 10)
+        deep, _ = page(df, order, page_no, 10, top_k_rows=0)
+        assert total == 97
+        assert sorted((r.position, r.event_id) for r in shallow.collect()) == sorted((r.position, r.event_id) for r in deep.collect())
+
+
 def test_sort_spec_errors(spark):
     keys = {"date": F.col("d"), "name": F.col("n")}
     assert len(parse_sort_spec("+date,-name", keys)) == 2

@@ -1,29 +1,34 @@
 """Keep the latest forecast document per place, product and issue from the feed stream.
 
-Each micro-batch reduces its rows to one winner per key (latest ``fetched_at``, then largest
-``payload_id``) and merges the winners with the previous version of the keyed table into a
-new version. Versions are committed folders (see :mod:`tessera.sources.committed`) named by
-the micro-batch id: a batch replayed after a stop finds its version already committed and
-writes nothing, and a batch always merges the version of the batch before it, which the
-stream commits before starting the next. Redelivered copies and late rows that lose the rule
-change nothing, so the final table is the same however the feed is split or restarted.
-
-A version rewrites the keyed table, which holds one row per (place, product, issue) and is far
-smaller than the feed it summarises.
+The keyed table is log-structured. Each micro-batch reduces its rows to one winner per key
+(latest ``fetched_at``, then largest ``payload_id``) and commits only those winners as a
+delta version, so a batch costs what its own rows cost, however large the table has grown.
+Every :data:`COMPACT_EVERY` batches a full version is committed: the newest full version and
+the deltas after it, reduced by the same rule. The table is always the newest full version
+plus the deltas after it, reduced once more when read.
+
+Versions are committed folders (see :mod:`tessera.sources.committed`) named by micro-batch
+id, so a batch replayed after a stop finds its versions committed and writes nothing. The
+rule is associative and commutative, so redelivered copies and late rows that lose it change
+nothing, and the table is the same however the feed is split, batched or restarted.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import job_dir
+from tessera.sources import write_committed
 from tessera.sources.tables import stream_table
-from tessera.sources import read_committed, write_committed
 
 KEY = ["location_name", "product", "init"]
 COLUMNS = KEY + ["payload_id", "fetched_at", "payload"]
 
+# A full version is committed after every this many micro-batches.
+COMPACT_EVERY = 16
+
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per key: the latest fetch, ties by the largest payload id."""
@@ -31,23 +36,46 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(best.alias("_row")).select("_row.*")
 
 
-def _version(base: str, batch_id: int) -> str:
-    return f"{base}/v={batch_id:012d}"
+def _version(base: str, kind: str, batch_id: int) -> str:
+    return f"{base}/{kind}/v={batch_id:012d}"
+
 
+def committed_versions(spark: SparkSession, base: str) -> list[tuple[str, int, str]]:
+    """(kind, batch id, data folder) of every committed version under ``base``.
 
-def latest_version(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of the keyed table (older than ``before`` when given)."""
+    One read of the commit markers lists them all; one marker row per version reaches the
+    driver, never table data.
+    """
     try:
-        marks = spark.read.schema("attempt string").json(f"{base}/v=*/_commits/*")
-        versions = marks.select(F.regexp_extract("_metadata.file_path", r"/v=([0-9]+)/_commits/", 1).cast("long").alias("v"))
-        if before is not None:
-            versions = versions.where(F.col("v") < before)
-        newest = versions.agg(F.max("v")).first()[0]
-    except Exception as err:
+        marks = spark.read.schema("attempt string").json(f"{base}/*/v=*/_commits/*")
+        path = F.col("_metadata.file_path")
+        found = (
+            marks.select(
+                F.regexp_extract(path, r"/(full|delta)/v=[0-9]+/_commits/", 1).alias("kind"),
+                F.regexp_extract(path, r"/v=([0-9]+)/_commits/", 1).cast("long").alias("v"),
+                "attempt",
+            )
+            .groupBy("kind", "v")
+            .agg(F.min("attempt").alias("attempt"))
+            .collect()
+        )
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+            return []
         raise
-    return None if newest is None else read_committed(spark, _version(base, newest))
+    return sorted((r["kind"], r["v"], f"{_version(base, r['kind'], r['v'])}/{r['attempt']}") for r in found)
+
+
+def keyed_table(spark: SparkSession, base: str, schema, upto: int | None = None) -> DataFrame | None:
+    """The keyed table as of batch ``upto`` (all batches when ``None``), or ``None`` if empty."""
+    versions = [v for v in committed_versions(spark, base) if upto is None or v[1] <= upto]
+    fulls = [v for v in versions if v[0] == "full"]
+    since = max((v[1] for v in fulls), default=-1)
+    parts = [max(fulls, key=lambda v: v[1])[2]] if fulls else []
+    parts += [folder for kind, v, folder in versions if kind == "delta" and v > since]
+    if not parts:
+        return None
+    return latest_per_key(spark.read.schema(schema).parquet(*parts).select(*COLUMNS))
 
 
 def forecast_feed_latest(
@@ -57,12 +85,12 @@ def forecast_feed_latest(
     out = out or job_dir(spark, "forecast_feed_latest", root)
     base = f"{out}/table"
     feed = stream_table(spark, root, "forecast_payloads", files_per_batch).select(*COLUMNS)
+    schema = feed.schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_key(batch)
-        previous = latest_version(batch.sparkSession, base, before=batch_id)
-        merged = winners if previous is None else latest_per_key(previous.select(*COLUMNS).unionByName(winners))
-        write_committed(merged, _version(base, batch_id))
+        write_committed(latest_per_key(batch), _version(base, "delta", batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            write_committed(keyed_table(batch.sparkSession, base, schema, batch_id), _version(base, "full", batch_id))
 
     query = (
         feed.writeStream.foreachBatch(merge)
@@ -71,7 +99,7 @@ def forecast_feed_latest(
         .start()
     )
     query.awaitTermination()
-    table = latest_version(spark, base)
+    table = keyed_table(spark, base, schema)
     if table is None:
-        return spark.createDataFrame([], feed.schema)
-    return table.select(*COLUMNS)
+        return spark.createDataFrame([], schema)
+    return table

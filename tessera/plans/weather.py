@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import format_label, outer_ring, parse_geo_point
-from tessera.operators.joins import bounded_broadcast
 from tessera.plans.calendar import AS_OF, calendar_context, first_suburb, neighbours, stored_events
 from tessera.session import job_dir
 from tessera.sources import read_table, write_committed
@@ -122,11 +121,10 @@ def attach_start_weather(spark: SparkSession, root: str, events: DataFrame, as_o
     week of ``as_of`` get nulls. The step used is the first whose ``timepoint`` is strictly
     after the event's hour offset from the issue day's midnight; steps are compared by value,
     so series delivered out of order still give the right step. The latest forecast per place
-    (one row per place name) is broadcast only after its size is checked.
+    holds one row per place name; adaptive execution broadcasts it once its shuffled size is
+    measured, so the payloads are parsed only once.
     """
-    forecasts = bounded_broadcast(
-        latest_forecasts(read_table(spark, root, "forecast_payloads"), "civil", STEP_TYPE, as_of)
-    )
+    forecasts = latest_forecasts(read_table(spark, root, "forecast_payloads"), "civil", STEP_TYPE, as_of)
     joined = events.join(forecasts, events["suburb"] == forecasts["location_name"], "left")
     hour = F.datediff(F.col("event_date"), F.col("init_date")) * 24 + F.floor(F.col("from_minute") / 60)
     step = F.when(in_forecast_week(as_of), F.array_min(F.filter(F.col("series"), lambda s: s["timepoint"] > hour)))

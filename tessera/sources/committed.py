@@ -13,22 +13,34 @@ inspect, since a job only ever removes what it made itself.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _committed_attempt(spark: SparkSession, path: str) -> str | None:
+_MARKER = re.compile(r"/_commits/([^/]+)/[^/]+$")
+
+
+def marker_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The commit-marker files matching ``pattern`` (a glob ending in ``_commits/*``).
+
+    The files are listed on the driver through the reader's file index; no Spark job runs.
+    """
     try:
-        marks = spark.read.schema("attempt string").json(f"{path}/_commits/*")
-        row = marks.agg(F.min("attempt").alias("attempt")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row["attempt"] is None else row["attempt"]
+        return spark.read.schema("attempt string").json(pattern).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
+
+
+def _committed_attempt(spark: SparkSession, path: str) -> str | None:
+    attempts = sorted({m.group(1) for f in marker_files(spark, f"{path}/_commits/*") if (m := _MARKER.search(f))})
+    return attempts[0] if attempts else None
 
 
 def read_committed(

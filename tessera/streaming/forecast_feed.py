@@ -15,12 +15,14 @@ nothing, and the table is the same however the feed is split, batched or restart
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import job_dir
 from tessera.sources import write_committed
+from tessera.sources.committed import marker_files
 from tessera.sources.tables import stream_table
 
 KEY = ["location_name", "product", "init"]
@@ -36,6 +38,9 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(best.alias("_row")).select("_row.*")
 
 
+_VERSION_MARKER = re.compile(r"/(full|delta)/v=([0-9]+)/_commits/([^/]+)/[^/]+$")
+
+
 def _version(base: str, kind: str, batch_id: int) -> str:
     return f"{base}/{kind}/v={batch_id:012d}"
 
@@ -43,27 +48,16 @@ def _version(base: str, kind: str, batch_id: int) -> str:
 def committed_versions(spark: SparkSession, base: str) -> list[tuple[str, int, str]]:
     """(kind, batch id, data folder) of every committed version under ``base``.
 
-    One read of the commit markers lists them all; one marker row per version reaches the
-    driver, never table data.
+    The commit markers are listed on the driver (file names only, no Spark job); the earliest
+    marker of a version names its data folder.
     """
-    try:
-        marks = spark.read.schema("attempt string").json(f"{base}/*/v=*/_commits/*")
-        path = F.col("_metadata.file_path")
-        found = (
-            marks.select(
-                F.regexp_extract(path, r"/(full|delta)/v=[0-9]+/_commits/", 1).alias("kind"),
-                F.regexp_extract(path, r"/v=([0-9]+)/_commits/", 1).cast("long").alias("v"),
-                "attempt",
-            )
-            .groupBy("kind", "v")
-            .agg(F.min("attempt").alias("attempt"))
-            .collect()
-        )
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    return sorted((r["kind"], r["v"], f"{_version(base, r['kind'], r['v'])}/{r['attempt']}") for r in found)
+    found: dict[tuple[str, int], str] = {}
+    for path in marker_files(spark, f"{base}/*/v=*/_commits/*"):
+        m = _VERSION_MARKER.search(path)
+        if m:
+            key = (m.group(1), int(m.group(2)))
+            found[key] = min(found.get(key, m.group(3)), m.group(3))
+    return sorted((kind, v, f"{_version(base, kind, v)}/{attempt}") for (kind, v), attempt in found.items())
 
 
 def keyed_table(spark: SparkSession, base: str, schema, upto: int | None = None) -> DataFrame | None:

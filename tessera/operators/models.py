@@ -1,5 +1,5 @@
 """Tabular models: ordinal codes, dominant-value pruning, least squares, chi-squared scores,
-exact nearest neighbours and the metrics that judge them.
+exact nearest neighbours and the metrics that score them.
 
 Fits are distributed aggregations that return only column-level state (dictionaries, sums,
 coefficients) to the driver; scoring stays a lazy transform on the executors.
@@ -157,7 +157,8 @@ def nearest_neighbours(
        buckets hold at least ``k`` rows; the distances to those rows bound the k-th nearest
        distance U(x) of each test row from above.
     2. Every training row with |s(x) - s(y)| <= U(x) is then compared with x, which includes
-       all true neighbours, and the best ``k`` are kept per test row.
+       all true neighbours; rows farther than U(x) are dropped before the best ``k`` are
+       ranked per test row.
 
     Training rows with identical features are first cut to the ``k`` smallest keys, since no
     other copy can win a tie against them; that bounds hot duplicate groups.
@@ -220,7 +221,13 @@ def nearest_neighbours(
         F.explode(F.sequence(bucket_of(F.col("_qs") - F.col("_u")), bucket_of(F.col("_qs") + F.col("_u")))).alias("_b"),
     )
     slack = F.lit(1e-9) * (F.lit(1.0) + F.abs(F.col("_u")))
-    cands = wide.join(tr, "_b").where(F.abs(F.col("_qs") - F.col("_ts")) <= F.col("_u") + slack).withColumn("distance", distance)
+    # At least k training rows lie within distance U of the test row, so farther ones never rank.
+    cands = (
+        wide.join(tr, "_b")
+        .where(F.abs(F.col("_qs") - F.col("_ts")) <= F.col("_u") + slack)
+        .withColumn("distance", distance)
+        .where(F.col("distance") <= F.col("_u") + slack)
+    )
     best = cands.withColumn("neighbour_rank", F.row_number().over(kth)).where(F.col("neighbour_rank") <= k)
     return best.select("test_key", "neighbour_rank", "train_key", "distance", "train_label")
 

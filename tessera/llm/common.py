@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
     """Cut ``batch`` into runs of rows whose ``column`` holds about ``most`` bytes (one row at least)."""
     if not batch.num_rows:
         return
-    lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
     piece = np.cumsum(lengths.astype(np.int64)) // most
     cuts = np.flatnonzero(np.diff(piece)) + 1
     for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):

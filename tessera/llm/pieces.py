@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Distinct parts whose results a Python worker remembers.
 REMEMBERED = 400_000
@@ -93,6 +94,6 @@ def has_special(tokenizer, texts: pa.Array) -> np.ndarray:
     """Texts that hold the string of an added token; such a token may end a run of blanks early."""
     found = np.zeros(len(texts), dtype=bool)
     for token in tokenizer.get_added_tokens_decoder().values():
-        hits = pa.compute.match_substring(texts, token.content, ignore_case=token.normalized)
+        hits = pc.match_substring(texts, token.content, ignore_case=token.normalized)
         found |= hits.fill_null(False).to_numpy(zero_copy_only=False)
     return found

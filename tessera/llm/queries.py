@@ -5,13 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm.archive import read_archive, write_archive
+from tessera.llm.leaks import find_leaks
 from tessera.llm.mixing import plan_mix, repeating_weights
+from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.private_data import KINDS, find_private_data, span_text
 from tessera.llm.token_counts import count_tokens
 from tessera.llm.token_files import token_index, write_tokens
+from tessera.llm.toxicity import score_toxicity, train_toxicity
 from tessera.sources.tables import read_table
 
+# Documents that score this much are taken for toxic.
+TOXIC_FROM = 0.3
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -41,3 +49,33 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 512."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), limit=512)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, up to 8 edits per 100 characters."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles overlap by at least 80 percent."""
+    return near_duplicates(read_table(spark, root, "documents"), words=4, percent=80)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the labels is held out from training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = train_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    found = find_private_data(read_table(spark, root, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}") for kind, name in enumerate(KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans")
+    )

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -57,7 +58,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, text: s
         for batch in batches:
             for rows in text_slices(batch, "_text"):
                 texts = rows.column("_text")
-                n_bytes = pa.compute.binary_length(texts).fill_null(0).cast(pa.int64())
+                n_bytes = pc.binary_length(texts).fill_null(0).cast(pa.int64())
                 columns = [rows.column(i) for i in range(rows.num_columns - 1)]
                 counts = pa.array(count_texts(texts, tokenizer_path), pa.int64())
                 yield pa.RecordBatch.from_arrays([*columns, n_bytes, counts], names=[*rows.schema.names[:-1], "n_bytes", "n_tokens"])

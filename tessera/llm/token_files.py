@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int | None = 2, p
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 tokens = encode_texts(rows.column("text"), tokenizer_path, end_id)
-                sizes = pa.compute.list_value_length(tokens).cast(pa.int64())
+                sizes = pc.list_value_length(tokens).cast(pa.int64())
                 columns = [rows.column("row"), rows.column("doc_id"), sizes, tokens]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_tokens", "tokens"])
 

@@ -16,7 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import staged, text_slices
@@ -31,6 +31,9 @@ AGAINST = 16.0
 # Shingles of a class that one task compares with each other. Larger classes are cut into blocks,
 # and every pair of blocks is compared.
 BLOCK_SHINGLES = 2_000_000
+# Bits of the filter that spares most texts outside classes a second look. Its size is fixed: it
+# lets more of them through where classes hold many millions of texts, which costs time only.
+FILTER_BITS = 1 << 24
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -82,6 +85,30 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     return links.where("members > 2").select("u", "v").unionAll(alone.mapInArrow(unlikely, "u long, v long"))
 
 
+def _slot() -> Column:
+    return F.xxhash64("doc_id").bitwiseAND(F.lit(FILTER_BITS - 1))
+
+
+def _member_filter(members: DataFrame) -> np.ndarray:
+    """A bit for every slot that holds a member's ``doc_id``."""
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    words = members.select(_slot().alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = words.toPandas()
+    out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    out[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    return out
+
+
+def _member_sets(batches: Iterator[pa.RecordBatch], words: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Shingle sets of the texts that pass the filter."""
+    for batch in batches:
+        slot = batch.column("slot").to_numpy()
+        passed = batch.filter(pa.array((bits[slot >> 6] >> (slot & 63)) & 1 == 1))
+        for rows in text_slices(passed, "text", 1_000_000):
+            sets = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"), words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], names=["doc_id", "shingles"])
+
+
 def similar_in_block(ids: list[int], sets: list[np.ndarray], percent: int, halves: list[int] | None = None) -> list[tuple[int, int]]:
     """Links between texts whose sets overlap by at least ``percent``, one for each text that has
     any: enough to connect all that are similar. ``halves`` limits pairs to those across two blocks.
@@ -160,17 +187,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     blocks = sizes.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     member = sizes.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch, "text", 1_000_000):
-                sets = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"), words)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], sets], names=[*rows.schema.names[:-1], "shingles"])
+    bits = _member_filter(member)
 
-    # A block meets itself and every other block of its class once.
-    texts = own.join(member.select("doc_id", "component", "block", "blocks"), "doc_id")
-    sets = texts.select("component", "blocks", "doc_id", "block", "text").mapInArrow(
-        shingles, "component long, blocks int, doc_id long, block int, shingles binary"
+    def member_sets(batches):
+        return _member_sets(batches, words, bits)
+
+    sets = (
+        own.where("doc_id is not null")
+        .select("doc_id", _slot().alias("slot"), "text")
+        .mapInArrow(member_sets, "doc_id long, shingles binary")
+        .join(member.select("doc_id", "component", "block", "blocks"), "doc_id")
     )
+    # A block meets itself and every other block of its class once.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     parts = sets.withColumn("other", other).select(
         "component",

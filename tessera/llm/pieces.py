@@ -1,8 +1,8 @@
 """Cut texts where a tokenizer would cut them anyway, so that each distinct part is tokenized once.
 
 Byte-pair tokenizers split a text into pre-tokens before they merge anything. A blank that is
-followed by a word always begins a pre-token, and other white space before a word always forms
-one. Parts cut there are tokenized apart with the same result as in their text, and natural text
+followed by a word always begins a pre-token, other white space before a word always forms one,
+and a full stop or comma after a letter begins one. Parts cut there are tokenized apart with the same result as in their text, and natural text
 repeats most of them.
 """
 
@@ -26,6 +26,10 @@ _NO_CUT[:33] = True
 _NO_CUT[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_STOP = np.zeros(256, dtype=bool)
+_STOP[list(b".,;:!?")] = True
 
 
 @functools.lru_cache(maxsize=4)
@@ -65,6 +69,7 @@ def cut_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut = np.zeros(len(raw) + 1, dtype=bool)
     cut[last_blank] = True
     cut[last_blank[raw[last_blank] != 32] + 1] = True
+    cut[1:-1] |= _LETTER[raw[:-1]] & _STOP[raw[1:]]
     cut[: ends[0]] = False
     cut[ends] = True
     edges = np.flatnonzero(cut).astype(np.int64)

@@ -10,4 +10,4 @@ The package is a set of plain functions over Spark DataFrames:
 * ``tessera.streaming`` -- jobs that ingest tables as streams.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

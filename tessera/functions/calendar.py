@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DMY = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
-_HM = r"^[0-9]{1,2}:[0-9]{1,2}$"
+_DMY = r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
+_HM = r"^[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def parse_dmy(col: Column) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+from tessera.functions.text import is_json
+
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_number(col: Column) -> Column:
@@ -35,4 +37,5 @@ def outer_ring(geojson: Column) -> Column:
     shape = F.from_json(geojson, "struct<type:string, coordinates:string>")
     polygon = F.get(F.from_json(shape["coordinates"], "array<array<array<double>>>"), 0)
     multi = F.get(F.get(F.from_json(shape["coordinates"], "array<array<array<array<double>>>>"), 0), 0)
-    return F.when(shape["type"] == "Polygon", polygon).when(shape["type"] == "MultiPolygon", multi)
+    ring = F.when(shape["type"] == "Polygon", polygon).when(shape["type"] == "MultiPolygon", multi)
+    return F.when(is_json(geojson), ring)

@@ -31,3 +31,15 @@ def format_label(*parts: Column, sep: str = "\n") -> Column:
     for part in parts[1:]:
         out = F.concat(out, F.lit(sep), part)
     return out
+
+
+def is_json(col: Column) -> Column:
+    """True if the text is one JSON value and nothing else; false for null.
+
+    The parser accepts text after a value, so the text must also hold as the only element of an
+    array and as the only field of an object. Field types play no part.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", strict)) == 1
+    inside = F.from_json(F.concat(F.lit('{"v":'), col, F.lit("}")), "struct<v:string>", strict)["v"].isNotNull()
+    return F.coalesce(alone & inside, F.lit(False))

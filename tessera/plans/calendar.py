@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import is_weekend, parse_dmy, parse_geo_point, parse_minutes, week_end
+from tessera.functions import is_json, is_weekend, parse_dmy, parse_geo_point, parse_minutes, week_end
 from tessera.operators.joins import bounded_broadcast, first_match, overlap_counts, overlap_pairs
 from tessera.operators.ordering import neighbour_links, number_rows, page, parse_sort_spec
-from tessera.session import job_dir
+from tessera.session import output_dir
 from tessera.sources import read_committed, read_table, write_documents
 
 AS_OF = dt.date(2024, 12, 20)
@@ -79,7 +79,7 @@ def validate_creations(posts: DataFrame) -> DataFrame:
         "seq",
         "calendar_id",
         "body",
-        F.json_object_keys(F.col("body")).alias("_keys"),
+        F.when(is_json(F.col("body")), F.json_object_keys(F.col("body"))).alias("_keys"),
         body_field("date").alias("_date"),
         body_field("from").alias("_from"),
         body_field("to").alias("_to"),
@@ -270,7 +270,7 @@ def calendar_statistics_documents(
 ) -> DataFrame:
     """One statistics document per calendar (totals and a day-to-count map), written as JSON."""
     docs = _totals(daily_counts(read_table(spark, root, "calendar_events")), as_of, with_days=True)
-    out = out or job_dir(spark, "calendar_statistics_documents", root, str(as_of))
+    out = out or output_dir(spark, "calendar_statistics_documents", root, str(as_of))
     write_documents(docs, out)
     return read_committed(spark, out, "json", schema=docs.schema)
 

@@ -16,7 +16,7 @@ from tessera.functions import canonicalize_place, extract_year
 from tessera.operators.aggregate import group_count, null_profile
 from tessera.operators.columns import drop_columns
 from tessera.operators.joins import bounded_broadcast
-from tessera.session import job_dir
+from tessera.session import output_dir
 from tessera.sources import read_committed, read_table, write_committed
 
 # The sparse and administrative columns that the core view leaves out.
@@ -48,7 +48,7 @@ def catalogue_clean(spark: SparkSession, root: str, out: str | None = None) -> D
     The table is written once under ``out`` (by default a folder below the session's shared
     folder named for this job and input); the committed table is returned.
     """
-    out = out or job_dir(spark, "catalogue_clean", root)
+    out = out or output_dir(spark, "catalogue_clean", root)
     write_committed(cleaned(read_table(spark, root, "catalogue")), out)
     return read_committed(spark, out)
 

@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import parse_dmy, parse_minutes
+from tessera.functions import is_json, parse_dmy, parse_minutes
 from tessera.operators.admission import admit_in_order, allocate_ids
 from tessera.operators.joins import overlap_pairs, overlapping
 from tessera.plans.calendar import (
@@ -36,7 +36,7 @@ from tessera.plans.calendar import (
     slots,
     validated_creations,
 )
-from tessera.session import job_dir
+from tessera.session import output_dir
 from tessera.sources import read_committed, read_table, write_committed
 
 EVENT_COLUMNS = ["event_id", "calendar_id", "name", "date", "from", "to", "location", "description", "last_update"]
@@ -67,11 +67,17 @@ def _minutes_text(minutes: Column) -> Column:
     return F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))
 
 
-def _commit(spark: SparkSession, out: str, status: DataFrame, snapshot_of) -> DataFrame:
-    """Write ``status``, then the snapshot built from the committed status; return the status."""
-    write_committed(status, f"{out}/status")
+def _commit(spark: SparkSession, out: str, decide, snapshot_of) -> DataFrame:
+    """Write the statuses, then the snapshot built from the committed ones; return the statuses.
+
+    ``decide`` is called only while no statuses are committed, so a finished job does no work.
+    """
     committed = read_committed(spark, f"{out}/status")
-    write_committed(snapshot_of(committed), f"{out}/snapshot")
+    if committed is None:
+        write_committed(decide(), f"{out}/status")
+        committed = read_committed(spark, f"{out}/status")
+    if read_committed(spark, f"{out}/snapshot") is None:
+        write_committed(snapshot_of(committed), f"{out}/snapshot")
     return committed
 
 
@@ -96,7 +102,7 @@ def calendar_admit_inserts(
     Writes the request statuses and a new snapshot holding the stored rows plus the admitted
     events; returns ``seq``, ``calendar_id``, ``status`` and ``event_id``.
     """
-    out = out or job_dir(spark, "calendar_admit_inserts", root, str(as_of))
+    out = out or output_dir(spark, "calendar_admit_inserts", root, str(as_of))
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
     return admit_batch(spark, events, requests, _as_of(requests_of(requests, "POST"), as_of), out)
@@ -105,9 +111,11 @@ def calendar_admit_inserts(
 def admit_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
     """Admit the creation requests of ``requests`` into ``events``; commit status and snapshot
     under ``out`` and return ``seq``, ``calendar_id``, ``status`` and ``event_id``."""
-    status = admitted_creations(spark, events, requests).select(
-        "seq", "calendar_id", "status", "event_id", "event_date", "from_minute", "to_minute", "body", stamp.alias("as_of")
-    )
+
+    def decide() -> DataFrame:
+        return admitted_creations(spark, events, requests).select(
+            "seq", "calendar_id", "status", "event_id", "event_date", "from_minute", "to_minute", "body", stamp.alias("as_of")
+        )
 
     def snapshot(done: DataFrame) -> DataFrame:
         added = done.where(F.col("status") == "admitted").select(
@@ -123,7 +131,7 @@ def admit_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, sta
         )
         return events.select(EVENT_COLUMNS).unionByName(added)
 
-    done = _commit(spark, out, status, snapshot)
+    done = _commit(spark, out, decide, snapshot)
     return done.select("seq", "calendar_id", "status", "event_id")
 
 
@@ -135,7 +143,7 @@ def calendar_delete_events(
     Returns ``seq``, ``event_id`` and ``deleted``/``not_found``; writes the statuses and the
     snapshot without the deleted rows.
     """
-    out = out or job_dir(spark, "calendar_delete_events", root, str(as_of))
+    out = out or output_dir(spark, "calendar_delete_events", root, str(as_of))
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
     return delete_batch(spark, events, requests, _as_of(requests_of(requests, "DELETE"), as_of), out)
@@ -144,19 +152,19 @@ def calendar_delete_events(
 def delete_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
     """Apply the delete requests of ``requests`` to ``events``; commit status and snapshot under
     ``out`` and return ``seq``, ``event_id`` and ``status``."""
-    deletes = requests_of(requests, "DELETE")
-    stored = events.select("event_id", F.lit(True).alias("_stored"))
-    hits = first_requests(deletes).join(stored, "event_id").select("seq", "_stored")
-    decided = deletes.join(hits, "seq", "left").withColumn(
-        "status", F.when(F.col("_stored"), "deleted").otherwise("not_found")
-    )
-    status = decided.select("seq", "event_id", "status", stamp.alias("as_of"))
+
+    def decide() -> DataFrame:
+        deletes = requests_of(requests, "DELETE")
+        stored = events.select("event_id", F.lit(True).alias("_stored"))
+        hits = first_requests(deletes).join(stored, "event_id").select("seq", "_stored")
+        status = F.when(F.col("_stored"), "deleted").otherwise("not_found").alias("status")
+        return deletes.join(hits, "seq", "left").select("seq", "event_id", status, stamp.alias("as_of"))
 
     def snapshot(done: DataFrame) -> DataFrame:
         gone = done.where(F.col("status") == "deleted").select("event_id")
         return events.select(EVENT_COLUMNS).join(gone, "event_id", "left_anti")
 
-    return _commit(spark, out, status, snapshot).select("seq", "event_id", "status")
+    return _commit(spark, out, decide, snapshot).select("seq", "event_id", "status")
 
 
 def first_requests(requests: DataFrame) -> DataFrame:
@@ -199,7 +207,7 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
         "calendar_id",
         "_dup",
         "_found",
-        F.json_object_keys(F.col("body")).alias("_keys"),
+        F.when(is_json(F.col("body")), F.json_object_keys(F.col("body"))).alias("_keys"),
         body_field("id").alias("_id"),
         *[v.alias(f"new_{c}") for c, v in merged.items()],
         new_location.alias("new_location"),
@@ -270,7 +278,7 @@ def calendar_patch_events(
     Returns ``seq``, ``event_id``, ``status`` and the new date and minutes of updated rows;
     writes the statuses and the snapshot with the updated rows replaced.
     """
-    out = out or job_dir(spark, "calendar_patch_events", root, str(as_of))
+    out = out or output_dir(spark, "calendar_patch_events", root, str(as_of))
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
     return patch_batch(spark, events, requests, _as_of(requests_of(requests, "PATCH"), as_of), out)
@@ -279,18 +287,19 @@ def calendar_patch_events(
 def patch_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
     """Apply the patch requests of ``requests`` to ``events``; commit status and snapshot under
     ``out`` and return ``seq``, ``event_id``, ``status`` and the new date and minutes."""
-    decided = decided_patches(events, requests)
     ok = F.col("status") == "updated"
-    status = decided.select(
-        "seq",
-        "event_id",
-        "status",
-        F.when(ok, F.col("event_date")).alias("new_date"),
-        F.when(ok, F.col("from_minute")).alias("new_from_minute"),
-        F.when(ok, F.col("to_minute")).alias("new_to_minute"),
-        *[F.when(ok, F.col(f"new_{c}")).alias(f"new_{c}") for c in ["name", "location", "description"]],
-        stamp.alias("as_of"),
-    )
+
+    def decide() -> DataFrame:
+        return decided_patches(events, requests).select(
+            "seq",
+            "event_id",
+            "status",
+            F.when(ok, F.col("event_date")).alias("new_date"),
+            F.when(ok, F.col("from_minute")).alias("new_from_minute"),
+            F.when(ok, F.col("to_minute")).alias("new_to_minute"),
+            *[F.when(ok, F.col(f"new_{c}")).alias(f"new_{c}") for c in ["name", "location", "description"]],
+            stamp.alias("as_of"),
+        )
 
     def snapshot(done: DataFrame) -> DataFrame:
         changes = done.where(F.col("status") == "updated").select(
@@ -311,7 +320,7 @@ def patch_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, sta
             *[F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in EVENT_COLUMNS[2:]],
         )
 
-    done = _commit(spark, out, status, snapshot)
+    done = _commit(spark, out, decide, snapshot)
     return done.select("seq", "event_id", "status", "new_date", "new_from_minute", "new_to_minute")
 
 
@@ -325,17 +334,20 @@ def calendar_batch_changes(
     reused, moved events block their new slots). Every step commits its statuses and snapshot
     under ``out`` (``deletes``, ``patches``, ``creations``); the last snapshot is the new
     calendar. All steps are stamped with one as-of time, by default the latest ``received_at``
-    of the batch. Returns ``seq``, ``op``, ``event_id`` and ``status`` for every request.
+    of the batch. Returns ``seq``, ``op``, ``event_id`` and ``status`` for every request; a
+    creation that fails validation has that failure as its status.
     """
-    out = out or job_dir(spark, "calendar_batch_changes", root, str(as_of))
+    out = out or output_dir(spark, "calendar_batch_changes", root, str(as_of))
     requests = read_table(spark, root, "event_requests")
     batch = requests.where(F.col("op").isin("DELETE", "PATCH", "POST"))
     stamp = _as_of(batch, as_of)
     deleted = delete_batch(spark, read_table(spark, root, "calendar_events"), requests, stamp, f"{out}/deletes")
     patched = patch_batch(spark, read_committed(spark, f"{out}/deletes/snapshot"), requests, stamp, f"{out}/patches")
     created = admit_batch(spark, read_committed(spark, f"{out}/patches/snapshot"), requests, stamp, f"{out}/creations")
+    invalid = validated_creations(requests).where(F.col("status") != "valid")
     return (
         deleted.select("seq", F.lit("DELETE").alias("op"), "event_id", "status")
         .unionByName(patched.select("seq", F.lit("PATCH").alias("op"), "event_id", "status"))
         .unionByName(created.select("seq", F.lit("POST").alias("op"), "event_id", "status"))
+        .unionByName(invalid.select("seq", F.lit("POST").alias("op"), F.lit(None).cast("long").alias("event_id"), "status"))
     )

@@ -2,7 +2,7 @@ WITH j AS (
   SELECT p.year, p.month, p.australian_port, p.foreign_port, s.port_region, p.passengers_in, p.passengers_out,
          s.in_out, s.max_seats
   FROM city_pairs p
-  JOIN seat_rows s ON p.year = s.year AND p.month = s.month AND p.australian_port = s.australian_city
+  JOIN (SELECT DISTINCT * FROM seat_rows) s ON p.year = s.year AND p.month = s.month AND p.australian_port = s.australian_city
                   AND p.foreign_port = s.international_city AND p.country = s.port_country
   WHERE s.port_region IS NOT NULL AND s.in_out IS NOT NULL AND p.passengers_in IS NOT NULL
     AND p.passengers_out IS NOT NULL

@@ -160,6 +160,8 @@ def _route_months(spark: SparkSession, root: str) -> DataFrame:
     seats = read_table(spark, root, "seat_rows").where(
         F.col("port_region").isNotNull() & F.col("in_out").isNotNull()
     )
+    # Rows sent twice count once. They meet on the keys by which seats are then grouped.
+    seats = seats.repartition("year", "month", "australian_city", "international_city").distinct()
     seat_groups = seats.groupBy(
         "year", "month", "australian_city", "international_city", "port_country", "port_region", "in_out"
     ).agg(F.sum("max_seats").alias("_seats"), F.count("max_seats").alias("_n"))

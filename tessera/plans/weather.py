@@ -1,10 +1,10 @@
 """Forecast documents, suburb geometry, and weather enrichment of events and towns.
 
-Forecast payloads are raw JSON text. They are parsed once with ``from_json`` and a corrupt-
-record column, so a cut-short document is recognised without a second parse. A forecast for a
-place is chosen per location name (latest issue on or before the as-of day, then latest fetch,
-then largest id); the chosen table holds one row per place and carries its series as an array,
-so picking a step or a day is an array expression on the joined row rather than another join.
+Forecast payloads are raw JSON text, parsed with ``from_json``; whether a text is valid JSON is
+judged apart from its field types. A forecast for a place is chosen per location name (latest
+issue on or before the as-of day, then latest fetch, then largest id); the chosen table holds one
+row per place and carries its series as an array, so picking a step or a day is an array
+expression on the joined row rather than another join.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import format_label, outer_ring, parse_geo_point
+from tessera.functions import format_label, is_json, outer_ring, parse_geo_point
 from tessera.plans.calendar import AS_OF, calendar_context, first_suburb, neighbours, stored_events
-from tessera.session import job_dir
+from tessera.session import output_dir
 from tessera.sources import read_table, write_committed
 
 STEP_TYPE = "array<struct<timepoint:int,weather:string,rh2m:string,temp2m:int>>"
@@ -31,16 +31,15 @@ def parsed_payloads(payloads: DataFrame, product: str, series_type: str) -> Data
     ``valid`` means the text is JSON; ``series`` is null when it is not, or when it has no
     ``dataseries`` array.
     """
-    schema = f"struct<dataseries:{series_type},_corrupt_record:string>"
-    doc = F.from_json(F.col("payload"), schema, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    doc = F.from_json(F.col("payload"), f"struct<dataseries:{series_type}>")
     return (
         payloads.where(F.col("product") == product)
         .dropDuplicates(["payload_id"])
         .withColumn("_doc", doc)
         .withColumns(
             {
-                "valid": F.col("_doc._corrupt_record").isNull() & F.col("payload").isNotNull(),
-                "series": F.col("_doc.dataseries"),
+                "valid": is_json(F.col("payload")),
+                "series": F.when(is_json(F.col("payload")), F.col("_doc.dataseries")),
             }
         )
         .drop("_doc")
@@ -50,7 +49,7 @@ def parsed_payloads(payloads: DataFrame, product: str, series_type: str) -> Data
 def _unnest(spark: SparkSession, root: str, job: str, product: str, series_type: str, out: str | None) -> DataFrame:
     docs = parsed_payloads(read_table(spark, root, "forecast_payloads"), product, series_type)
     bad = docs.where(F.col("series").isNull()).select("payload_id", "payload")
-    write_committed(bad, out or job_dir(spark, job + "_quarantine", root))
+    write_committed(bad, out or output_dir(spark, job + "_quarantine", root))
     good = docs.where(F.col("series").isNotNull())
     return good.select("payload_id", "location_name", "init", F.posexplode("series").alias("position", "item"))
 

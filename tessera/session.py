@@ -6,6 +6,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tessera import __version__
 
@@ -28,6 +29,22 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def table_state(spark: SparkSession, root: str) -> str:
+    """A short name for the files now below ``root``: it changes with any path, size or time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    facts = F.xxhash64("path", "length", F.col("modificationTime").cast("double"))
+    return str(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(facts), F.sum("length")).first()))
+
+
+def output_dir(spark: SparkSession, job: str, root: str, *parameters: object) -> str:
+    """The output folder of a batch job over the tables now below ``root``.
+
+    A job that was stopped, or that has finished, finds its folder again as long as the tables,
+    the parameters and the version of this library stay the same. Changed tables get a new one.
+    """
+    return job_dir(spark, job, root, table_state(spark, root), *parameters)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     """A deterministic output folder for ``job`` run over ``inputs``.
 

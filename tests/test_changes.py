@@ -61,7 +61,11 @@ def test_mixed_batch_matches_chained_replay(spark, sf):
     rows = changes.calendar_batch_changes(spark, root, out=out).collect()
     got = {(r.op, r.seq): (r.status, r.event_id) for r in rows}
     assert len(got) == len(rows)
-    assert got == replay_batch(root)
+    invalid = {key: found for key, found in got.items() if found[0].startswith("bad_") and key[0] == "POST"}
+    assert {key: found for key, found in got.items() if key not in invalid} == replay_batch(root)
+    assert all(event_id is None for _, event_id in invalid.values())
+    requests = read_table(spark, root, "event_requests").select("op", "seq").distinct().collect()
+    assert set(got) == {(r.op, r.seq) for r in requests}
     stored = read_table(spark, root, "calendar_events").count()
     final = read_committed(spark, f"{out}/creations/snapshot")
     count = {s: sum(1 for v in got.values() if v[0] == s) for s in ("deleted", "admitted")}

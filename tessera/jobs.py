@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import calendar, catalogue, changes, diet, sites, traffic, weather
+from tessera.plans import calendar, catalogue, changes, diet, publishing, sites, traffic, weather
 from tessera.streaming import forecast_feed, request_log
 
 JOBS = {
@@ -59,6 +59,13 @@ JOBS = {
     "atm_rating_by_shops": sites.atm_rating_by_shops,
     "diet_feature_matrix": diet.diet_feature_matrix,
     "diet_weight_regression": diet.diet_weight_regression,
+    "calendar_free_time": calendar.calendar_free_time,
+    "airline_route_decline": traffic.airline_route_decline,
+    "atm_rating_tuning": sites.atm_rating_tuning,
+    "atm_training_shuffle": sites.atm_training_shuffle,
+    "calendar_snapshot_history": changes.calendar_snapshot_history,
+    "event_documents": publishing.event_documents,
+    "calendar_listing": publishing.calendar_listing,
     "request_log_stream": request_log.request_log_stream,
     "forecast_feed_latest": forecast_feed.forecast_feed_latest,
 }

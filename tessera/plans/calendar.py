@@ -28,6 +28,8 @@ LOCATION_TYPE = "array<struct<street:string,suburb:string,post_code:string>>"
 
 KEYS = ["calendar_id", "event_date"]
 
+DAY_MINUTES = 1440
+
 
 def stored_events(events: DataFrame) -> DataFrame:
     """Stored events with parsed ``event_date``, ``from_minute``, ``to_minute`` and ``usable``.
@@ -169,6 +171,30 @@ def calendar_conflict_pairs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def calendar_free_time(spark: SparkSession, root: str) -> DataFrame:
+    """The free stretches of every calendar day that has events, in minutes of the day.
+
+    Events that start in the same minute first collapse to the longest one, so a day has at
+    most 1,440 rows, however busy it is.
+    """
+    taken = slots(read_table(spark, root, "calendar_events")).groupBy(*KEYS, "from_minute").agg(F.max("to_minute").alias("to_minute"))
+    in_order = Window.partitionBy(*KEYS).orderBy("from_minute")
+    before = F.coalesce(F.max("to_minute").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    is_last = F.lead("from_minute").over(in_order).isNull()
+    gaps = taken.select(*KEYS, "from_minute", "to_minute", before.alias("_before"), is_last.alias("_last")).select(
+        *KEYS,
+        F.inline(
+            F.array(
+                F.struct(F.col("_before").alias("free_from"), F.col("from_minute").alias("free_to")),
+                F.struct(
+                    F.when(F.col("_last"), F.greatest("_before", "to_minute")).alias("free_from"), F.lit(DAY_MINUTES).alias("free_to")
+                ),
+            )
+        ),
+    )
+    return gaps.where(F.col("free_from") < F.col("free_to"))
+
+
 def calendar_event_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each event id named by an update or delete request, whether it is stored, and its fields."""
     requests = read_table(spark, root, "event_requests")

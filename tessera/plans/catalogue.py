@@ -17,7 +17,7 @@ from tessera.operators.aggregate import group_count, null_profile
 from tessera.operators.columns import drop_columns
 from tessera.operators.joins import bounded_broadcast
 from tessera.session import output_dir
-from tessera.sources import read_committed, read_table, write_committed
+from tessera.sources import read_committed, read_export, read_table, write_committed
 
 # The sparse and administrative columns that the core view leaves out.
 SPARSE_COLUMNS = [
@@ -32,6 +32,50 @@ SPARSE_COLUMNS = [
 ]
 
 
+CATALOGUE_COLUMNS = [
+    "identifier",
+    "edition_statement",
+    "place_of_publication",
+    "date_of_publication",
+    "publisher",
+    "title",
+    "author",
+    "contributors",
+    "corporate_author",
+    "corporate_contributors",
+    "former_owner",
+    "engraver",
+    "issuance_type",
+    "flickr_url",
+    "shelfmarks",
+]
+
+# Field texts that mean a missing value in catalogue exports.
+MISSING = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null"]
+
+
+def import_catalogue(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Import delimited catalogue exports below ``path`` into a typed table.
+
+    One pass writes both parts of the result under ``out``: good records as ``part=catalogue``,
+    and malformed ones as ``part=quarantine`` with their text in ``malformed``. A record is
+    malformed if its number of fields is wrong or its identifier is not a number. Returns the
+    good records.
+    """
+    records = read_export(spark, path, {"identifier": "bigint"}, "malformed")
+    fields = [c for c in CATALOGUE_COLUMNS if c != "identifier"]
+    # A record without an identifier parses, so its text is put together again.
+    text = F.coalesce("malformed", F.when(F.col("identifier").isNull(), F.to_csv(F.struct(*CATALOGUE_COLUMNS))))
+    typed = records.select(
+        "identifier", *[F.when(~F.col(c).isin(MISSING), F.col(c)).alias(c) for c in fields], text.alias("malformed")
+    )
+    parted = typed.withColumn("part", F.when(F.col("malformed").isNull(), "catalogue").otherwise("quarantine"))
+    out = out or output_dir(spark, "catalogue_import", path)
+    write_committed(parted, out, partition_by=["part"])
+    written = read_committed(spark, out, schema=parted.schema)
+    return written.where(F.col("part") == "catalogue").select(CATALOGUE_COLUMNS)
+
+
 def cleaned(catalogue: DataFrame) -> DataFrame:
     """The catalogue with cleaned place (text) and year of publication (integer)."""
     return catalogue.withColumns(

@@ -20,6 +20,7 @@ stored events, and resolve clashes among patches with the same fold.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -324,6 +325,48 @@ def patch_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, sta
     return done.select("seq", "event_id", "status", "new_date", "new_from_minute", "new_to_minute")
 
 
+def apply_batch(
+    spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Delete, patch and admit in turn, each on the snapshot before it; the statuses of each.
+
+    The calendar after all three is the committed table ``<out>/creations/snapshot``.
+    """
+    deleted = delete_batch(spark, events, requests, stamp, f"{out}/deletes")
+    patched = patch_batch(spark, read_committed(spark, f"{out}/deletes/snapshot"), requests, stamp, f"{out}/patches")
+    created = admit_batch(spark, read_committed(spark, f"{out}/patches/snapshot"), requests, stamp, f"{out}/creations")
+    return deleted, patched, created
+
+
+def calendar_snapshot_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the request log week by week and list the calendar's versions with their row counts.
+
+    Version 0 is the stored calendar. Each week (Monday to Sunday) with requests makes one
+    further version by :func:`apply_batch`, kept below ``<out>/version-<n>``. A run that was
+    stopped goes on after the last step it committed, so versions never change.
+    """
+    out = out or output_dir(spark, "calendar_snapshot_history", root)
+    requests = read_table(spark, root, "event_requests").withColumn("week", F.date_trunc("week", "received_at").cast("date"))
+    weeks = [r["week"] for r in requests.select("week").distinct().orderBy("week").collect()]
+    write_committed(read_table(spark, root, "calendar_events"), f"{out}/version-0")
+    events = read_committed(spark, f"{out}/version-0")
+    counted = ["deleted", "updated", "admitted", "stored"]
+    facts = [events.select(F.lit(0).alias("version"), F.lit("stored").alias("status"))]
+    for version, week in enumerate(weeks, 1):
+        batch = requests.where(F.col("week") == F.lit(week)).drop("week")
+        steps = apply_batch(spark, events, batch, _as_of(batch, None), f"{out}/version-{version}")
+        events = read_committed(spark, f"{out}/version-{version}/creations/snapshot")
+        facts += [done.select(F.lit(version).alias("version"), "status") for done in steps]
+        facts.append(events.select(F.lit(version).alias("version"), F.lit("stored").alias("status")))
+    totals = reduce(DataFrame.unionAll, facts).groupBy("version").agg(*[F.count_if(F.col("status") == s).alias(s) for s in counted])
+    versions = spark.createDataFrame(list(enumerate([None, *weeks])), "version int, batch_start date")
+    return versions.join(totals, "version", "left").select(
+        "version",
+        "batch_start",
+        *[F.coalesce(s, F.lit(0)).alias(name) for s, name in zip(counted, ["deleted", "updated", "inserted", "rows"])],
+    )
+
+
 def calendar_batch_changes(
     spark: SparkSession, root: str, as_of: dt.datetime | None = None, out: str | None = None
 ) -> DataFrame:
@@ -341,9 +384,7 @@ def calendar_batch_changes(
     requests = read_table(spark, root, "event_requests")
     batch = requests.where(F.col("op").isin("DELETE", "PATCH", "POST"))
     stamp = _as_of(batch, as_of)
-    deleted = delete_batch(spark, read_table(spark, root, "calendar_events"), requests, stamp, f"{out}/deletes")
-    patched = patch_batch(spark, read_committed(spark, f"{out}/deletes/snapshot"), requests, stamp, f"{out}/patches")
-    created = admit_batch(spark, read_committed(spark, f"{out}/patches/snapshot"), requests, stamp, f"{out}/creations")
+    deleted, patched, created = apply_batch(spark, read_table(spark, root, "calendar_events"), requests, stamp, out)
     invalid = validated_creations(requests).where(F.col("status") != "valid")
     return (
         deleted.select("seq", F.lit("DELETE").alias("op"), "event_id", "status")

@@ -9,7 +9,9 @@ features with the highest chi-squared scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.models import (
@@ -26,6 +28,7 @@ from tessera.operators.models import (
     pruned_features,
     regression_metrics,
 )
+from tessera.operators.ordering import number_rows, shuffle_rows
 from tessera.session import output_dir, shared_dir
 from tessera.sources import read_table, write_ordered_delimited
 
@@ -114,13 +117,17 @@ def atm_chi2_scores(spark: SparkSession, root: str) -> DataFrame:
     return chi2_scores(train, _rating_features(encoded, train), "rating", SELECTED)
 
 
-def rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 nearest training sites of every test site on the selected features."""
-    encoded = _model_input(spark, root)
+def _nearest_sites(encoded: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest training sites of every test site on the features selected in training."""
     train, test = _split(encoded)
     scores = chi2_scores(train, _rating_features(encoded, train), "rating", SELECTED)
     selected = [r["feature"] for r in scores.where("selected").orderBy("rank").collect()]
-    return nearest_neighbours(train, test, selected, "site_id", "rating", NEIGHBOURS)
+    return nearest_neighbours(train, test, selected, "site_id", "rating", k)
+
+
+def rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest training sites of every test site on the selected features."""
+    return _nearest_sites(_model_input(spark, root), NEIGHBOURS)
 
 
 def atm_rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +171,41 @@ def atm_rating_metrics(spark: SparkSession, root: str) -> DataFrame:
     return classification_metrics(atm_rating_confusion(spark, root))
 
 
+def atm_rating_tuning(
+    spark: SparkSession, root: str, choices: tuple[int, ...] = (5, 10, 20, 40), folds: int = 5
+) -> DataFrame:
+    """Accuracy of the rating classifier for several numbers of neighbours, by cross-validation.
+
+    Training sites are dealt to ``folds`` folds in order of their id. Encoding, pruning and
+    feature selection are fitted anew without each fold. One search per fold finds the most
+    neighbours that any choice needs; smaller choices use the nearest of them.
+    """
+    train = number_rows(_sites(spark, root).where(F.col("split") == "train"), [F.col("site_id").asc()])
+    found = []
+    for fold in range(folds):
+        split = F.when(F.col("position") % folds == fold, "test").otherwise("train")
+        sites = train.withColumn("split", split).drop("position")
+        encoded = ordinal_encode(sites.where(F.col("split") == "train"), sites, TEXT_FEATURES).checkpoint()
+        found.append(_nearest_sites(encoded, max(choices)))
+    nearest = reduce(DataFrame.unionAll, found).checkpoint()
+    votes = [majority_vote(nearest.where(F.col("neighbour_rank") <= k)).withColumn("neighbours", F.lit(k)) for k in choices]
+    actual = train.select(F.col("site_id").alias("test_key"), "rating")
+    right = reduce(DataFrame.unionAll, votes).join(actual, "test_key").groupBy("neighbours").agg(
+        F.count_if(F.col("predicted") == F.col("rating")).alias("right")
+    )
+    scored = right.select(
+        "neighbours", (F.col("right") / train.agg(F.count(F.lit(1))).scalar()).alias("accuracy"), train.agg(F.count(F.lit(1))).scalar().alias("sites")
+    )
+    rank = F.row_number().over(Window.orderBy(F.col("accuracy").desc(), F.col("neighbours").asc()))
+    return scored.withColumn("best", rank == 1)
+
+
+def atm_training_shuffle(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
+    """The training sites in a random order that depends only on ``seed`` and their ids."""
+    train = _sites(spark, root).where(F.col("split") == "train").select("site_id")
+    return shuffle_rows(train, "site_id", seed, "position")
+
+
 def atm_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of revenue on rating per attachment type, training sites only."""
     train = _sites(spark, root).where(F.col("split") == "train")

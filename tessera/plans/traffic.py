@@ -11,11 +11,15 @@ direction before the join, so the join and everything after it move aggregates,
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import classify_direction, directional_ratio, round_half_even
 from tessera.operators.aggregate import conditional_counts, pivot_counts
+from tessera.operators.columns import quoted
 from tessera.operators.ordering import top_k
 from tessera.sources import read_table
 
@@ -152,6 +156,19 @@ def airline_route_year_counts(spark: SparkSession, root: str) -> DataFrame:
     return pivot_counts(seats, keys, "year", YEARS, "route")
 
 
+def airline_route_decline(spark: SparkSession, root: str) -> DataFrame:
+    """Per directed city pair, its airlines and those whose yearly seat rows decline.
+
+    An airline declines where the least-squares line of its counts over the years falls. Only
+    the sign of the slope matters, so it is computed in whole numbers and no rounding enters.
+    """
+    counts = airline_route_year_counts(spark, root)
+    slope = reduce(add, [F.lit(len(YEARS) * year - sum(YEARS)) * quoted(str(year)) for year in YEARS])
+    return counts.groupBy("source_city", "destination_city").agg(
+        F.count(F.lit(1)).alias("airlines"), F.count_if(slope < 0).alias("declining")
+    )
+
+
 def _route_months(spark: SparkSession, root: str) -> DataFrame:
     """Stage 1: mean seats and utilisation per route, month and direction of the joined tables."""
     pairs = read_table(spark, root, "city_pairs").where(

@@ -150,16 +150,23 @@ def event_weather(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     return weather_at_start(spark, root, as_of)
 
 
-def event_details(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Every stored event with weekend, holiday, weather and neighbour links in one row."""
+def detailed_events(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Every stored event with its stored fields, weekend, holiday, weather and neighbours."""
     events = read_table(spark, root, "calendar_events")
-    linked = neighbours(events, carry=["calendar_id", "name", "event_date", "from_minute", "location"])
+    stored = ["name", "date", "from", "to", "location", "description"]
+    linked = neighbours(events, carry=["calendar_id", "event_date", "from_minute", *stored])
     context = calendar_context(spark, root, linked.withColumn("suburb", first_suburb()))
-    return attach_start_weather(spark, root, context, as_of).select(
+    known_day = F.when(F.col("event_date").isNotNull(), F.col("weekend"))
+    return attach_start_weather(spark, root, context, as_of).withColumn("weekend", known_day)
+
+
+def event_details(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every stored event with weekend, holiday, weather and neighbour links in one row."""
+    return detailed_events(spark, root, as_of).select(
         "event_id",
         "calendar_id",
         "name",
-        F.when(F.col("event_date").isNotNull(), F.col("weekend")).alias("weekend"),
+        "weekend",
         "holiday",
         "weather",
         "humidity",

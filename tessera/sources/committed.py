@@ -93,5 +93,5 @@ def write_ordered_delimited(df: DataFrame, path: str, order: list[str], columns:
 
 
 def write_documents(df: DataFrame, path: str) -> str:
-    """Write each row as one JSON document (one line per document) under ``path``."""
-    return write_committed(df, path, fmt="json")
+    """Write each row as one JSON document (one line per document), nulls included, under ``path``."""
+    return write_committed(df, path, fmt="json", ignoreNullFields="false")

@@ -23,8 +23,7 @@ def read_delimited(
 
     Quoted fields may hold the separator and doubled quotes; empty cells are null. Without a
     schema the column types are inferred. ``null_tokens`` lists further cell texts (such as
-    ``NA``) that mean a missing value: those files are read as text, the tokens nulled, and
-    the types inferred afterwards by Spark's own casting rules.
+    ``NA``) that mean a missing value: without a schema, such files are read as text.
     """
     reader = spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
     if schema is not None:
@@ -40,6 +39,21 @@ def read_delimited(
     return df
 
 
+def read_export(spark: SparkSession, path: str, types: dict[str, str], malformed: str = "_malformed") -> DataFrame:
+    """Read comma-separated exports with a header whose fields may span lines, unchanged.
+
+    Headings name columns in lower case with underscores for blanks; columns are text unless
+    ``types`` says otherwise. The column ``malformed`` holds the text of records with a wrong
+    number of fields or a value that is not of its type, and is null for all others. Blanks,
+    quotes, backslashes and line breaks inside fields stay as they are.
+    """
+    quoting = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n"}
+    names = [c.strip().lower().replace(" ", "_") for c in spark.read.options(**quoting).csv(path).columns]
+    schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in [*names, malformed])
+    reader = spark.read.schema(schema).options(**quoting)
+    return reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", malformed).csv(path)
+
+
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files each holding one JSON array of records (or one record per line) as rows."""
     return spark.read.schema(schema).option("multiLine", True).json(path)

@@ -31,12 +31,12 @@ def _norm(v, digits):
         return (1, float(f"{v:.{digits}g}"))
     if hasattr(v, "isoformat"):
         return (1, v.isoformat())
+    if hasattr(v, "asDict"):  # a struct, which DuckDB returns as a dict
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return (1, tuple(_norm(x, digits) for x in v))
     if isinstance(v, dict):
         return (1, tuple(sorted((k, _norm(x, digits)) for k, x in v.items())))
-    if hasattr(v, "asDict"):
-        return (1, tuple(_norm(x, digits) for x in v))
     return (1, v)
 
 

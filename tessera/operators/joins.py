@@ -1,24 +1,14 @@
-"""Joins: size-checked lookups, first-match lookups and interval-overlap joins."""
+"""Joins: first-match lookups and interval-overlap joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 # Width in minutes of the time bins that give interval joins an equality key.
 OVERLAP_BIN_MINUTES = 60
 
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The row count is measured, not estimated, so the broadcast side has a proven bound; a
-    larger side falls back to a shuffled join chosen by Spark.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+DAY_MINUTES = 1440
 
 
 def first_match(dim: DataFrame, on: str, order: list[Column], keep: list[str]) -> DataFrame:
@@ -66,58 +56,42 @@ def overlap_counts(
     keys: list[str],
     left_span: tuple[str, str],
     right_span: tuple[str, str],
-    left_id: str,
     name: str = "overlaps",
 ) -> DataFrame:
     """Every ``left`` row with the number of ``right`` rows of equal ``keys`` it overlaps.
 
-    One pass: the binned sides of :func:`overlap_pairs` meet in a left outer join and each
-    left row counts the partners whose overlap begins in the bin at hand, so every pair counts
-    once and a row without partners counts 0. ``left_id`` must identify a ``left`` row; the
-    other ``left`` columns ride along. Intervals must be non-empty.
+    Intervals are half-open, non-empty and in minutes of a day. No pairs are formed: what
+    overlaps ``[s, e)`` has started before ``e`` and not ended by ``s``, and those two numbers
+    come from running totals, one array of at most 1,440 minutes per key.
     """
     ls, le = left_span
     rs, re_ = right_span
-    lb = left.withColumn("_bin", F.explode(_bins(F.col(ls), F.col(le))))
-    rb = right.select(*keys, F.col(rs).alias("_rs"), F.col(re_).alias("_re")).withColumn(
-        "_bin", F.explode(_bins(F.col("_rs"), F.col("_re")))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    points = right.select(
+        *keys,
+        F.inline(
+            F.array(
+                F.struct(F.col(rs).alias("_at"), one.alias("_started"), none.alias("_ended")),
+                F.struct(F.col(re_).alias("_at"), none.alias("_started"), one.alias("_ended")),
+            )
+        ),
     )
-    joined = lb.join(rb, keys + ["_bin"], "left")
-    overlap = (F.col(ls) < F.col("_re")) & (F.col(le) > F.col("_rs"))
-    first_bin = F.floor(F.greatest(F.col(ls), F.col("_rs")) / OVERLAP_BIN_MINUTES) == F.col("_bin")
-    carried = [F.first(c).alias(c) for c in left.columns if c != left_id]
-    return joined.groupBy(left_id).agg(*carried, F.count_if(F.coalesce(overlap & first_bin, F.lit(False))).alias(name))
-
+    minutes = points.groupBy(*keys, "_at").agg(F.sum("_started").alias("_started"), F.sum("_ended").alias("_ended"))
+    so_far = Window.partitionBy(*keys).orderBy("_at")
+    step = F.struct(
+        "_at",
+        F.sum("_started").over(so_far).alias("started"),
+        F.sum("_ended").over(so_far).alias("ended"),
+        (F.coalesce(F.lead("_at").over(so_far), F.lit(DAY_MINUTES)) - F.col("_at")).alias("minutes"),
+    )
+    days = minutes.select(*keys, step.alias("_step")).groupBy(*keys).agg(F.array_sort(F.collect_list("_step")).alias("_steps"))
 
-def overlapping(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_span: tuple[str, str],
-    right_span: tuple[str, str],
-    left_id: str,
-    how: str = "left_semi",
-    not_same: tuple[str, str] | None = None,
-) -> DataFrame:
-    """Rows of ``left`` that overlap some ``right`` row (``left_semi``) or none (``left_anti``).
+    def by_minute(total: str) -> Column:
+        return F.flatten(F.transform("_steps", lambda s: F.array_repeat(s[total], s["minutes"])))
 
-    Same overlap rule and time bins as :func:`overlap_pairs`; ``left_id`` must identify a
-    ``left`` row. A left row spanning several bins is matched once per bin, so the ids with a
-    hit are made distinct before they filter ``left``. ``not_same`` names a (left, right)
-    column pair whose equal values never count as a hit, so a row can skip its own old slot.
-    """
-    if how not in ("left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type: {how}")
-    ls, le = left_span
-    rs, re_ = right_span
-    own = [not_same[0]] if not_same is not None and not_same[0] != left_id else []
-    lb = left.select(left_id, *own, *keys, ls, le).withColumn("_bin", F.explode(_bins(F.col(ls), F.col(le))))
-    other = [F.col(not_same[1]).alias("_other")] if not_same is not None else []
-    rb = right.select(*keys, *other, F.col(rs).alias("_rs"), F.col(re_).alias("_re")).withColumn(
-        "_bin", F.explode(_bins(F.col("_rs"), F.col("_re")))
+    totals = days.select(
+        *keys, F.get("_steps", 0)["_at"].alias("_first"), by_minute("started").alias("_started"), by_minute("ended").alias("_ended")
     )
-    cond = [lb[k] == rb[k] for k in keys] + [lb["_bin"] == rb["_bin"], lb[ls] < rb["_re"], lb[le] > rb["_rs"]]
-    if not_same is not None:
-        cond.append(~lb[not_same[0]].eqNullSafe(rb["_other"]))
-    hit_ids = lb.join(rb, cond, "left_semi").select(left_id).distinct()
-    return left.join(hit_ids, left_id, how)
+    started = F.coalesce(F.get("_started", F.col(le) - 1 - F.col("_first")), none)
+    ended = F.coalesce(F.get("_ended", F.col(ls) - F.col("_first")), none)
+    return left.join(totals, keys, "left").select(*[F.col(c) for c in left.columns], (started - ended).alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import is_json, is_weekend, parse_dmy, parse_geo_point, parse_minutes, week_end
-from tessera.operators.joins import bounded_broadcast, first_match, overlap_counts, overlap_pairs
+from tessera.operators.joins import DAY_MINUTES, first_match, overlap_counts, overlap_pairs
 from tessera.operators.ordering import neighbour_links, number_rows, page, parse_sort_spec
 from tessera.session import output_dir
 from tessera.sources import read_committed, read_table, write_documents
@@ -27,8 +27,7 @@ EVENT_FIELDS = ["name", "date", "from", "to", "location", "description"]
 LOCATION_TYPE = "array<struct<street:string,suburb:string,post_code:string>>"
 
 KEYS = ["calendar_id", "event_date"]
-
-DAY_MINUTES = 1440
+SPAN = ("from_minute", "to_minute")
 
 
 def stored_events(events: DataFrame) -> DataFrame:
@@ -138,21 +137,11 @@ def creation_candidates(spark: SparkSession, root: str) -> DataFrame:
     return checked.where(F.col("status") == "valid").drop("status")
 
 
-def _stored_side(events: DataFrame) -> DataFrame:
-    return slots(events).select(
-        F.col("event_id").alias("stored_id"),
-        "calendar_id",
-        "event_date",
-        F.col("from_minute").alias("stored_from"),
-        F.col("to_minute").alias("stored_to"),
-    )
-
-
 def request_stored_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """For each valid creation request, the number of stored events it clashes with."""
     cands = creation_candidates(spark, root).select("seq", "calendar_id", "event_date", "from_minute", "to_minute")
-    stored = _stored_side(read_table(spark, root, "calendar_events"))
-    counted = overlap_counts(cands, stored, KEYS, ("from_minute", "to_minute"), ("stored_from", "stored_to"), "seq", "conflicts")
+    stored = slots(read_table(spark, root, "calendar_events"))
+    counted = overlap_counts(cands, stored, KEYS, SPAN, SPAN, "conflicts")
     return counted.select("seq", "calendar_id", "event_date", "conflicts")
 
 
@@ -307,7 +296,7 @@ def holidays_by_day(spark: SparkSession, root: str) -> DataFrame:
         F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("event_date"), "local_name"
     )
     named = holidays.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(F.min("local_name").alias("holiday"))
-    return bounded_broadcast(named)
+    return named
 
 
 def calendar_context(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
@@ -363,10 +352,8 @@ def suburb_by_name(spark: SparkSession, root: str) -> DataFrame:
         suburbs, "official_name_suburb", [F.col("official_code_suburb")], ["official_code_suburb", "geo_point"]
     )
     point = parse_geo_point(F.col("geo_point"))
-    return bounded_broadcast(
-        best.select(
-            F.col("official_name_suburb").alias("suburb"), "official_code_suburb", point["lat"].alias("lat"), point["lon"].alias("lon")
-        )
+    return best.select(
+        F.col("official_name_suburb").alias("suburb"), "official_code_suburb", point["lat"].alias("lat"), point["lon"].alias("lon")
     )
 
 

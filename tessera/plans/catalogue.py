@@ -4,7 +4,7 @@ Places are cleaned by :func:`tessera.functions.canonicalize_place` (anything men
 London becomes ``London``, other hyphens become blanks) and years by
 :func:`tessera.functions.extract_year` (four leading digits, else 0). None of these jobs
 shuffles the catalogue except the counts, which aggregate map-side first; the place lookup is
-a small table broadcast after its size is checked.
+a small table that Spark broadcasts by its size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tessera.functions import canonicalize_place, extract_year
 from tessera.operators.aggregate import group_count, null_profile
 from tessera.operators.columns import drop_columns
-from tessera.operators.joins import bounded_broadcast
 from tessera.session import output_dir
 from tessera.sources import read_committed, read_export, read_table, write_committed
 
@@ -120,18 +119,21 @@ def catalogue_place_counts(spark: SparkSession, root: str) -> DataFrame:
     return group_count(books, ["place_of_publication"], name="records")
 
 
-def _with_country(spark: SparkSession, root: str, how: str) -> DataFrame:
-    books = cleaned(read_table(spark, root, "catalogue")).select("identifier", "place_of_publication")
-    places = bounded_broadcast(read_table(spark, root, "place_countries").select("city", "country"))
-    return books.join(places, books["place_of_publication"] == places["city"], how)
-
-
 def catalogue_with_country(spark: SparkSession, root: str) -> DataFrame:
     """Each record with the country of its cleaned place; unmatched records keep null."""
-    return _with_country(spark, root, "left").select("identifier", "place_of_publication", "city", "country")
+    books = cleaned(read_table(spark, root, "catalogue"))
+    places = read_table(spark, root, "place_countries")
+    return books.join(places, books["place_of_publication"] == places["city"], "left").select(
+        "identifier", "place_of_publication", "city", "country"
+    )
 
 
 def catalogue_country_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Matched (record, lookup row) pairs per non-null country."""
-    matched = _with_country(spark, root, "inner").select("country")
-    return group_count(matched, ["country"], name="publications")
+    """Matched (record, lookup row) pairs per non-null country.
+
+    Records are counted per place before the lookup, so the commonest place is one row there.
+    """
+    counts = catalogue_place_counts(spark, root)
+    places = read_table(spark, root, "place_countries").where(F.col("country").isNotNull())
+    matched = counts.join(places, counts["place_of_publication"] == places["city"])
+    return matched.groupBy("country").agg(F.sum("records").alias("publications"))

@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions import is_json, parse_dmy, parse_minutes
 from tessera.operators.admission import admit_in_order, allocate_ids
-from tessera.operators.joins import overlap_pairs, overlapping
+from tessera.operators.joins import overlap_counts, overlap_pairs
 from tessera.plans.calendar import (
     EVENT_FIELDS,
     KEYS,
     LOCATION_TYPE,
+    SPAN,
     body_field,
     requests_of,
     slots,
@@ -54,16 +55,6 @@ def valid_creations(requests: DataFrame) -> DataFrame:
     return validated_creations(requests).where(F.col("status") == "valid").drop("status")
 
 
-def _stored_side(events: DataFrame) -> DataFrame:
-    return slots(events).select(
-        F.col("event_id").alias("stored_id"),
-        "calendar_id",
-        "event_date",
-        F.col("from_minute").alias("stored_from"),
-        F.col("to_minute").alias("stored_to"),
-    )
-
-
 def _minutes_text(minutes: Column) -> Column:
     return F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))
 
@@ -85,9 +76,7 @@ def _commit(spark: SparkSession, out: str, decide, snapshot_of) -> DataFrame:
 def admitted_creations(spark: SparkSession, events: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid creation requests with ``status`` (``admitted``/``overlap``) and the new ``event_id``."""
     cands = valid_creations(requests).checkpoint()
-    free = overlapping(
-        cands, _stored_side(events), KEYS, ("from_minute", "to_minute"), ("stored_from", "stored_to"), "seq", "left_anti"
-    )
+    free = overlap_counts(cands, slots(events), KEYS, SPAN, SPAN, "clashes").where("clashes = 0").drop("clashes")
     decided = admit_in_order(free, KEYS, "seq", ("from_minute", "to_minute"))
     ids = allocate_ids(spark, events.select("event_id"), decided.where("admitted").select("seq"), "seq", "event_id")
     return cands.join(ids, "seq", "left").withColumn(
@@ -212,6 +201,9 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
         body_field("id").alias("_id"),
         *[v.alias(f"new_{c}") for c, v in merged.items()],
         new_location.alias("new_location"),
+        parse_dmy(F.col("_old_date")).alias("_old_day"),
+        parse_minutes(F.col("_old_from")).alias("_old_start"),
+        parse_minutes(F.col("_old_to")).alias("_old_end"),
     )
     parsed = fields.withColumns(
         {
@@ -230,18 +222,17 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("from_minute").isNull() | F.col("to_minute").isNull(), "bad_time")
         .when(F.col("from_minute") >= F.col("to_minute"), "bad_range")
     )
-    checked = parsed.withColumns({"_pre": pre, "_bad_key": F.size(F.array_except("_keys", allowed)) > 0}).checkpoint()
-    open_ = checked.where(F.col("_pre").isNull())
-    clear = overlapping(
-        open_,
-        _stored_side(events),
-        KEYS,
-        ("from_minute", "to_minute"),
-        ("stored_from", "stored_to"),
-        "seq",
-        "left_anti",
-        not_same=("event_id", "stored_id"),
+    own_slot = (
+        (F.col("_old_day") == F.col("event_date"))
+        & (F.col("_old_start") < F.col("_old_end"))
+        & (F.col("_old_start") < F.col("to_minute"))
+        & (F.col("_old_end") > F.col("from_minute"))
     )
+    own = F.when(own_slot, 1).otherwise(0)
+    checked = parsed.withColumns({"_pre": pre, "_own": own, "_bad_key": F.size(F.array_except("_keys", allowed)) > 0}).checkpoint()
+    open_ = checked.where(F.col("_pre").isNull())
+    # An event may keep or move within the slot it has now.
+    clear = overlap_counts(open_, slots(events), KEYS, SPAN, SPAN, "clashes").where(F.col("clashes") == F.col("_own")).drop("clashes")
     folded = admit_in_order(clear.where(~F.col("_bad_key")), KEYS, "seq", ("from_minute", "to_minute"))
     updated = folded.where("admitted").select("seq", *KEYS, "from_minute", "to_minute")
     keyed = clear.where(F.col("_bad_key")).select(

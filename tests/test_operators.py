@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators.admission import admit_in_order, allocate_ids
 from tessera.operators.aggregate import dominant_share, null_profile, staged_mean
 from tessera.operators.columns import drop_columns, select_columns
-from tessera.operators.joins import overlap_counts, overlap_pairs, overlapping
+from tessera.operators.joins import overlap_counts, overlap_pairs
 from tessera.operators.models import (
     chi2_scores,
     classification_metrics,
@@ -78,14 +78,15 @@ def test_overlap_pairs_match_brute_force(spark):
     got = sorted((r.lid, r.rid) for r in overlap_pairs(ldf, rdf, ["k"], ("lf", "lt"), ("rf", "rt")).collect())
     want = sorted((a[0], b[0]) for a in left for b in right if a[1] == b[1] and a[2] < b[3] and a[3] > b[2])
     assert got == want
-    semi = sorted(r.lid for r in overlapping(ldf, rdf, ["k"], ("lf", "lt"), ("rf", "rt"), "lid").collect())
+    counted = overlap_counts(ldf, rdf, ["k"], ("lf", "lt"), ("rf", "rt")).collect()
+    semi = sorted(r.lid for r in counted if r.overlaps)
     assert semi == sorted({p[0] for p in want})
-    anti = sorted(r.lid for r in overlapping(ldf, rdf, ["k"], ("lf", "lt"), ("rf", "rt"), "lid", "left_anti").collect())
+    anti = sorted(r.lid for r in counted if not r.overlaps)
     assert anti == sorted(set(range(150)) - {p[0] for p in want})
     # Repeated right rows count once each; a left key absent on the right counts 0.
     rdup = rdf.unionByName(rdf.where("rid < 20"))
     ldf3 = ldf.unionByName(spark.createDataFrame([(999, 7, 10, 20)], "lid int, k int, lf int, lt int"))
-    counts = {r.lid: (r.k, r.overlaps) for r in overlap_counts(ldf3, rdup, ["k"], ("lf", "lt"), ("rf", "rt"), "lid").collect()}
+    counts = {r.lid: (r.k, r.overlaps) for r in overlap_counts(ldf3, rdup, ["k"], ("lf", "lt"), ("rf", "rt")).collect()}
     expect = {a[0]: (a[1], sum((2 if b[0] < 20 else 1) for b in right if a[1] == b[1] and a[2] < b[3] and a[3] > b[2])) for a in left}
     expect[999] = (7, 0)
     assert counts == expect
@@ -94,7 +95,7 @@ def test_overlap_pairs_match_brute_force(spark):
 def test_touching_intervals_do_not_overlap(spark):
     booked = spark.createDataFrame([(1, 540, 600)], "k int, rf int, rt int")
     cands = spark.createDataFrame([(1, 1, 600, 660), (2, 1, 599, 601)], "id int, k int, lf int, lt int")
-    hit = [r.id for r in overlapping(cands, booked, ["k"], ("lf", "lt"), ("rf", "rt"), "id").collect()]
+    hit = [r.id for r in overlap_counts(cands, booked, ["k"], ("lf", "lt"), ("rf", "rt")).collect() if r.overlaps]
     assert hit == [2]
 
 

@@ -1,9 +1,9 @@
 """Calendar reads: request validation, conflicts, lookups, pages, statistics and enrichment.
 
 Stored events keep their text as the legacy store wrote it; every job parses dates
-(``d-m-yyyy``) and times (``h:m``) on the fly with :mod:`tessera.functions.calendar`. Interval
-tests go through the binned overlap joins of :mod:`tessera.operators.joins`, so a busy
-calendar day is spread over hour bins instead of pairing all of its events in one task.
+(``d-m-yyyy``) and times (``h:m``) on the fly with :mod:`tessera.functions.calendar`. Clashes
+are counted from running totals per minute (:func:`tessera.operators.joins.overlap_counts`); only
+the list of clashing pairs joins events with events.
 """
 
 from __future__ import annotations

@@ -7,9 +7,9 @@ coefficients) to the driver; scoring stays a lazy transform on the executors.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +17,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import dominant_share
 from tessera.operators.columns import quoted
-from tessera.operators.ordering import number_rows
+from tessera.operators.ordering import count_before, number_rows
 from tessera.session import shared_dir
 
-# Dictionaries up to this many values in all are inlined into the plan as literal maps.
-LITERAL_DICTIONARY_LIMIT = 100_000
-
-
 def _distinct_values(train: DataFrame, cols: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("value")) for c in cols])
     return train.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
@@ -33,31 +29,22 @@ def ordinal_encode(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFram
     """Code each of ``cols`` in ``df`` as 0..n-1 by the sorted distinct values of ``train``.
 
     Values are sorted in code-point order. Null becomes 0 and a value absent from ``train``
-    becomes n. Small dictionaries are collected (their size is checked first) and inlined as
-    literal maps; larger ones are numbered on the cluster and joined.
+    becomes n. The values of all columns are numbered together on the cluster and written to the
+    shared folder; Spark knows the size of the files and picks each column's join by it.
     """
-    values = _distinct_values(train, cols)
-    if values.limit(LITERAL_DICTIONARY_LIMIT + 1).count() <= LITERAL_DICTIONARY_LIMIT:
-        found: dict[str, list[str]] = {c: [] for c in cols}
-        for row in values.collect():
-            found[row["column_name"]].append(row["value"])
-        coded = {}
-        for c in cols:
-            ordered = sorted(found[c])
-            if ordered:
-                lookup = F.create_map(*[x for i, v in enumerate(ordered) for x in (F.lit(v), F.lit(i))])
-                code = F.coalesce(F.element_at(lookup, quoted(c).cast("string")), F.lit(len(ordered)))
-            else:
-                code = F.lit(0)
-            coded[c] = F.when(quoted(c).isNull(), F.lit(0)).otherwise(code).cast("int")
-        return df.withColumns(coded)
+    spark = df.sparkSession
+    values = number_rows(_distinct_values(train, cols), [F.col("column_name").asc(), F.col("value").asc()], "place")
+    path = f"{shared_dir(spark)}/tessera/dictionaries/{uuid.uuid4().hex}"
+    values.write.parquet(path)
+    dictionary = spark.read.schema(values.schema).parquet(path)
+    sizes = dictionary.groupBy("column_name").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    found = {r["column_name"]: (r["first"], r["n"]) for r in sizes.collect()}  # one row per column
     out = df
     for c in cols:
-        dictionary = number_rows(values.where(F.col("column_name") == c).select("value"), [F.col("value").asc()], "_code")
-        size = dictionary.agg(F.count(F.lit(1))).scalar()
-        joined = out.join(dictionary, quoted(c).cast("string") == dictionary["value"], "left")
-        code = F.when(quoted(c).isNull(), F.lit(0)).otherwise(F.coalesce(F.col("_code") - 1, size))
-        out = joined.withColumn(c, code.cast("int")).drop("value", "_code")
+        first, n = found.get(c, (0, 0))
+        codes = dictionary.where(F.col("column_name") == c).select(F.col("value").alias("_value"), (F.col("place") - first).alias("_code"))
+        code = F.when(quoted(c).isNull(), F.lit(0)).otherwise(F.coalesce("_code", F.lit(n)))
+        out = out.join(codes, quoted(c).cast("string") == F.col("_value"), "left").withColumn(c, code.cast("int")).drop("_value", "_code")
     return out
 
 
@@ -120,24 +107,6 @@ def chi2_scores(train: DataFrame, features: list[str], label: str, k: int = 8) -
     return ranked.select("feature", "score", "rank", (F.col("rank") <= min(k, len(features))).alias("selected"))
 
 
-def _reach(cum: np.ndarray, need: int) -> np.ndarray:
-    """Per bucket b, the smallest j with at least ``need`` rows in buckets b-j..b+j.
-
-    ``cum`` holds cumulative bucket counts with a leading 0. Solved for all buckets at once
-    by a vectorised binary search over j.
-    """
-    n = len(cum) - 1
-    b = np.arange(n)
-    lo = np.zeros(n, dtype=np.int64)
-    hi = np.full(n, n, dtype=np.int64)
-    while np.any(lo < hi):
-        mid = (lo + hi) // 2
-        ok = cum[np.minimum(b + mid + 1, n)] - cum[np.maximum(b - mid, 0)] >= need
-        hi = np.where(ok, mid, hi)
-        lo = np.where(ok, lo, mid + 1)
-    return lo
-
-
 def _projection(features: list[str]) -> Column:
     return reduce(lambda a, b: a + b, [quoted(f).cast("double") for f in features])
 
@@ -147,83 +116,67 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` training rows nearest to each test row by Manhattan distance, exactly.
 
-    Ties go to the smaller training key; with fewer than ``k`` training rows all are kept.
-    Returns ``test_key``, ``neighbour_rank``, ``train_key``, ``distance`` and ``train_label``.
+    Ties go to the smaller training key; with fewer than ``k`` training rows all are kept. Rows
+    with a null feature take no part. Returns ``test_key``, ``neighbour_rank``, ``train_key``,
+    ``distance`` and ``train_label``.
 
     All pairs are never formed. For any rows x and y, |s(x) - s(y)| <= d(x, y) where s is the
-    sum of the features, so training rows are bucketed on s:
+    sum of the features. Training rows are sorted on s and cut into blocks of ``k`` rows each,
+    so extreme values make no block larger:
 
-    1. A per-bucket count (one row per bucket) tells, for every bucket, how many neighbouring
-       buckets hold at least ``k`` rows; the distances to those rows bound the k-th nearest
-       distance U(x) of each test row from above.
-    2. Every training row with |s(x) - s(y)| <= U(x) is then compared with x, which includes
-       all true neighbours; rows farther than U(x) are dropped before the best ``k`` are
-       ranked per test row.
+    1. The blocks around a test row's own place in that order hold at least ``k`` rows; the
+       k-th distance among them bounds the true k-th distance U from above.
+    2. The blocks that reach into s(x) - U .. s(x) + U hold all true neighbours. Rows farther
+       than U are dropped before the best ``k`` are ranked per test row.
 
     Training rows with identical features are first cut to the ``k`` smallest keys, since no
     other copy can win a tie against them; that bounds hot duplicate groups.
     """
-    d = len(features)
-    tr = train.select(
-        quoted(key).alias("train_key"),
-        quoted(label).alias("train_label"),
-        *[quoted(f).cast("double").alias(f"_t{i}") for i, f in enumerate(features)],
-        _projection(features).alias("_ts"),
-    )
-    copies = Window.partitionBy(*[f"_t{i}" for i in range(d)]).orderBy("train_key")
-    tr = tr.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
-    te = test.select(
-        quoted(key).alias("test_key"),
-        *[quoted(f).cast("double").alias(f"_q{i}") for i, f in enumerate(features)],
-        _projection(features).alias("_qs"),
-    )
-    shared_dir(train.sparkSession)
-    tr = tr.checkpoint()
-
-    stats = tr.agg(F.min("_ts").alias("lo"), F.max("_ts").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
-        schema = "test_key bigint, neighbour_rank int, train_key bigint, distance double, train_label int"
-        return train.sparkSession.createDataFrame([], schema)
-    buckets = int(max(1, min(65_536, stats["n"] // max(k, 1))))
-    width = max((stats["hi"] - stats["lo"]) / buckets, 1e-9)
-    lo = stats["lo"]
-
-    def bucket_of(s: Column) -> Column:
-        return F.least(F.greatest(F.floor((s - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-    tr = tr.withColumn("_b", bucket_of(F.col("_ts")))
-    counts = np.zeros(buckets, dtype=np.int64)
-    for row in tr.groupBy("_b").agg(F.count(F.lit(1)).alias("c")).collect():
-        counts[row["_b"]] = row["c"]
-    cum = np.concatenate([[0], np.cumsum(counts)])
-    need = min(k, int(cum[-1]))
-    reach = _reach(cum, need)
-    spark = train.sparkSession
-    reach_df = spark.createDataFrame([(int(b), int(r)) for b, r in enumerate(reach)], "_qb int, _reach int")
-    distance = reduce(lambda a, b: a + b, [F.abs(F.col(f"_q{i}") - F.col(f"_t{i}")) for i in range(d)])
-    query_cols = [f"_q{i}" for i in range(d)]
-
-    te = te.withColumn("_qb", bucket_of(F.col("_qs"))).join(F.broadcast(reach_df), "_qb")
-    span = F.sequence(
-        F.greatest(F.col("_qb") - F.col("_reach"), F.lit(0)), F.least(F.col("_qb") + F.col("_reach"), F.lit(buckets - 1))
+    values = [f"_v{i}" for i in range(len(features))]
+
+    def side(df: DataFrame, of: Column, trains: bool) -> DataFrame:
+        casts = [quoted(f).cast("double").alias(v) for f, v in zip(features, values)]
+        rows = df.select(quoted(key).alias("_key"), of.alias("_label"), *casts, _projection(features).alias("_s"))
+        return rows.where(F.col("_s").isNotNull()).withColumn("_trains", F.lit(trains))
+
+    copies = Window.partitionBy(*values).orderBy("_key")
+    kept = side(train, quoted(label), True).withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+    both = kept.unionAll(side(test, F.lit(None), False))
+    placed = count_before(both, [F.col(c).asc() for c in ("_s", "_trains", "_key")], F.col("_trains"), "_before")
+    placed = placed.withColumn("_block", F.floor(F.col("_before") / k))
+    tr = placed.where("_trains").select(
+        F.col("_key").alias("train_key"), F.col("_label").alias("train_label"), F.array(*values).alias("_t"), F.col("_s").alias("_ts"), "_block"
     )
-    near = te.select("test_key", *query_cols, F.explode(span).alias("_b"))
-    first = near.join(tr, "_b").withColumn("distance", distance)
+    te = placed.where("not _trains").select(F.col("_key").alias("test_key"), F.array(*values).alias("_q"), F.col("_s").alias("_qs"), "_block")
+    distance = reduce(lambda a, b: a + b, [F.abs(F.col("_q")[i] - F.col("_t")[i]) for i in range(len(features))])
     kth = Window.partitionBy("test_key").orderBy("distance", "train_key")
-    bound = first.withColumn("_r", F.row_number().over(kth)).where(F.col("_r") <= need).groupBy("test_key").agg(
-        F.max("distance").alias("_u")
-    )
-    wide = te.join(bound, "test_key").select(
+
+    around = te.withColumn("_block", F.explode(F.sequence(F.col("_block") - 1, F.col("_block") + 1)))
+    first = around.join(tr, "_block").withColumn("distance", distance).withColumn("_r", F.row_number().over(kth))
+    bound = first.where(F.col("_r") <= k).groupBy("test_key").agg(F.max("distance").alias("_u"))
+
+    # The ends of each test row's range find their blocks among the least sums of all blocks.
+    bounded = te.drop("_block").join(bound, "test_key")
+    slack = F.lit(1e-9) * (F.lit(1.0) + F.abs("_qs") + F.col("_u"))
+    ends = bounded.select(
         "test_key",
-        *query_cols,
-        "_qs",
-        "_u",
-        F.explode(F.sequence(bucket_of(F.col("_qs") - F.col("_u")), bucket_of(F.col("_qs") + F.col("_u")))).alias("_b"),
+        F.inline(
+            F.array(
+                F.struct((F.col("_qs") - F.col("_u") - slack).alias("_at"), F.lit(0).alias("_role")),
+                F.struct((F.col("_qs") + F.col("_u") + slack).alias("_at"), F.lit(2).alias("_role")),
+            )
+        ),
     )
-    slack = F.lit(1e-9) * (F.lit(1.0) + F.abs(F.col("_u")))
-    # At least k training rows lie within distance U of the test row, so farther ones never rank.
+    starts = tr.groupBy("_block").agg(F.min("_ts").alias("_at")).select(F.col("_block").alias("test_key"), "_at", F.lit(1).alias("_role"))
+    met = count_before(ends.unionAll(starts), [F.col(c).asc() for c in ("_at", "_role", "test_key")], F.col("_role") == 1, "_starts")
+    block = F.greatest(F.col("_starts") - 1, F.lit(0))
+    reach = met.where(F.col("_role") != 1).groupBy("test_key").agg(F.sequence(F.min(block), F.max(block)).alias("_blocks"))
+
     cands = (
-        wide.join(tr, "_b")
+        bounded.join(reach, "test_key")
+        .withColumn("_block", F.explode("_blocks"))
+        .drop("_blocks")
+        .join(tr, "_block")
         .where(F.abs(F.col("_qs") - F.col("_ts")) <= F.col("_u") + slack)
         .withColumn("distance", distance)
         .where(F.col("distance") <= F.col("_u") + slack)

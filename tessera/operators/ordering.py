@@ -56,6 +56,29 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     )
 
 
+def count_before(df: DataFrame, order: list[Column], counted: Column, name: str) -> DataFrame:
+    """Add how many rows that satisfy ``counted`` stand before each row in ``order``.
+
+    ``order`` must be a total order. Rows are counted within ranges of it, and one number per
+    range gives the counts before the range; no step moves all rows to one task.
+    """
+    shared_dir(df.sparkSession)
+    within = Window.partitionBy("_part").orderBy("_mark")
+    placed = (
+        df.withColumn("_one", counted.cast("long"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mark", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mark", _MARK_BITS))
+        .withColumn("_within", F.sum("_one").over(within) - F.col("_one"))
+        .checkpoint()
+    )
+    sizes = placed.groupBy("_part").agg(F.sum("_one").alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    counts = placed.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_within"))
+    return counts.drop("_part", "_offset", "_mark", "_one", "_within")
+
+
 def shuffle_rows(df: DataFrame, key: str, seed: int = 0, name: str = "shuffle_position") -> DataFrame:
     """A reproducible permutation of ``df``: rows ordered by ``md5(seed || key)``, then ``key``.
 
@@ -77,33 +100,21 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-# Pages ending within this many rows are cut with a top-k; deeper ones from global positions.
-TOP_K_PAGE_ROWS = 100_000
-
-
-def page(
-    df: DataFrame, order: list[Column], page_no: int, size: int, name: str = "position", top_k_rows: int = TOP_K_PAGE_ROWS
-) -> tuple[DataFrame, int]:
+def page(df: DataFrame, order: list[Column], page_no: int, size: int, name: str = "position") -> tuple[DataFrame, int]:
     """One 1-based page of ``df`` in ``order`` and the number of rows in ``df``.
 
     ``size`` must be positive and ``page_no`` between 1 and ``ceil(rows / size)``; otherwise a
-    ``ValueError`` is raised. ``order`` must be a total order. A page ending within
-    ``top_k_rows`` rows is a top-k with an offset (each partition sends at most that many rows
-    to the final merge); a deeper page is cut from the positions of :func:`number_rows`, so no
-    task ever holds all the rows before it.
+    ``ValueError`` is raised. ``order`` must be a total order. Pages are cut from the positions
+    of :func:`number_rows`, so a deep page costs what the first one does.
     """
     if size < 1:
         raise ValueError("page size must be at least 1")
-    total = df.count()
+    placed = number_rows(df, order, name)
+    total = placed.count()
     last = -(-total // size)
     if page_no < 1 or page_no > last:
         raise ValueError(f"page {page_no} is out of range 1..{last}")
-    skip = (page_no - 1) * size
-    if skip + size > top_k_rows:
-        placed = number_rows(df, order, name)
-        return placed.where(F.col(name).between(skip + 1, skip + size)), total
-    rows = df.orderBy(*order).offset(skip).limit(size)
-    return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.lit(skip)), total
+    return placed.where(F.col(name).between((page_no - 1) * size + 1, page_no * size)), total
 
 
 def neighbour_links(

@@ -25,33 +25,23 @@ DAY_TYPE = "array<struct<date:int,weather:string,temp2m:struct<max:int,min:int>>
 FORECAST_DATE = dt.date(2024, 12, 22)
 
 
-def parsed_payloads(payloads: DataFrame, product: str, series_type: str) -> DataFrame:
-    """One row per distinct document of ``product`` with its parsed ``series`` and ``valid`` flag.
-
-    ``valid`` means the text is JSON; ``series`` is null when it is not, or when it has no
-    ``dataseries`` array.
-    """
-    doc = F.from_json(F.col("payload"), f"struct<dataseries:{series_type}>")
-    return (
-        payloads.where(F.col("product") == product)
-        .dropDuplicates(["payload_id"])
-        .withColumn("_doc", doc)
-        .withColumns(
-            {
-                "valid": is_json(F.col("payload")),
-                "series": F.when(is_json(F.col("payload")), F.col("_doc.dataseries")),
-            }
-        )
-        .drop("_doc")
-    )
+def _series(series_type: str) -> Column:
+    """The ``dataseries`` array of a payload; null if the text is not JSON or has no such array."""
+    return F.when(is_json(F.col("payload")), F.from_json("payload", f"struct<dataseries:{series_type}>")["dataseries"])
 
 
 def _unnest(spark: SparkSession, root: str, job: str, product: str, series_type: str, out: str | None) -> DataFrame:
-    docs = parsed_payloads(read_table(spark, root, "forecast_payloads"), product, series_type)
-    bad = docs.where(F.col("series").isNull()).select("payload_id", "payload")
+    """One row per element of each distinct document's series; documents without one are set aside.
+
+    Texts are parsed where they are read. Only the series of good documents and the texts of bad
+    ones are shuffled to drop repeated deliveries.
+    """
+    payloads = read_table(spark, root, "forecast_payloads").where(F.col("product") == product)
+    series = _series(series_type)
+    bad = payloads.where(series.isNull()).select("payload_id", "payload").dropDuplicates(["payload_id"])
     write_committed(bad, out or output_dir(spark, job + "_quarantine", root))
-    good = docs.where(F.col("series").isNotNull())
-    return good.select("payload_id", "location_name", "init", F.posexplode("series").alias("position", "item"))
+    docs = payloads.select("payload_id", "location_name", "init", series.alias("series")).dropDuplicates(["payload_id"])
+    return docs.select("payload_id", "location_name", "init", F.posexplode("series").alias("position", "item"))
 
 
 def forecast_steps(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -88,16 +78,19 @@ def latest_forecasts(payloads: DataFrame, product: str, series_type: str, as_of:
     """Per location name, the valid document issued last on or before ``as_of``.
 
     Ties on the issue go to the latest fetch, then the largest payload id. Returns
-    ``location_name``, ``payload_id``, ``init_date`` and ``series``.
+    ``location_name``, ``payload_id``, ``init_date`` and ``series``. Documents are filtered in the
+    scan and chosen map-side, so at most one text per place leaves a task, and only the chosen
+    texts have their series parsed. Repeated deliveries do not change the choice.
     """
-    docs = parsed_payloads(payloads, product, series_type).withColumn(
-        "init_date", F.try_to_date(F.substring("init", 1, 8), "yyyyMMdd")
-    )
-    eligible = docs.where(F.col("valid") & (F.col("init_date") <= F.lit(as_of)))
-    best = F.max_by(
-        F.struct("payload_id", "init_date", "series"), F.struct("init", "fetched_at", "payload_id")
+    init_date = F.try_to_date(F.substring("init", 1, 8), "yyyyMMdd")
+    # The comparison of texts follows from that of dates; unlike it, it reaches the files.
+    next_day = (as_of + dt.timedelta(days=1)).strftime("%Y%m%d")
+    eligible = payloads.where(
+        (F.col("product") == product) & (F.col("init") < next_day) & (init_date <= F.lit(as_of)) & is_json(F.col("payload"))
     )
-    return eligible.groupBy("location_name").agg(best.alias("_best")).select("location_name", "_best.*")
+    best = F.max_by(F.struct("payload_id", "init", "payload"), F.struct("init", "fetched_at", "payload_id"))
+    chosen = eligible.groupBy("location_name").agg(best.alias("_best")).select("location_name", "_best.*")
+    return chosen.select("location_name", "payload_id", init_date.alias("init_date"), _series(series_type).alias("series"))
 
 
 def _week_events(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
@@ -188,7 +181,10 @@ def town_weather_table(
         raise ValueError(f"forecast day {day} must be 0 to 6 days after {as_of}")
     towns = read_table(spark, root, "towns").where(F.col("population").isNotNull())
     top = towns.orderBy(F.col("population").desc(), F.col("city").asc(), F.col("lat").asc()).limit(k)
-    forecasts = latest_forecasts(read_table(spark, root, "forecast_payloads"), "civillight", DAY_TYPE, as_of)
+    # There are at most k of these names.
+    names = F.broadcast(top.select(F.col("city").alias("location_name")))
+    payloads = read_table(spark, root, "forecast_payloads").join(names, "location_name", "left_semi")
+    forecasts = latest_forecasts(payloads, "civillight", DAY_TYPE, as_of)
     joined = top.join(forecasts, top["city"] == forecasts["location_name"], "left")
     entry = F.get(F.col("series"), F.datediff(F.lit(day), F.col("init_date")))
     label = format_label(

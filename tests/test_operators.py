@@ -24,7 +24,7 @@ from tessera.operators.models import (
     predict_linear,
     regression_metrics,
 )
-from tessera.operators.ordering import neighbour_links, number_rows, page, parse_sort_spec, shuffle_rows
+from tessera.operators.ordering import count_before, neighbour_links, number_rows, page, parse_sort_spec, shuffle_rows
 
 
 def test_admission_is_a_fold(spark):
@@ -141,15 +141,23 @@ def test_page_bounds(spark):
         page(df, [F.col("event_id").asc()], 1, 0)
 
 
-def test_deep_pages_match_top_k_pages(spark):
+def test_pages_match_the_sorted_rows(spark):
     rng = random.Random(9)
-    df = spark.createDataFrame([(i, rng.randrange(30)) for i in range(97)], "event_id long, v int").repartition(4)
-    order = [F.col("v").desc(), F.col("event_id").asc()]
+    rows = [(i, rng.randrange(30)) for i in range(97)]
+    df = spark.createDataFrame(rows, "event_id long, v int").repartition(4)
+    want = [(at, i) for at, (i, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1)]
     for page_no in (1, 4, 10):
-        shallow, total = page(df, order, page_no, 10)
-        deep, _ = page(df, order, page_no, 10, top_k_rows=0)
+        got, total = page(df, [F.col("v").desc(), F.col("event_id").asc()], page_no, 10)
         assert total == 97
-        assert sorted((r.position, r.event_id) for r in shallow.collect()) == sorted((r.position, r.event_id) for r in deep.collect())
+        assert sorted((r.position, r.event_id) for r in got.collect()) == want[10 * page_no - 10 : 10 * page_no]
+
+
+def test_count_before_counts_over_the_whole_order(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.randrange(9), rng.random() < 0.4) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, v int, wanted boolean").repartition(5)
+    got = {r.id: r.n for r in count_before(df, [F.col("v").asc(), F.col("id").asc()], F.col("wanted"), "n").collect()}
+    assert got == {i: sum(w for j, u, w in rows if (u, j) < (v, i)) for i, v, _ in rows}
 
 
 def test_sort_spec_errors(spark):
@@ -212,6 +220,20 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert got == want
 
 
+def test_one_extreme_row_leaves_the_neighbours_of_others_right(spark):
+    rng = np.random.default_rng(8)
+    train = [(i, 1, *map(float, rng.normal(size=2))) for i in range(200)] + [(200, 1, 1e9, 0.0)]
+    test = [(1000 + i, 0, *map(float, rng.normal(size=2))) for i in range(30)] + [(2000, 0, -1e6, 0.0)]
+    schema = "id long, label int, a double, b double"
+    found = nearest_neighbours(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema), ["a", "b"], "id", "label", 5)
+    got = {(r.test_key, r.neighbour_rank): r.train_key for r in found.collect()}
+    want = {}
+    for q in test:
+        nearest = sorted((abs(q[2] - t[2]) + abs(q[3] - t[3]), t[0]) for t in train)[:5]
+        want |= {(q[0], rank): key for rank, (_, key) in enumerate(nearest, start=1)}
+    assert got == want
+
+
 def test_majority_vote_tie_takes_smallest(spark):
     rows = [(1, r, 3) for r in range(10)] + [(1, 10 + r, 4) for r in range(10)]
     df = spark.createDataFrame(rows, "test_key long, train_key long, train_label int")

@@ -7,7 +7,6 @@ coefficients) to the driver; scoring stays a lazy transform on the executors.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregate import dominant_share
 from tessera.operators.columns import quoted
 from tessera.operators.ordering import count_before, number_rows
-from tessera.session import shared_dir
+
 
 def _distinct_values(train: DataFrame, cols: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("value")) for c in cols])
@@ -29,14 +28,10 @@ def ordinal_encode(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFram
     """Code each of ``cols`` in ``df`` as 0..n-1 by the sorted distinct values of ``train``.
 
     Values are sorted in code-point order. Null becomes 0 and a value absent from ``train``
-    becomes n. The values of all columns are numbered together on the cluster and written to the
-    shared folder; Spark knows the size of the files and picks each column's join by it.
+    becomes n. The values of all columns are numbered together on the cluster and written out;
+    Spark knows the size of the files and picks each column's join by it.
     """
-    spark = df.sparkSession
-    values = number_rows(_distinct_values(train, cols), [F.col("column_name").asc(), F.col("value").asc()], "place")
-    path = f"{shared_dir(spark)}/tessera/dictionaries/{uuid.uuid4().hex}"
-    values.write.parquet(path)
-    dictionary = spark.read.schema(values.schema).parquet(path)
+    dictionary = number_rows(_distinct_values(train, cols), [F.col("column_name").asc(), F.col("value").asc()], "place")
     sizes = dictionary.groupBy("column_name").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     found = {r["column_name"]: (r["first"], r["n"]) for r in sizes.collect()}  # one row per column
     out = df

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import staged
 
 _MARK_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -29,31 +30,34 @@ def parse_sort_spec(spec: str, keys: Mapping[str, Column]) -> list[Column]:
     return out
 
 
+def _before_range(placed: DataFrame, counted: Column) -> Column:
+    """The sum of ``counted`` over all ranges before a row's own.
+
+    Only one number per range reaches the driver, and their running totals go back as one literal.
+    """
+    sizes = {r["_part"]: r["n"] for r in placed.groupBy("_part").agg(F.sum(counted).alias("n")).collect()}
+    totals = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    return F.get(F.split(F.lit(",".join(map(str, totals))), ",").cast("array<bigint>"), F.col("_part").cast("int"))
+
+
+def _ranged(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` cut into sorted ranges of ``order``; each row has its range and its place in it."""
+    mark = F.monotonically_increasing_id()
+    marked = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mark", mark)
+    return marked.withColumn("_part", F.shiftright("_mark", _MARK_BITS))
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based place of each row in ``order`` over the whole table.
 
     ``order`` must be a total order (end it with a unique key). Rows are range-partitioned
     and sorted on the keys, each row is marked with its partition and place in it, and the
-    result is checkpointed so that the marks stay fixed. Per-partition row counts (one row per
-    partition) then give each partition's offset. No step moves all rows to one task.
+    result is written so that the marks stay fixed. Per-partition row counts then give each
+    partition's offset. No step moves all rows to one task.
     """
-    shared_dir(df.sparkSession)
-    marked = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mark", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    part = F.shiftright(F.col("_mark"), _MARK_BITS)
-    sizes = marked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    placed = staged(_ranged(df, order), "numbered")
     local = F.col("_mark").bitwiseAND(F.lit((1 << _MARK_BITS) - 1))
-    return (
-        marked.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + local + 1)
-        .drop("_part", "_offset", "_mark")
-    )
+    return placed.withColumn(name, _before_range(placed, F.lit(1)) + local + 1).drop("_part", "_mark")
 
 
 def count_before(df: DataFrame, order: list[Column], counted: Column, name: str) -> DataFrame:
@@ -62,21 +66,10 @@ def count_before(df: DataFrame, order: list[Column], counted: Column, name: str)
     ``order`` must be a total order. Rows are counted within ranges of it, and one number per
     range gives the counts before the range; no step moves all rows to one task.
     """
-    shared_dir(df.sparkSession)
-    within = Window.partitionBy("_part").orderBy("_mark")
-    placed = (
-        df.withColumn("_one", counted.cast("long"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mark", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mark", _MARK_BITS))
-        .withColumn("_within", F.sum("_one").over(within) - F.col("_one"))
-        .checkpoint()
-    )
-    sizes = placed.groupBy("_part").agg(F.sum("_one").alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    counts = placed.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_within"))
-    return counts.drop("_part", "_offset", "_mark", "_one", "_within")
+    within = F.sum("_one").over(Window.partitionBy("_part").orderBy("_mark")) - F.col("_one")
+    rows = _ranged(df.withColumn("_one", counted.cast("long")), order)
+    placed = staged(rows.withColumn("_within", within), "counted")
+    return placed.withColumn(name, _before_range(placed, F.col("_one")) + F.col("_within")).drop("_part", "_mark", "_one", "_within")
 
 
 def shuffle_rows(df: DataFrame, key: str, seed: int = 0, name: str = "shuffle_position") -> DataFrame:
@@ -131,7 +124,7 @@ def neighbour_links(
     """
     carry = [c for c in (carry or []) if c not in keys + [day, ident]]
     order = [F.col(c).asc() for c in keys + [day, minute, ident]]
-    placed = number_rows(df.select(*keys, day, minute, ident, *carry), order, "_at")
+    placed = number_rows(df.select(*dict.fromkeys([*keys, day, minute, ident, *carry])), order, "_at")
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(True)
     row = F.struct(*[F.col(c) for c in keys + [day, ident] + carry])
     nothing = F.lit(None).cast(placed.select(row.alias("r")).schema["r"].dataType)

@@ -38,7 +38,7 @@ from tessera.plans.calendar import (
     slots,
     validated_creations,
 )
-from tessera.session import output_dir
+from tessera.session import output_dir, staged
 from tessera.sources import read_committed, read_table, write_committed
 
 EVENT_COLUMNS = ["event_id", "calendar_id", "name", "date", "from", "to", "location", "description", "last_update"]
@@ -75,7 +75,7 @@ def _commit(spark: SparkSession, out: str, decide, snapshot_of) -> DataFrame:
 
 def admitted_creations(spark: SparkSession, events: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid creation requests with ``status`` (``admitted``/``overlap``) and the new ``event_id``."""
-    cands = valid_creations(requests).checkpoint()
+    cands = staged(valid_creations(requests), "valid-creations")
     free = overlap_counts(cands, slots(events), KEYS, SPAN, SPAN, "clashes").where("clashes = 0").drop("clashes")
     decided = admit_in_order(free, KEYS, "seq", ("from_minute", "to_minute"))
     ids = allocate_ids(spark, events.select("event_id"), decided.where("admitted").select("seq"), "seq", "event_id")
@@ -229,7 +229,8 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
         & (F.col("_old_end") > F.col("from_minute"))
     )
     own = F.when(own_slot, 1).otherwise(0)
-    checked = parsed.withColumns({"_pre": pre, "_own": own, "_bad_key": F.size(F.array_except("_keys", allowed)) > 0}).checkpoint()
+    facts = {"_pre": pre, "_own": own, "_bad_key": F.size(F.array_except("_keys", allowed)) > 0}
+    checked = staged(parsed.withColumns(facts), "checked-patches")
     open_ = checked.where(F.col("_pre").isNull())
     # An event may keep or move within the slot it has now.
     clear = overlap_counts(open_, slots(events), KEYS, SPAN, SPAN, "clashes").where(F.col("clashes") == F.col("_own")).drop("clashes")

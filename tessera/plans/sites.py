@@ -29,7 +29,7 @@ from tessera.operators.models import (
     regression_metrics,
 )
 from tessera.operators.ordering import number_rows, shuffle_rows
-from tessera.session import output_dir, shared_dir
+from tessera.session import output_dir, staged
 from tessera.sources import read_table, write_ordered_delimited
 
 TEXT_FEATURES = [
@@ -59,10 +59,9 @@ def encoded_sites(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model_input(spark: SparkSession, root: str) -> DataFrame:
-    """The encoded sites, checkpointed: a model run reads them in several passes (pruning,
-    scoring, fitting, searching), and the checkpoint keeps those passes from re-encoding."""
-    shared_dir(spark)
-    return encoded_sites(spark, root).checkpoint()
+    """The encoded sites, written out: a model run reads them in several passes (pruning,
+    scoring, fitting, searching), none of which should encode them again."""
+    return staged(encoded_sites(spark, root), "encoded-sites")
 
 
 def _features(df: DataFrame, excluded: list[str]) -> list[str]:
@@ -145,13 +144,13 @@ def atm_rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Test sites with ``rating`` and the neighbour vote ``predicted_rating``.
 
-    Checkpointed: the predictions feed a file, confusion counts and metrics, none of which
+    Written out: the predictions feed a file, confusion counts and metrics, none of which
     should repeat the neighbour search.
     """
     votes = majority_vote(rating_neighbours(spark, root))
     test = _sites(spark, root).where(F.col("split") == "test").select("site_id", "rating")
     joined = test.join(votes.withColumnRenamed("test_key", "site_id"), "site_id", "left")
-    return joined.withColumnRenamed("predicted", "predicted_rating").checkpoint()
+    return staged(joined.withColumnRenamed("predicted", "predicted_rating"), "predicted-ratings")
 
 
 def atm_rating_prediction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -185,9 +184,9 @@ def atm_rating_tuning(
     for fold in range(folds):
         split = F.when(F.col("position") % folds == fold, "test").otherwise("train")
         sites = train.withColumn("split", split).drop("position")
-        encoded = ordinal_encode(sites.where(F.col("split") == "train"), sites, TEXT_FEATURES).checkpoint()
+        encoded = staged(ordinal_encode(sites.where(F.col("split") == "train"), sites, TEXT_FEATURES), "encoded-sites")
         found.append(_nearest_sites(encoded, max(choices)))
-    nearest = reduce(DataFrame.unionAll, found).checkpoint()
+    nearest = staged(reduce(DataFrame.unionAll, found), "nearest-sites")
     votes = [majority_vote(nearest.where(F.col("neighbour_rank") <= k)).withColumn("neighbours", F.lit(k)) for k in choices]
     actual = train.select(F.col("site_id").alias("test_key"), "rating")
     right = reduce(DataFrame.unionAll, votes).join(actual, "test_key").groupBy("neighbours").agg(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import __version__
@@ -29,6 +30,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder below the shared folder and read it back.
+
+    This cuts the lineage, so a lost executor costs a read of the files. The rows are computed
+    once, later steps read only the columns they need, and Spark knows the size of the files.
+    """
+    path = f"{shared_dir(df.sparkSession)}/tessera/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_state(spark: SparkSession, root: str) -> str:
     """A short name for the files now below ``root``: it changes with any path, size or time."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)

@@ -4,7 +4,8 @@ A text is read through overlapping windows of characters. A window is the bag of
 n-grams within words; their embeddings are averaged and go into a linear softmax over clean and
 toxic. Misspelt or inflected words share n-grams, and so vectors, with the words seen in training.
 A few toxic words in a long text count as much as in a short one: the text's score comes from
-its most toxic windows. Embeddings and softmax are trained jointly with numpy.
+its most toxic windows. Embeddings and softmax are trained jointly with numpy, on texts of every
+length: the more windows a clean text has, the higher the highest of them.
 """
 
 from __future__ import annotations
@@ -14,17 +15,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tessera.llm.common import text_slices
+from tessera.llm.common import text_or_empty, text_slices
 
 GRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 17
 DIMENSIONS = 8
 WINDOW = 16  # characters, about two words; windows start every half of that
 STEPS = 40
+SLICE_CHARS = 500_000  # training works through about so many characters at a time
+PIECE = 500  # characters; a text too long to train on whole gives pieces of this size
 
 
 def gram_table(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,35 +97,24 @@ def fit_model(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityMod
     share = float(toxic.mean()) if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), 0.0, 60 * share - 30)
-    buckets, starts, ends = gram_table(texts)
-    begin, end, first = windows_of(starts, ends)
-    counts = np.concatenate([[0], np.cumsum((buckets >= 0).sum(axis=0))])
-    size = np.maximum(counts[end] - counts[begin], 8).astype(np.float64)
+    weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
+    piece = np.cumsum([len(t) for t in texts]) // SLICE_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+    slices = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    tables = [gram_table(texts[part]) for part in slices]
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2))
     bias = 0.0
     moments = [np.zeros_like(embeddings), np.zeros_like(embeddings), np.zeros_like(softmax), np.zeros_like(softmax)]
-    weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
-    per_text = np.diff(np.append(first, len(begin)))
-    used = buckets >= 0
     for step in range(1, STEPS + 1):
         value = np.append(embeddings @ (softmax[:, 1] - softmax[:, 0]), 0.0)
-        sums = np.concatenate([[0.0], np.cumsum(value[buckets].sum(axis=0))])
-        logits = (sums[end] - sums[begin]) / size + bias
         sharpness = 1.0 + 7.0 * step / STEPS
-        top = np.maximum.reduceat(logits, first)
-        raised = np.exp(sharpness * (logits - np.repeat(top, per_text)))
-        total = np.add.reduceat(raised, first)
-        pooled = top + np.log(total) / sharpness
-        error = weight * (1 / (1 + np.exp(-np.clip(pooled, -30, 30))) - toxic)
-        per_window = np.repeat(error / total, per_text) * raised
-        # Every gram of a window gets the window's error over its size.
-        edges = np.bincount(begin, per_window / size, len(counts)) - np.bincount(end, per_window / size, len(counts))
-        at_char = np.cumsum(edges)[: buckets.shape[1]]
-        pull = np.zeros(1 << BUCKET_BITS)
-        for row, ok in zip(buckets, used):
-            pull += np.bincount(row[ok], at_char[ok], 1 << BUCKET_BITS)
+        pull, surplus = np.zeros(1 << BUCKET_BITS), 0.0
+        for part, table in zip(slices, tables):
+            more, error = _pull(table, value, bias, sharpness, toxic[part], weight[part])
+            pull += more
+            surplus += error
         sides = np.outer(embeddings.T @ pull, [-1.0, 1.0])
         gradients = [np.outer(pull, softmax[:, 1] - softmax[:, 0]), sides]
         for i, (values, gradient) in enumerate(zip((embeddings, softmax), gradients)):
@@ -130,12 +122,38 @@ def fit_model(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityMod
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             values -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        bias -= 0.5 * error.sum()
+        bias -= 0.5 * surplus
     model = ToxicityModel((embeddings @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), 1.0, 0.0)
-    model.slope, model.intercept = _scale(model.logits(texts), toxic)
+    model.slope, model.intercept = _scale(np.concatenate([model.logits(texts[part]) for part in slices]), toxic)
     return model
 
 
+def _pull(
+    table: tuple[np.ndarray, np.ndarray, np.ndarray], value: np.ndarray, bias: float, sharpness: float, toxic: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The loss's gradient for each n-gram bucket's logit, and for the bias, over some texts."""
+    buckets, starts, ends = table
+    begin, end, first = windows_of(starts, ends)
+    counts = np.concatenate([[0], np.cumsum((buckets >= 0).sum(axis=0))])
+    size = np.maximum(counts[end] - counts[begin], 8).astype(np.float64)
+    per_text = np.diff(np.append(first, len(begin)))
+    sums = np.concatenate([[0.0], np.cumsum(value[buckets].sum(axis=0))])
+    logits = (sums[end] - sums[begin]) / size + bias
+    top = np.maximum.reduceat(logits, first)
+    raised = np.exp(sharpness * (logits - np.repeat(top, per_text)))
+    total = np.add.reduceat(raised, first)
+    pooled = top + np.log(total) / sharpness
+    error = weight * (1 / (1 + np.exp(-np.clip(pooled, -30, 30))) - toxic)
+    per_window = np.repeat(error / total, per_text) * raised
+    # Every gram of a window gets the window's error over its size.
+    edges = np.bincount(begin, per_window / size, len(counts)) - np.bincount(end, per_window / size, len(counts))
+    at_char = np.cumsum(edges)[: buckets.shape[1]]
+    pull = np.zeros(1 << BUCKET_BITS)
+    for row in buckets:
+        pull += np.bincount(row + 1, at_char, len(pull) + 1)[1:]  # grams that cross a word's end fall on 0
+    return pull, float(error.sum())
+
+
 def _scale(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Logistic regression of the labels on the texts' highest window logits, lightly damped."""
     spread = float(logits.std()) or 1.0
@@ -148,23 +166,41 @@ def _scale(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0] / spread), float(w[1])
 
 
+def spread_pieces(text: Column, most: int) -> Column:
+    """The whole text up to ``most`` characters; of a longer one, evenly spread pieces of that length in all."""
+    n = max(most // PIECE, 2)
+    step = (F.length(text) - PIECE) / (n - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(PIECE)))
+    return F.when(F.length(text) <= most, text).otherwise(F.array_join(pieces, " "))
+
+
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_toxic: int = 700, sample_clean: int = 1400, sample_chars: int = 3000
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_toxic: int = 700,
+    sample_clean: int = 1400,
+    sample_chars: int = 8_000_000,
+    text_chars: int = 40_000,
 ) -> ToxicityModel:
-    """Fit the model on a bounded sample of labelled documents.
+    """Fit the model on a bounded sample of labelled documents of every length.
 
     ``docs`` holds ``doc_id, text``, ``labels`` holds ``doc_id, toxic`` (0 or 1; null is no label;
     of several labels the highest counts). About ``sample_toxic`` and ``sample_clean`` documents
-    of each label are drawn by a hash of their id, among those of at most ``sample_chars``
-    characters; only they reach the driver.
+    of each label are drawn by a hash of their id; only they reach the driver. Texts are used
+    whole, those over ``text_chars`` characters as pieces spread over the whole text. Where the
+    sample exceeds ``sample_chars`` characters, fewer documents of both labels are used.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     found = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / F.lit(1_000_000.0)
     wanted = F.when(F.col("toxic") == 1, sample_toxic / max(found.get(1, 1), 1)).otherwise(sample_clean / max(found.get(0, 1), 1))
-    drawn = known.where(turn < wanted)
-    short = docs.select("doc_id", "text").where(F.length("text") <= sample_chars)
-    rows = short.join(drawn, "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"])
+    # The turn within a label's draw mixes both labels evenly, so a prefix keeps their proportion.
+    drawn = known.where(turn < wanted).withColumn("turn", turn / F.least(wanted, F.lit(1.0)))
+    # The draw's size is set by the parameters, so it goes to the texts and no text is shuffled.
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
+    rows = texts.select("doc_id", spread_pieces(F.col("text"), text_chars).alias("text"), "toxic", "turn").toPandas()
+    rows = rows.sort_values(["turn", "doc_id", "text"])
+    rows = rows[rows["text"].str.len().cumsum() <= sample_chars]
     return fit_model(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=np.float64))
 
 

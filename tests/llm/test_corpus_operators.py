@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm.archive import read_archive, write_archive
 from tessera.llm.chat import format_conversations, parse_conversations
@@ -22,7 +23,7 @@ from tessera.llm.pieces import encode_ids, load_tokenizer
 from tessera.llm.private_data import KINDS, base_spans, find_private_data
 from tessera.llm.token_counts import count_texts, count_tokens
 from tessera.llm.token_files import encode_texts, read_tokens, token_index, write_tokens
-from tessera.llm.toxicity import fit_model, score_toxicity, train_toxicity
+from tessera.llm.toxicity import fit_model, score_toxicity, spread_pieces, train_toxicity
 
 DOCS = "doc_id long, text string, source string, extra string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "sal", "von", "qui") for b in ("n", "lo", "ster", "da", "p")]
@@ -310,3 +311,27 @@ def test_toxicity_generalises_to_held_out_texts(spark, odd_docs, no_docs):
     assert score_toxicity(no_docs, model).count() == 0
     none = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     assert train_toxicity(odd_docs, none).scores(["any"])[0] < 0.01
+
+
+def test_toxicity_learns_from_long_texts_of_both_labels(spark):
+    rng = random.Random(12)
+    # Invented insults, one per 60 words, in texts of which none is short.
+    rows = []
+    for i in range(240):
+        words = invented_text(rng, rng.randint(700, 1500)).split()
+        if i % 3 == 0:
+            for place in range(rng.randrange(60), len(words), 60):
+                words[place] = rng.choice(["grobnik", "flarzig"]) + rng.choice(WORDS)
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    assert min(len(text) for _, text, _ in rows) > 3000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for text_chars in (40_000, 2_500):  # whole texts, and pieces of them
+        model = train_toxicity(docs, docs.where("doc_id < 160").select("doc_id", "toxic"), text_chars=text_chars)
+        flagged = model.scores([text for _, text, _ in rows[160:]]) >= 0.3
+        assert (flagged == np.array([y == 1 for *_, y in rows[160:]])).mean() > 0.9
+
+
+def test_pieces_spread_over_a_whole_text(spark):
+    text = "".join(chr(0x4E00 + i) for i in range(5000))
+    short, long = (r[0] for r in spark.createDataFrame([(text[:2000],), (text,)], "text string").select(spread_pieces(F.col("text"), 2000)).collect())
+    assert short == text[:2000] and long.split(" ") == [text[i : i + 500] for i in (0, 1500, 3000, 4500)]

@@ -10,6 +10,7 @@ number after "call me on".
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -29,14 +30,19 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-# What may be an identifier: a run without blanks that holds a digit or an @.
+# What may be an identifier: a run without blanks that holds a digit or an @, digit groups with
+# single blanks between them (card and phone numbers), or an address with colons.
 _TOKEN = re.compile(r"[^\s,;:\"'<>=]*[0-9@][^\s,;:\"'<>=]*[^\s.,;:!?\"'<>=)]")
 _PLAUSIBLE = {
     "email": re.compile(r"[^@]+@[^@]+|[A-Za-z0-9._-]+[\[({](?:at|AT)[\])}][A-Za-z0-9.\[\](){}-]+"),
-    "ip": re.compile(r"[0-9a-fA-F]*(?:[.:][0-9a-fA-F]*){3,}"),
+    "ip": re.compile(r"[0-9a-fA-F]*(?:\.[0-9a-fA-F]*){3,}"),
     "card": re.compile(r"(?:[0-9][.-]?){12,19}"),
     "phone": re.compile(r"[(+]?(?:[0-9][().-]*){6,15}"),
 }
+_GROUP = r"[(+]*[0-9][0-9().-]*+(?![^\s,;:\"'<>=!?])"
+_GROUPS = re.compile(rf"(?<![^\s,;:\"'<>=]){_GROUP}(?: {_GROUP})+")
+_COLONS = re.compile(r"(?<![\w.])[0-9a-fA-F]{0,4}+(?::[0-9a-fA-F]{0,4}+){2,8}(?!\w)")
+_DIGITS_OF = {"card": range(12, 20), "phone": range(6, 16)}
 CONTEXT_WORDS = 2
 CONTEXT_CHARS = 60  # a context is looked for within so many characters before an identifier
 
@@ -87,6 +93,66 @@ def _pattern(text: str, start: int) -> str | None:
     return " ".join(words[-CONTEXT_WORDS:]) if len(words) >= CONTEXT_WORDS else None
 
 
+def _spaced_numbers(text: str, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Numbers written as several groups of digits with single blanks between them.
+
+    A number ends at a full stop. One of seven digits or more also ends before a bracket, a plus, a
+    group that could be a number itself, and a single digit; if its last group has hyphens or stops
+    inside, before a pair of digits too.
+    """
+    for run in _GROUPS.finditer(text, start, stop):
+        numbers: list[list[re.Match]] = [[]]
+        digits = 0
+        for group in re.finditer(r"[^ ]+", run.group()):
+            own = len(_DIGIT.findall(group.group()))
+            last = numbers[-1][-1].group() if numbers[-1] else ""
+            least = 3 if re.search(r"[0-9][.-][0-9]", last) else 2
+            if last.endswith(".") or (digits >= 7 and (group.group()[0] in "(+" or own >= 7 or own < least)):
+                numbers.append([])
+                digits = 0
+            numbers[-1].append(group)
+            digits += own
+        for groups in numbers:
+            if len(groups) > 1:
+                end = groups[-1].start() + len(groups[-1].group().rstrip("().-"))
+                yield run.start() + groups[0].start(), run.start() + end
+
+
+def _colon_addresses(text: str, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """IPv6 addresses; a colon after one belongs to the sentence."""
+    for m in _COLONS.finditer(text, start, stop):
+        found = m.group() if m.group().endswith("::") else m.group().removesuffix(":")
+        try:
+            ipaddress.IPv6Address(found)
+        except ValueError:
+            continue
+        if _DIGIT.search(found):
+            yield m.start(), m.start() + len(found)
+
+
+def _candidates(text: str, start: int, stop: int) -> Iterator[tuple[int, int, int]]:
+    """``(start, kind, stop)`` of what may be an identifier of a kind, by its looks."""
+    spaced: dict[str, list[tuple[int, int]]] = {name: [] for name in _DIGITS_OF}
+    for begin, end in _spaced_numbers(text, start, stop):
+        for name, sizes in _DIGITS_OF.items():
+            if len(_DIGIT.findall(text[begin:end])) in sizes:
+                spaced[name].append((begin, end))
+                yield begin, KINDS.index(name), end
+    for begin, end in _colon_addresses(text, start, stop):
+        yield begin, KINDS.index("ip"), end
+    at = dict.fromkeys(spaced, 0)
+    for m in _TOKEN.finditer(text, start, stop):
+        for kind, name in enumerate(KINDS):
+            if not _PLAUSIBLE[name].fullmatch(m.group()):
+                continue
+            # A group inside a longer number of the same kind is not a number of its own.
+            longer = spaced.get(name, [])
+            while longer and at[name] < len(longer) and longer[at[name]][1] <= m.start():
+                at[name] += 1
+            if not (longer and at[name] < len(longer) and longer[at[name]][0] < m.end()):
+                yield m.start(), kind, m.end()
+
+
 def cases(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     """Seeds, and other identifiers that may be of a kind, with the pattern before each."""
     found = []
@@ -95,10 +161,9 @@ def cases(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
             found.append((kind, pattern, text[start:stop].lower(), True, start, stop))
     free, spans = 0, sorted((s, e) for s, _, e in base)
     for start, stop in [*spans, (len(text), len(text))]:
-        for m in _TOKEN.finditer(text, free, max(free, start)):
-            for kind, name in enumerate(KINDS):
-                if _PLAUSIBLE[name].fullmatch(m.group()) and (pattern := _pattern(text, m.start())):
-                    found.append((kind, pattern, m.group().lower(), False, m.start(), m.end()))
+        for begin, kind, end in _candidates(text, free, max(free, start)):
+            if pattern := _pattern(text, begin):
+                found.append((kind, pattern, text[begin:end].lower(), False, begin, end))
         free = max(free, stop)
     return [dict(zip(("kind", "pattern", "instance", "seed", "start", "stop"), case)) for case in found]
 

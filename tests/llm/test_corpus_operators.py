@@ -208,6 +208,32 @@ def test_contexts_find_identifiers_without_a_format(spark, odd_docs, no_docs):
     assert find_private_data(no_docs).count() == 0
 
 
+def test_contexts_find_identifiers_written_in_groups(spark):
+    # Invented numbers and addresses: those with a format teach the contexts, the others have none.
+    rows = [(i, f"so call me on +1 (202) 555-01{i:02d} today", "a", "x") for i in range(12)]
+    rows += [(20 + i, f"she will log in from 192.0.2.{i} again", "a", "x") for i in range(12)]
+    cards = [n for n in range(4111_1111_1111_0000, 4111_1111_1111_0200) if base_spans(str(n))][:12]
+    rows += [(40 + i, f"please charge my card {n} now", "a", "x") for i, n in enumerate(cards)]
+    wanted = {
+        "call me on": ["020 7946 0958", "555 123 4567", "(017) 555-7713", "06 12 34 56 78", "555-0199"],
+        "log in from": ["2001:db8::7", "fe80::1", "2001:db8:0:0:0:0:0:1"],
+        "charge my card": ["4111 1111 1111 1112", "4111-1111-1111-1112"],
+    }
+    after = [" soon", ". 12 people came", ", 30 times", ""]
+    texts = {}
+    for context, found in wanted.items():
+        for identifier in found:
+            for end in after:
+                texts[100 + len(texts)] = (f"now {context} ", identifier, end)
+    texts[900] = ("now call me on ", "555-0199", " 24 hours a day")
+    rows += [(i, "".join(parts), "a", "x") for i, parts in texts.items()]
+    rows += [(950, "rooms 020 7946 0958 and fe80::1 are free", "a", "x")]
+    spans = {r["doc_id"]: r["spans"] for r in find_private_data(spark.createDataFrame(rows, DOCS)).collect()}
+    for i, parts in texts.items():
+        assert ["".join(parts)[s["start"] : s["stop"]] for s in spans[i]] == [parts[1]], parts
+    assert spans[950] == []
+
+
 # Near duplicates
 
 

@@ -14,7 +14,7 @@ from tessera.llm.leaks import drop_leaks
 from tessera.llm.mixing import plan_mix, repeating_weights, training_order
 from tessera.llm.near_duplicates import drop_near_duplicates
 from tessera.llm.queries import TOXIC_FROM, tokenizer_file
-from tessera.llm.token_files import token_index, write_tokens
+from tessera.llm.token_files import token_index, write_tokens, written_order
 from tessera.llm.toxicity import score_toxicity, train_toxicity
 from tessera.sources.tables import read_table
 
@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and list where each document starts in them."""
-    return token_index(spark, write_tokens(docs, tokenizer_file("word_bpe_49k.json"))).drop("row")
+    """Write the token files in training order, as the mix was written, and list where each document starts."""
+    return token_index(spark, write_tokens(docs, tokenizer_file("word_bpe_49k.json"), order=written_order())).drop("row")
 
 
 STAGES = [

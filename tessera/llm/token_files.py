@@ -1,21 +1,22 @@
 """Token ids of whole corpora in Parquet, laid out for selective reads.
 
 One row per document: ``row`` (its place in the corpus), ``doc_id``, ``n_tokens`` and ``tokens``
-(a list column). Rows ascend in ``doc_id`` from file to file. Small row groups and pages with
-indexes let a reader fetch the tokens of a few documents, and the metadata columns are read
-without touching tokens. Ids are dictionary-encoded, the ascending columns delta-encoded.
+(a list column). Rows stand in the order asked for from file to file: by ``doc_id``, or as a model
+is to see them in training. Small row groups and pages with indexes let a reader fetch the tokens of
+a few documents, and the metadata columns are read without touching tokens. Token ids are
+dictionary-encoded, ``row`` and ``doc_id`` delta-encoded.
 """
 
 from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import text_slices
@@ -87,14 +88,24 @@ def encode_texts(texts: pa.Array, tokenizer_path: str, end_id: int | None) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat[places], pa.int32()))
 
 
-def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int | None = 2, path: str | None = None) -> str:
+def written_order() -> list[Column]:
+    """The order in which Spark wrote the Parquet files that a DataFrame reads: by task, file and row."""
+    name = F.col("_metadata.file_name")
+    numbers = [F.regexp_extract(name, pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    return [*numbers, name, F.col("_metadata.row_index")]
+
+
+def write_tokens(
+    docs: DataFrame, tokenizer_path: str, end_id: int | None = 2, path: str | None = None, order: Sequence[Column] | None = None
+) -> str:
     """Encode every whole text of ``docs`` (``doc_id, text``) and write the token files.
 
     Returns their folder, by default a new one below the shared folder. Null texts are empty:
-    they hold only the end mark. Rows without a ``doc_id`` come first; rows that share one stand
-    together, each as a document of its own. Other columns are not written. Special tokens are
-    not added, apart from ``end_id`` after each document. No step gathers more than one range of
-    ids in a task.
+    they hold only the end mark. Documents are written by ascending ``order``, columns over
+    ``docs``; by default that is ``doc_id``, where rows without one come first and rows that share
+    one stand together. Each row is a document of its own. Other columns are not written. Special
+    tokens are not added, apart from ``end_id`` after each document. No step gathers more than one
+    range of the order in a task.
     """
     path = path or f"{shared_dir(docs.sparkSession)}/tessera/tokens/{uuid.uuid4().hex}"
 
@@ -106,7 +117,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int | None = 2, p
                 columns = [rows.column("row"), rows.column("doc_id"), sizes, tokens]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_tokens", "tokens"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    keys = {f"_order{i}": key for i, key in enumerate(order or [F.col("doc_id")])}
+    ordered = docs.select("doc_id", "text", *[key.alias(name) for name, key in keys.items()])
+    ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = ordered.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     encoded = numbered.mapInArrow(run, "row long, doc_id long, n_tokens long, tokens array<int>")
     encoded.write.options(**FILE_OPTIONS).parquet(path)

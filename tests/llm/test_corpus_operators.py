@@ -12,8 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm.archive import read_archive, write_archive
 from tessera.llm.chat import format_conversations, parse_conversations
+from tessera.llm.common import staged
 from tessera.llm.components import connected_components
 from tessera.llm.leaks import best_match, drop_leaks, find_leaks
 from tessera.llm.mixing import plan_mix, repeating_weights, training_order
@@ -156,6 +158,18 @@ def test_token_files_and_counts_take_odd_rows(spark, odd_docs, no_docs):
     assert count_tokens(no_docs, tokenizer_path("byte_bpe_50k.json")).count() == 0
 
 
+def test_token_files_keep_the_training_order(spark):
+    rows = [(i, f"word {i}", "ab"[i % 2], "x") for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    mixed = training_order(plan_mix(docs, repeating_weights(docs, (5, 2, 1))))
+    wanted = [r["doc_id"] for r in mixed.orderBy("position", "doc_id").collect()]
+    several = mixed.repartitionByRange(12, "position", "doc_id").sortWithinPartitions("position", "doc_id")
+    written = staged(several.select(docs.columns), "test-mix")
+    assert len(written.inputFiles()) > 1 and len(wanted) > 300
+    found = corpus_pipeline.encode_documents(spark, written, "").orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == wanted != sorted(wanted)
+
+
 # Fingerprints
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.archive import read_archive, write_archive
+from tessera.llm.language_model import score_texts
 from tessera.llm.leaks import find_leaks
 from tessera.llm.mixing import plan_mix, repeating_weights
 from tessera.llm.near_duplicates import near_duplicates
@@ -79,3 +80,12 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans")
     )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a word-pair model; a fifth of the documents is held out from training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1
+    return score_texts(docs, ~held_out, order=2).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

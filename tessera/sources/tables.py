@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from tessera.functions import is_json
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,9 +58,55 @@ def read_export(spark: SparkSession, path: str, types: dict[str, str], malformed
     return reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", malformed).csv(path)
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read files each holding one JSON array of records (or one record per line) as rows."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+# How schema_of_variant names the JSON types that fit a column; an empty or null list has no element type.
+_JSON_TYPES = {
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
+    "int": ["BIGINT"],
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DOUBLE", "DECIMAL"],
+    "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"],
+}
+
+
+def read_json_records(
+    spark: SparkSession, path: str, schema: StructType | str, required: Sequence[str] = (), malformed: str = "_malformed"
+) -> DataFrame:
+    """Read files that each hold one JSON array of objects, one row per object.
+
+    ``schema`` names the keys to read and their types (text, booleans, numbers or lists of text). A
+    missing key is null, unknown keys are ignored, and a null list differs from an empty one.
+
+    The column ``malformed`` is null for good records. Elsewhere it holds the text of a record that is
+    no object, lacks a value for a ``required`` key, or has a value whose JSON type does not fit, such as
+    text for a boolean; all other columns are null then. A file that is not one valid JSON array makes
+    one such row with its whole text; an empty file makes none. Files are parsed whole, each in one task.
+    """
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.col("value")
+    texts = F.from_json(text, "array<string>", strict)
+    # Where an object names a key twice, the array has no values as a whole; its other records have.
+    values = F.coalesce(F.from_json(text, "array<variant>", strict), F.transform(texts, F.try_parse_json))
+    is_array = is_json(text) & F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("["))
+    good = F.transform(F.arrays_zip(texts.alias("text"), values.alias("json")), lambda r: F.struct(F.coalesce(r["text"], F.lit("null")).alias("text"), r["json"].alias("json")))
+    whole = F.array(F.struct(text.alias("text"), F.lit(None).cast("variant").alias("json")))
+    files = spark.read.text(path, wholetext=True)
+    records = files.select(F.inline(F.coalesce(F.when(is_array, good), whole)))
+
+    def value(field: StructField) -> Column:
+        return F.try_variant_get("json", f"$['{field.name}']", field.dataType.simpleString())
+
+    fits = F.startswith(F.schema_of_variant("json"), F.lit("OBJECT"))
+    for field in fields:
+        kind = F.schema_of_variant(F.try_variant_get("json", f"$['{field.name}']", "variant"))
+        named = F.regexp_replace(kind, r"\(.*\)", "")  # without the digits of a decimal number
+        right = named.isin(_JSON_TYPES[field.dataType.simpleString()]) & value(field).isNotNull()
+        fits &= right if field.name in required else F.coalesce(right | (kind == "VOID"), F.lit(True))
+    fits = F.coalesce(fits, F.lit(False))
+    return records.select(
+        *[F.when(fits, value(field)).alias(field.name) for field in fields], F.when(~fits, F.col("text")).alias(malformed)
+    )
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:

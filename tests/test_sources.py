@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.columns import cast_columns, drop_incomplete, fill_nulls, filter_rows, rename_columns
+from tessera.plans.holidays import import_holidays
 from tessera.sources import read_committed, read_delimited, read_json_records, write_documents, write_ordered_delimited
 
 
@@ -43,6 +44,31 @@ def test_read_json_records_reads_an_array_file(spark):
     assert sorted((r.date, r.localName) for r in df.collect()) == [("2024-12-25", "Christmas Day"), ("2024-12-26", None)]
 
 
+def test_holiday_import_sets_bad_records_aside(spark):
+    good = {"date": "2024-01-01", "localName": "Neujahr", "name": "New Year", "countryCode": "DE", "fixed": True, "global": False}
+    good |= {"counties": None, "launchYear": 1967, "types": ["Public"]}
+    # Deliberately bad records, made up for the test.
+    bad = [good | change for change in ({"date": None}, {"fixed": "true"}, {"launchYear": "1967"}, {"types": ["a", 1]}, {"name": 5})]
+    bad += [{k: v for k, v in good.items() if k != "localName"}, 7, "text", None, [good], json.dumps(good)]
+    more = good | {"counties": [], "types": [None], "colour": "red", "launchYear": None}
+    path = _write(json.dumps([good, *bad[:6], more, *bad[6:], good], indent=1), "mixed.json")
+    folder = os.path.dirname(path)
+    broken = [json.dumps([good])[:-1], json.dumps(good), json.dumps([good]) + " x", " ", "[{'date': '2024-01-01'}]", "[NaN]"]
+    twice = '[{"date": "2024-01-01", "date": "2024-01-02", "localName": "x"}, {"date": "2024-01-03", "localName": "y"}]'
+    for i, text in enumerate([*broken, "", "[]", twice]):
+        with open(os.path.join(folder, f"other{i}.json"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    out = tempfile.mkdtemp(prefix="holidays-")
+    rows = import_holidays(spark, folder, out).collect()
+    first = ("2024-01-01", "Neujahr", "New Year", "DE", True, False)
+    wanted = [(*first, None, 1967, ["Public"])] * 2 + [(*first, [], None, [None]), ("2024-01-03", "y", *[None] * 7)]
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, wanted))
+    aside = [r["malformed"] for r in read_committed(spark, out).where("part = 'quarantine'").collect()]
+    assert len(aside) == len(bad) + len(broken) + 1 and set(broken) <= set(aside)
+    texts = [json.loads(t) for t in aside if t not in broken]
+    assert all(b in texts for b in bad if not isinstance(b, str)) and "text" in aside
+
+
 def test_ordered_delimited_files_read_back_in_order(spark):
     df = spark.range(500).select((F.col("id") * 7919 % 500).alias("site_id"), (F.col("id") % 5).alias("rating")).repartition(6)
     out = tempfile.mkdtemp(prefix="ordered-")

@@ -65,7 +65,7 @@ def test_holiday_import_sets_bad_records_aside(spark):
     assert sorted(map(str, map(tuple, rows))) == sorted(map(str, wanted))
     aside = [r["malformed"] for r in read_committed(spark, out).where("part = 'quarantine'").collect()]
     assert len(aside) == len(bad) + len(broken) + 1 and set(broken) <= set(aside)
-    texts = [json.loads(t) for t in aside if t not in broken]
+    texts = [json.loads(t) for t in aside if t not in [*broken, "text"]]
     assert all(b in texts for b in bad if not isinstance(b, str)) and "text" in aside
 
 

@@ -1,5 +1,5 @@
 """Tabular models: ordinal codes, dominant-value pruning, least squares, chi-squared scores,
-exact nearest neighbours and the metrics that score them.
+neighbour votes and the metrics that score them.
 
 Fits are distributed aggregations that return only column-level state (dictionaries, sums,
 coefficients) to the driver; scoring stays a lazy transform on the executors.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import dominant_share
 from tessera.operators.columns import quoted
-from tessera.operators.ordering import count_before, number_rows
+from tessera.operators.ordering import number_rows
 
 
 def _distinct_values(train: DataFrame, cols: list[str]) -> DataFrame:
@@ -102,84 +102,6 @@ def chi2_scores(train: DataFrame, features: list[str], label: str, k: int = 8) -
     return ranked.select("feature", "score", "rank", (F.col("rank") <= min(k, len(features))).alias("selected"))
 
 
-def _projection(features: list[str]) -> Column:
-    return reduce(lambda a, b: a + b, [quoted(f).cast("double") for f in features])
-
-
-def nearest_neighbours(
-    train: DataFrame, test: DataFrame, features: list[str], key: str, label: str, k: int = 20
-) -> DataFrame:
-    """The ``k`` training rows nearest to each test row by Manhattan distance, exactly.
-
-    Ties go to the smaller training key; with fewer than ``k`` training rows all are kept. Rows
-    with a null feature take no part. Returns ``test_key``, ``neighbour_rank``, ``train_key``,
-    ``distance`` and ``train_label``.
-
-    All pairs are never formed. For any rows x and y, |s(x) - s(y)| <= d(x, y) where s is the
-    sum of the features. Training rows are sorted on s and cut into blocks of ``k`` rows each,
-    so extreme values make no block larger:
-
-    1. The blocks around a test row's own place in that order hold at least ``k`` rows; the
-       k-th distance among them bounds the true k-th distance U from above.
-    2. The blocks that reach into s(x) - U .. s(x) + U hold all true neighbours. Rows farther
-       than U are dropped before the best ``k`` are ranked per test row.
-
-    Training rows with identical features are first cut to the ``k`` smallest keys, since no
-    other copy can win a tie against them; that bounds hot duplicate groups.
-    """
-    values = [f"_v{i}" for i in range(len(features))]
-
-    def side(df: DataFrame, of: Column, trains: bool) -> DataFrame:
-        casts = [quoted(f).cast("double").alias(v) for f, v in zip(features, values)]
-        rows = df.select(quoted(key).alias("_key"), of.alias("_label"), *casts, _projection(features).alias("_s"))
-        return rows.where(F.col("_s").isNotNull()).withColumn("_trains", F.lit(trains))
-
-    copies = Window.partitionBy(*values).orderBy("_key")
-    kept = side(train, quoted(label), True).withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
-    both = kept.unionAll(side(test, F.lit(None), False))
-    placed = count_before(both, [F.col(c).asc() for c in ("_s", "_trains", "_key")], F.col("_trains"), "_before")
-    placed = placed.withColumn("_block", F.floor(F.col("_before") / k))
-    tr = placed.where("_trains").select(
-        F.col("_key").alias("train_key"), F.col("_label").alias("train_label"), F.array(*values).alias("_t"), F.col("_s").alias("_ts"), "_block"
-    )
-    te = placed.where("not _trains").select(F.col("_key").alias("test_key"), F.array(*values).alias("_q"), F.col("_s").alias("_qs"), "_block")
-    distance = reduce(lambda a, b: a + b, [F.abs(F.col("_q")[i] - F.col("_t")[i]) for i in range(len(features))])
-    kth = Window.partitionBy("test_key").orderBy("distance", "train_key")
-
-    around = te.withColumn("_block", F.explode(F.sequence(F.col("_block") - 1, F.col("_block") + 1)))
-    first = around.join(tr, "_block").withColumn("distance", distance).withColumn("_r", F.row_number().over(kth))
-    bound = first.where(F.col("_r") <= k).groupBy("test_key").agg(F.max("distance").alias("_u"))
-
-    # The ends of each test row's range find their blocks among the least sums of all blocks.
-    bounded = te.drop("_block").join(bound, "test_key")
-    slack = F.lit(1e-9) * (F.lit(1.0) + F.abs("_qs") + F.col("_u"))
-    ends = bounded.select(
-        "test_key",
-        F.inline(
-            F.array(
-                F.struct((F.col("_qs") - F.col("_u") - slack).alias("_at"), F.lit(0).alias("_role")),
-                F.struct((F.col("_qs") + F.col("_u") + slack).alias("_at"), F.lit(2).alias("_role")),
-            )
-        ),
-    )
-    starts = tr.groupBy("_block").agg(F.min("_ts").alias("_at")).select(F.col("_block").alias("test_key"), "_at", F.lit(1).alias("_role"))
-    met = count_before(ends.unionAll(starts), [F.col(c).asc() for c in ("_at", "_role", "test_key")], F.col("_role") == 1, "_starts")
-    block = F.greatest(F.col("_starts") - 1, F.lit(0))
-    reach = met.where(F.col("_role") != 1).groupBy("test_key").agg(F.sequence(F.min(block), F.max(block)).alias("_blocks"))
-
-    cands = (
-        bounded.join(reach, "test_key")
-        .withColumn("_block", F.explode("_blocks"))
-        .drop("_blocks")
-        .join(tr, "_block")
-        .where(F.abs(F.col("_qs") - F.col("_ts")) <= F.col("_u") + slack)
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= F.col("_u") + slack)
-    )
-    best = cands.withColumn("neighbour_rank", F.row_number().over(kth)).where(F.col("neighbour_rank") <= k)
-    return best.select("test_key", "neighbour_rank", "train_key", "distance", "train_label")
-
-
 def majority_vote(neighbours: DataFrame) -> DataFrame:
     """Per test row, the label most neighbours hold; a tie goes to the smallest label."""
     votes = neighbours.groupBy("test_key", "train_label").agg(F.count(F.lit(1)).alias("_votes"))

@@ -9,11 +9,13 @@ features with the highest chi-squared scores.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.columns import quoted
 from tessera.operators.models import (
     chi2_scores,
     classification_metrics,
@@ -22,12 +24,12 @@ from tessera.operators.models import (
     grouped_trend,
     least_squares,
     majority_vote,
-    nearest_neighbours,
     ordinal_encode,
     predict_linear,
     pruned_features,
     regression_metrics,
 )
+from tessera.operators.neighbours import nearest_neighbours
 from tessera.operators.ordering import number_rows, shuffle_rows
 from tessera.session import output_dir, staged
 from tessera.sources import read_table, write_ordered_delimited
@@ -116,17 +118,18 @@ def atm_chi2_scores(spark: SparkSession, root: str) -> DataFrame:
     return chi2_scores(train, _rating_features(encoded, train), "rating", SELECTED)
 
 
-def _nearest_sites(encoded: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest training sites of every test site on the features selected in training."""
-    train, test = _split(encoded)
+def _selected(encoded: DataFrame) -> list[str]:
+    """The features that score highest against the rating in training, best first."""
+    train, _ = _split(encoded)
     scores = chi2_scores(train, _rating_features(encoded, train), "rating", SELECTED)
-    selected = [r["feature"] for r in scores.where("selected").orderBy("rank").collect()]
-    return nearest_neighbours(train, test, selected, "site_id", "rating", k)
+    return [r["feature"] for r in scores.where("selected").orderBy("rank").collect()]
 
 
 def rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest training sites of every test site on the selected features."""
-    return _nearest_sites(_model_input(spark, root), NEIGHBOURS)
+    encoded = _model_input(spark, root)
+    train, test = _split(encoded)
+    return nearest_neighbours(train, test, _selected(encoded), "site_id", "rating", NEIGHBOURS)
 
 
 def atm_rating_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -176,17 +179,24 @@ def atm_rating_tuning(
     """Accuracy of the rating classifier for several numbers of neighbours, by cross-validation.
 
     Training sites are dealt to ``folds`` folds in order of their id. Encoding, pruning and
-    feature selection are fitted anew without each fold. One search per fold finds the most
-    neighbours that any choice needs; smaller choices use the nearest of them.
+    feature selection are fitted anew without each fold, side by side. One search over all folds
+    finds the most neighbours that any choice needs; smaller choices use the nearest of them.
     """
     train = number_rows(_sites(spark, root).where(F.col("split") == "train"), [F.col("site_id").asc()])
-    found = []
-    for fold in range(folds):
+
+    def prepare(fold: int) -> DataFrame:
         split = F.when(F.col("position") % folds == fold, "test").otherwise("train")
         sites = train.withColumn("split", split).drop("position")
         encoded = staged(ordinal_encode(sites.where(F.col("split") == "train"), sites, TEXT_FEATURES), "encoded-sites")
-        found.append(_nearest_sites(encoded, max(choices)))
-    nearest = staged(reduce(DataFrame.unionAll, found), "nearest-sites")
+        selected = _selected(encoded)
+        # Where fewer features are left, the others make no difference.
+        points = [(quoted(selected[i]) if i < len(selected) else F.lit(0)).cast("double").alias(f"feature{i}") for i in range(SELECTED)]
+        return encoded.select(F.lit(fold).alias("fold"), "split", "site_id", "rating", *points)
+
+    with ThreadPoolExecutor(folds) as pool:  # each fold runs several small jobs
+        prepared = reduce(DataFrame.unionAll, pool.map(prepare, range(folds)))
+    points = [f"feature{i}" for i in range(SELECTED)]
+    nearest = staged(nearest_neighbours(*_split(prepared), points, "site_id", "rating", max(choices), "fold"), "nearest-sites")
     votes = [majority_vote(nearest.where(F.col("neighbour_rank") <= k)).withColumn("neighbours", F.lit(k)) for k in choices]
     actual = train.select(F.col("site_id").alias("test_key"), "rating")
     right = reduce(DataFrame.unionAll, votes).join(actual, "test_key").groupBy("neighbours").agg(

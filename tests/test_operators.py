@@ -19,11 +19,11 @@ from tessera.operators.models import (
     confusion_counts,
     least_squares,
     majority_vote,
-    nearest_neighbours,
     ordinal_encode,
     predict_linear,
     regression_metrics,
 )
+from tessera.operators.neighbours import fit_cells, nearest_neighbours
 from tessera.operators.ordering import count_before, neighbour_links, number_rows, page, parse_sort_spec, shuffle_rows
 
 
@@ -234,6 +234,31 @@ def test_one_extreme_row_leaves_the_neighbours_of_others_right(spark):
     assert got == want
 
 
+def test_neighbours_stay_within_their_group(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, int(rng.integers(0, 3)), *map(int, rng.integers(0, 30, size=2))) for i in range(400)] + [(900, 7, 1, 1), (901, None, 1, 1), (902, 1, None, 1)]
+    schema = "id long, fold int, a int, b int"
+    train = spark.createDataFrame([r for r in rows if r[0] % 4 or r[0] > 500 and r[1] != 7], schema)
+    test = spark.createDataFrame([r for r in rows if r[0] % 4 == 0], schema)
+    found = nearest_neighbours(train, test, ["a", "b"], "id", "fold", 6, group="fold").collect()
+    want = set()
+    for q in (r for r in rows[:400] if r[0] % 4 == 0):
+        near = sorted((abs(q[2] - t[2]) + abs(q[3] - t[3]), t[0]) for t in rows[:400] if t[0] % 4 and t[1] == q[1])
+        want |= {(q[0], rank, key, float(d)) for rank, (d, key) in enumerate(near[:6], start=1)}
+    assert {(r.test_key, r.neighbour_rank, r.train_key, r.distance) for r in found} == want
+    assert nearest_neighbours(train.limit(0), test, ["a", "b"], "id", "fold", 6).count() == 0
+
+
+def test_cells_do_not_grow_with_the_table():
+    rng = np.random.default_rng(7)
+    for rows in (2_000, 20_000):
+        # One wide feature, one with few values, and many rows alike.
+        points = np.column_stack([rng.integers(0, 20_000, rows), rng.integers(0, 5, rows), rng.integers(0, 2, rows)]).astype(float)
+        cells = fit_cells(np.zeros(rows, dtype=np.int64), points, 40)
+        sizes = np.bincount(cells.find(np.zeros(rows, dtype=np.int64), points))
+        assert sizes.min() >= 40 and sizes.max() < 160
+
+
 def test_majority_vote_tie_takes_smallest(spark):
     rows = [(1, r, 3) for r in range(10)] + [(1, 10 + r, 4) for r in range(10)]
     df = spark.createDataFrame(rows, "test_key long, train_key long, train_label int")

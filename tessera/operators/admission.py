@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import number_rows
+from tessera.session import staged
+
+# Ids in one of Spark's bitmaps.
+ID_BLOCK = 32_768
 
 
 def admit_in_order(candidates: DataFrame, keys: list[str], seq: str, span: tuple[str, str]) -> DataFrame:
@@ -41,21 +45,27 @@ def admit_in_order(candidates: DataFrame, keys: list[str], seq: str, span: tuple
 def allocate_ids(spark: SparkSession, used: DataFrame, new: DataFrame, order: str, name: str = "new_id") -> DataFrame:
     """Give each row of ``new``, in ``order``, the smallest non-negative integer not in ``used``.
 
-    ``used`` has one id column; ``new`` has a unique ``order`` column. The i-th new row takes
-    the i-th free id, so gaps left by deletes are filled first. Free ids are found by an
-    anti-join of an id range against ``used``; both sides are numbered with
-    :func:`number_rows` and matched by rank.
-
-    The range is ``[0, wanted + rows of used)``: it holds at most that many used ids, so at
-    least ``wanted`` free ones. Its size follows the row counts, never the size of the ids.
+    ``used`` has one id column; ``new`` has a unique ``order`` column. The i-th new row takes the i-th
+    free id, so gaps left by deletes are filled first. Used ids are counted by block, as bits of a map
+    that is built map-side. Running totals over the blocks (one row for :data:`ID_BLOCK` ids) tell
+    which of them hold wanted ids; only the ids of those are listed.
     """
-    id_col = used.columns[0]
     ranked = number_rows(new, [F.col(order).asc()], "_rank")
     wanted = ranked.count()
     if wanted == 0:
         return ranked.drop("_rank").withColumn(name, F.lit(None).cast("bigint"))
-    limit = used.count() + wanted
-    taken = used.select(F.col(id_col).alias("id")).where(F.col("id").between(0, limit))
-    free = spark.range(0, limit).join(taken, "id", "left_anti")
-    free = number_rows(free, [F.col("id").asc()], "_rank").where(F.col("_rank") <= wanted)
-    return ranked.join(free.withColumnRenamed("id", name), "_rank").drop("_rank")
+    taken = used.select(F.col(used.columns[0]).cast("bigint").alias("id")).where("id >= 0")
+    place = F.col("id") + 1  # Spark's bitmaps begin at 1
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    counted = staged(taken.groupBy((F.bitmap_bucket_number(place) - 1).alias("block")).agg(bits.alias("taken")), "used-ids")
+    # As many blocks as hold used ids, and enough empty ones, have room for all.
+    blocks = spark.range(counted.count() + wanted // ID_BLOCK + 1).withColumnRenamed("id", "block").join(counted, "block", "left")
+    free = F.lit(ID_BLOCK) - F.coalesce("taken", F.lit(0))
+    before = F.coalesce(F.sum(free).over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    needed = blocks.select("block", before.alias("_before")).where(F.col("_before") < wanted)
+    first = F.col("block") * ID_BLOCK
+    listed = needed.select("block", "_before", F.explode(F.sequence(first, first + ID_BLOCK - 1)).alias("id"))
+    near = taken.where(F.col("id") < (needed.agg(F.max("block")).scalar() + 1) * ID_BLOCK)
+    in_block = F.row_number().over(Window.partitionBy("block").orderBy("id"))
+    free_ids = listed.join(near, "id", "left_anti").select(F.col("id").alias(name), (F.col("_before") + in_block).alias("_rank"))
+    return ranked.join(free_ids, "_rank").drop("_rank")

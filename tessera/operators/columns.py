@@ -64,3 +64,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert columns to the given Spark types; values that do not convert become null."""
     _check_known(df, types)
     return df.select([quoted(c).try_cast(types[c]).alias(c) if c in types else quoted(c) for c in df.columns])
+
+
+def row_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole row of ``df``, nulls and their places included."""
+    nulls = F.concat(*[F.when(quoted(c).isNull(), "0").otherwise("1") for c in df.columns])
+    return [F.xxhash64(F.lit(seed), nulls, *[quoted(c) for c in df.columns]).alias(f"_digest{seed}") for seed in (1, 2)]

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.session import staged
 
@@ -30,12 +35,12 @@ def parse_sort_spec(spec: str, keys: Mapping[str, Column]) -> list[Column]:
     return out
 
 
-def _before_range(placed: DataFrame, counted: Column) -> Column:
-    """The sum of ``counted`` over all ranges before a row's own.
+def _before_range(placed: DataFrame) -> Column:
+    """The number of rows in all ranges before a row's own.
 
     Only one number per range reaches the driver, and their running totals go back as one literal.
     """
-    sizes = {r["_part"]: r["n"] for r in placed.groupBy("_part").agg(F.sum(counted).alias("n")).collect()}
+    sizes = {r["_part"]: r["count"] for r in placed.groupBy("_part").count().collect()}
     totals = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     return F.get(F.split(F.lit(",".join(map(str, totals))), ",").cast("array<bigint>"), F.col("_part").cast("int"))
 
@@ -57,19 +62,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     """
     placed = staged(_ranged(df, order), "numbered")
     local = F.col("_mark").bitwiseAND(F.lit((1 << _MARK_BITS) - 1))
-    return placed.withColumn(name, _before_range(placed, F.lit(1)) + local + 1).drop("_part", "_mark")
-
-
-def count_before(df: DataFrame, order: list[Column], counted: Column, name: str) -> DataFrame:
-    """Add how many rows that satisfy ``counted`` stand before each row in ``order``.
-
-    ``order`` must be a total order. Rows are counted within ranges of it, and one number per
-    range gives the counts before the range; no step moves all rows to one task.
-    """
-    within = F.sum("_one").over(Window.partitionBy("_part").orderBy("_mark")) - F.col("_one")
-    rows = _ranged(df.withColumn("_one", counted.cast("long")), order)
-    placed = staged(rows.withColumn("_within", within), "counted")
-    return placed.withColumn(name, _before_range(placed, F.col("_one")) + F.col("_within")).drop("_part", "_mark", "_one", "_within")
+    return placed.withColumn(name, _before_range(placed) + local + 1).drop("_part", "_mark")
 
 
 def shuffle_rows(df: DataFrame, key: str, seed: int = 0, name: str = "shuffle_position") -> DataFrame:
@@ -115,42 +108,63 @@ def neighbour_links(
 ) -> DataFrame:
     """Previous and next ``ident`` of each row in (``day``, ``minute``, ``ident``) order per ``keys``.
 
-    Links run across day boundaries. Rows get their place in the order (``keys``, ``day``,
-    ``minute``, ``ident``) from :func:`number_rows`, which splits the table by ranges of the
-    whole key, so a busy key or day is spread over many tasks. Each row is then sent to its own
-    place and to the places on either side, and one aggregation on the place (three rows per
-    place) gathers a row with its neighbours; a neighbour counts only with the same ``keys``.
-    ``carry`` columns ride along with each row, so callers need no join back to the input.
+    Links run across day boundaries. The table is cut into sorted ranges of the whole order, so a busy
+    key or day is spread over many tasks, and rows are linked as they stream by in their range. Then
+    only the first and last row of each range are handed to the ranges beside it; no other row moves
+    again. ``carry`` columns ride along with each row, so callers need no join back to the input.
     """
-    carry = [c for c in (carry or []) if c not in keys + [day, ident]]
-    order = [F.col(c).asc() for c in keys + [day, minute, ident]]
-    placed = number_rows(df.select(*dict.fromkeys([*keys, day, minute, ident, *carry])), order, "_at")
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(True)
-    row = F.struct(*[F.col(c) for c in keys + [day, ident] + carry])
-    nothing = F.lit(None).cast(placed.select(row.alias("r")).schema["r"].dataType)
-    sent = placed.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("_at"), F.lit(0).alias("_role"), key.alias("_key"), F.col(ident).alias("_id"), row.alias("_row")),
-                F.struct((F.col("_at") + 1).alias("_at"), F.lit(1).alias("_role"), key.alias("_key"), F.col(ident).alias("_id"), nothing.alias("_row")),
-                F.struct((F.col("_at") - 1).alias("_at"), F.lit(2).alias("_role"), key.alias("_key"), F.col(ident).alias("_id"), nothing.alias("_row")),
-            )
-        )
+    kept = list(dict.fromkeys([ident, *keys, day, *(carry or [])]))
+    order = [F.col(c).asc() for c in [*keys, day, minute, ident]]
+    before, after = f"previous_{ident}", f"next_{ident}"
+    ranged = _ranged(df.select(*dict.fromkeys([*kept, minute])), order).select("_part", *kept)
+    nothing = F.lit(None).cast(df.schema[ident].dataType)
+    unlinked = ranged.withColumns({before: nothing, after: nothing})
+    flags = {"_first": F.lit(False), "_last": F.lit(False)}
+    link = partial(_link_range, keys=keys, ident=ident, before=before, after=after)
+    linked = staged(unlinked.mapInArrow(link, unlinked.withColumns(flags).schema), "linked")
+
+    # Two rows of each range reach the driver; what they lack comes back with one row for each range.
+    ends = linked.where("_first or _last").select("_part", "_first", "_last", F.col(ident).alias("_id"), F.struct(F.lit(0), *keys).alias("_key")).collect()
+    firsts, lasts = (sorted((r for r in ends if r[flag]), key=lambda r: r["_part"]) for flag in ("_first", "_last"))
+    met = [(low, high) for low, high in zip(lasts, firsts[1:]) if low["_key"] == high["_key"]]
+    schema = StructType([StructField("_part", LongType()), StructField("_met", df.schema[ident].dataType)])
+    spark = df.sparkSession
+    above = spark.createDataFrame([(high["_part"], low["_id"]) for low, high in met], schema).withColumnsRenamed({"_met": "_above"})
+    below = spark.createDataFrame([(low["_part"], high["_id"]) for low, high in met], schema).withColumnsRenamed({"_met": "_below"})
+    joined = linked.join(F.broadcast(above), "_part", "left").join(F.broadcast(below), "_part", "left")
+    return joined.select(
+        *kept,
+        F.when(F.col("_first"), F.col("_above")).otherwise(F.col(before)).alias(before),
+        F.when(F.col("_last"), F.col("_below")).otherwise(F.col(after)).alias(after),
     )
 
-    def of_role(role: int, col: str) -> Column:
-        return F.max(F.when(F.col("_role") == role, F.col(col)))
-
-    met = sent.groupBy("_at").agg(
-        F.max_by("_row", F.when(F.col("_role") == 0, F.lit(1))).alias("_row"),
-        of_role(0, "_key").alias("_key"),
-        of_role(1, "_key").alias("_prev_key"),
-        of_role(1, "_id").alias("_prev"),
-        of_role(2, "_key").alias("_next_key"),
-        of_role(2, "_id").alias("_next"),
-    ).where(F.col("_key").isNotNull())
-    return met.select(
-        *[F.col("_row")[c].alias(c) for c in [ident] + keys + [day] + carry],
-        F.when(F.col("_prev_key").eqNullSafe(F.col("_key")), F.col("_prev")).alias("previous_" + ident),
-        F.when(F.col("_next_key").eqNullSafe(F.col("_key")), F.col("_next")).alias("next_" + ident),
-    )
+
+def _link_range(batches: Iterator[pa.RecordBatch], keys: list[str], ident: str, before: str, after: str) -> Iterator[pa.RecordBatch]:
+    """Link the rows of one sorted range; mark its first and its last row."""
+
+    def flagged(rows: pa.RecordBatch, first: bool, last: bool) -> pa.RecordBatch:
+        places = np.arange(rows.num_rows)
+        rows = rows.append_column("_first", pa.array((places == 0) & first))
+        return rows.append_column("_last", pa.array((places == rows.num_rows - 1) & last))
+
+    held, first = None, True  # the last row so far waits for the one after it
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        same = pa.array(np.ones(rows.num_rows - 1, dtype=bool))
+        for key in keys:
+            a, b = rows.column(key)[:-1], rows.column(key)[1:]
+            same = pc.and_(same, pc.if_else(pc.is_null(a), pc.is_null(b), pc.fill_null(pc.equal(a, b), False)))
+        ids = rows.column(ident)
+        none = pa.nulls(1, ids.type)
+        previous = pa.concat_arrays([rows.column(before)[:1], pc.if_else(same, ids[:-1], none[0])])
+        following = pa.concat_arrays([pc.if_else(same, ids[1:], none[0]), none])
+        rows = rows.set_column(rows.schema.get_field_index(before), before, previous)
+        rows = rows.set_column(rows.schema.get_field_index(after), after, following)
+        if rows.num_rows > 1:
+            yield flagged(rows[:-1], first, False)
+            first = False
+        held = rows[-1:]
+    if held is not None:
+        yield flagged(held, first, True)

@@ -215,7 +215,8 @@ def calendar_page(
     Fails on a page size below 1 or a page beyond the last one.
     """
     events = stored_events(read_table(spark, root, "calendar_events")).where(F.col("calendar_id") == calendar_id)
-    rows, total = page(events, listing_order(events), page_no, size)
+    narrow = events.select("event_id", "name", "event_date", "from_minute")
+    rows, total = page(narrow, listing_order(narrow), page_no, size)
     return rows.select("position", "event_id", "name", F.lit(total > page_no * size).alias("has_next"))
 
 
@@ -285,7 +286,7 @@ def calendar_statistics_documents(
 ) -> DataFrame:
     """One statistics document per calendar (totals and a day-to-count map), written as JSON."""
     docs = _totals(daily_counts(read_table(spark, root, "calendar_events")), as_of, with_days=True)
-    out = out or output_dir(spark, "calendar_statistics_documents", root, str(as_of))
+    out = out or output_dir(spark, "calendar_statistics_documents", root, str(as_of), tables=["calendar_events"])
     write_documents(docs, out)
     return read_committed(spark, out, "json", schema=docs.schema)
 

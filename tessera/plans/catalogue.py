@@ -91,7 +91,7 @@ def catalogue_clean(spark: SparkSession, root: str, out: str | None = None) -> D
     The table is written once under ``out`` (by default a folder below the session's shared
     folder named for this job and input); the committed table is returned.
     """
-    out = out or output_dir(spark, "catalogue_clean", root)
+    out = out or output_dir(spark, "catalogue_clean", root, tables=["catalogue"])
     write_committed(cleaned(read_table(spark, root, "catalogue")), out)
     return read_committed(spark, out)
 

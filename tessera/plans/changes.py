@@ -20,6 +20,7 @@ stored events, and resolve clashes among patches with the same fold.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,8 @@ from tessera.sources import read_committed, read_table, write_committed
 
 EVENT_COLUMNS = ["event_id", "calendar_id", "name", "date", "from", "to", "location", "description", "last_update"]
 
+TABLES = ["calendar_events", "event_requests"]
+
 
 def _as_of(batch: DataFrame, as_of: dt.datetime | None) -> Column:
     if as_of is not None:
@@ -59,17 +62,12 @@ def _minutes_text(minutes: Column) -> Column:
     return F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))
 
 
-def _commit(spark: SparkSession, out: str, decide, snapshot_of) -> DataFrame:
-    """Write the statuses, then the snapshot built from the committed ones; return the statuses.
-
-    ``decide`` is called only while no statuses are committed, so a finished job does no work.
-    """
-    committed = read_committed(spark, f"{out}/status")
+def _once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table committed at ``path``; it is made only while there is none, so a finished job does no work."""
+    committed = read_committed(spark, path)
     if committed is None:
-        write_committed(decide(), f"{out}/status")
-        committed = read_committed(spark, f"{out}/status")
-    if read_committed(spark, f"{out}/snapshot") is None:
-        write_committed(snapshot_of(committed), f"{out}/snapshot")
+        write_committed(make(), path)
+        committed = read_committed(spark, path)
     return committed
 
 
@@ -92,37 +90,36 @@ def calendar_admit_inserts(
     Writes the request statuses and a new snapshot holding the stored rows plus the admitted
     events; returns ``seq``, ``calendar_id``, ``status`` and ``event_id``.
     """
-    out = out or output_dir(spark, "calendar_admit_inserts", root, str(as_of))
+    out = out or output_dir(spark, "calendar_admit_inserts", root, str(as_of), tables=TABLES)
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
-    return admit_batch(spark, events, requests, _as_of(requests_of(requests, "POST"), as_of), out)
+    stamp = _as_of(requests_of(requests, "POST"), as_of)
+    decided = _once(spark, f"{out}/status", lambda: decide_creations(spark, events, requests, stamp))
+    _once(spark, f"{out}/snapshot", lambda: with_creations(events, decided))
+    return decided.select("seq", "calendar_id", "status", "event_id")
 
 
-def admit_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
-    """Admit the creation requests of ``requests`` into ``events``; commit status and snapshot
-    under ``out`` and return ``seq``, ``calendar_id``, ``status`` and ``event_id``."""
+def decide_creations(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column) -> DataFrame:
+    """The valid creation requests with their status and, for admitted ones, the new id."""
+    return admitted_creations(spark, events, requests).select(
+        "seq", "calendar_id", "status", "event_id", "event_date", "from_minute", "to_minute", "body", stamp.alias("as_of")
+    )
 
-    def decide() -> DataFrame:
-        return admitted_creations(spark, events, requests).select(
-            "seq", "calendar_id", "status", "event_id", "event_date", "from_minute", "to_minute", "body", stamp.alias("as_of")
-        )
 
-    def snapshot(done: DataFrame) -> DataFrame:
-        added = done.where(F.col("status") == "admitted").select(
-            "event_id",
-            "calendar_id",
-            body_field("name").alias("name"),
-            F.date_format("event_date", "dd-MM-yyyy").alias("date"),
-            _minutes_text(F.col("from_minute")).alias("from"),
-            _minutes_text(F.col("to_minute")).alias("to"),
-            F.from_json(body_field("location"), LOCATION_TYPE).alias("location"),
-            body_field("description").alias("description"),
-            F.col("as_of").alias("last_update"),
-        )
-        return events.select(EVENT_COLUMNS).unionByName(added)
-
-    done = _commit(spark, out, decide, snapshot)
-    return done.select("seq", "calendar_id", "status", "event_id")
+def with_creations(events: DataFrame, decided: DataFrame) -> DataFrame:
+    """The calendar with the events of admitted requests."""
+    added = decided.where(F.col("status") == "admitted").select(
+        "event_id",
+        "calendar_id",
+        body_field("name").alias("name"),
+        F.date_format("event_date", "dd-MM-yyyy").alias("date"),
+        _minutes_text(F.col("from_minute")).alias("from"),
+        _minutes_text(F.col("to_minute")).alias("to"),
+        F.from_json(body_field("location"), LOCATION_TYPE).alias("location"),
+        body_field("description").alias("description"),
+        F.col("as_of").alias("last_update"),
+    )
+    return events.select(EVENT_COLUMNS).unionByName(added)
 
 
 def calendar_delete_events(
@@ -133,28 +130,28 @@ def calendar_delete_events(
     Returns ``seq``, ``event_id`` and ``deleted``/``not_found``; writes the statuses and the
     snapshot without the deleted rows.
     """
-    out = out or output_dir(spark, "calendar_delete_events", root, str(as_of))
+    out = out or output_dir(spark, "calendar_delete_events", root, str(as_of), tables=TABLES)
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
-    return delete_batch(spark, events, requests, _as_of(requests_of(requests, "DELETE"), as_of), out)
-
+    stamp = _as_of(requests_of(requests, "DELETE"), as_of)
+    decided = _once(spark, f"{out}/status", lambda: decide_deletes(events, requests, stamp))
+    _once(spark, f"{out}/snapshot", lambda: without_deleted(events, decided))
+    return decided.select("seq", "event_id", "status")
 
-def delete_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
-    """Apply the delete requests of ``requests`` to ``events``; commit status and snapshot under
-    ``out`` and return ``seq``, ``event_id`` and ``status``."""
 
-    def decide() -> DataFrame:
-        deletes = requests_of(requests, "DELETE")
-        stored = events.select("event_id", F.lit(True).alias("_stored"))
-        hits = first_requests(deletes).join(stored, "event_id").select("seq", "_stored")
-        status = F.when(F.col("_stored"), "deleted").otherwise("not_found").alias("status")
-        return deletes.join(hits, "seq", "left").select("seq", "event_id", status, stamp.alias("as_of"))
+def decide_deletes(events: DataFrame, requests: DataFrame, stamp: Column) -> DataFrame:
+    """The delete requests with their status."""
+    deletes = requests_of(requests, "DELETE")
+    stored = events.select("event_id", F.lit(True).alias("_stored"))
+    hits = first_requests(deletes).join(stored, "event_id").select("seq", "_stored")
+    status = F.when(F.col("_stored"), "deleted").otherwise("not_found").alias("status")
+    return deletes.join(hits, "seq", "left").select("seq", "event_id", status, stamp.alias("as_of"))
 
-    def snapshot(done: DataFrame) -> DataFrame:
-        gone = done.where(F.col("status") == "deleted").select("event_id")
-        return events.select(EVENT_COLUMNS).join(gone, "event_id", "left_anti")
 
-    return _commit(spark, out, decide, snapshot).select("seq", "event_id", "status")
+def without_deleted(events: DataFrame, decided: DataFrame) -> DataFrame:
+    """The calendar without the events that were deleted."""
+    gone = decided.where(F.col("status") == "deleted").select("event_id")
+    return events.select(EVENT_COLUMNS).join(gone, "event_id", "left_anti")
 
 
 def first_requests(requests: DataFrame) -> DataFrame:
@@ -271,62 +268,62 @@ def calendar_patch_events(
     Returns ``seq``, ``event_id``, ``status`` and the new date and minutes of updated rows;
     writes the statuses and the snapshot with the updated rows replaced.
     """
-    out = out or output_dir(spark, "calendar_patch_events", root, str(as_of))
+    out = out or output_dir(spark, "calendar_patch_events", root, str(as_of), tables=TABLES)
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
-    return patch_batch(spark, events, requests, _as_of(requests_of(requests, "PATCH"), as_of), out)
+    stamp = _as_of(requests_of(requests, "PATCH"), as_of)
+    decided = _once(spark, f"{out}/status", lambda: decide_patches(events, requests, stamp))
+    _once(spark, f"{out}/snapshot", lambda: with_patches(events, decided))
+    return decided.select("seq", "event_id", "status", "new_date", "new_from_minute", "new_to_minute")
 
 
-def patch_batch(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str) -> DataFrame:
-    """Apply the patch requests of ``requests`` to ``events``; commit status and snapshot under
-    ``out`` and return ``seq``, ``event_id``, ``status`` and the new date and minutes."""
+def decide_patches(events: DataFrame, requests: DataFrame, stamp: Column) -> DataFrame:
+    """The patch requests with their status and, for updated ones, the new fields."""
     ok = F.col("status") == "updated"
+    return decided_patches(events, requests).select(
+        "seq",
+        "event_id",
+        "status",
+        F.when(ok, F.col("event_date")).alias("new_date"),
+        F.when(ok, F.col("from_minute")).alias("new_from_minute"),
+        F.when(ok, F.col("to_minute")).alias("new_to_minute"),
+        *[F.when(ok, F.col(f"new_{c}")).alias(f"new_{c}") for c in ["name", "location", "description"]],
+        stamp.alias("as_of"),
+    )
 
-    def decide() -> DataFrame:
-        return decided_patches(events, requests).select(
-            "seq",
-            "event_id",
-            "status",
-            F.when(ok, F.col("event_date")).alias("new_date"),
-            F.when(ok, F.col("from_minute")).alias("new_from_minute"),
-            F.when(ok, F.col("to_minute")).alias("new_to_minute"),
-            *[F.when(ok, F.col(f"new_{c}")).alias(f"new_{c}") for c in ["name", "location", "description"]],
-            stamp.alias("as_of"),
-        )
 
-    def snapshot(done: DataFrame) -> DataFrame:
-        changes = done.where(F.col("status") == "updated").select(
-            "event_id",
-            F.col("new_name").alias("_name"),
-            F.date_format("new_date", "dd-MM-yyyy").alias("_date"),
-            _minutes_text(F.col("new_from_minute")).alias("_from"),
-            _minutes_text(F.col("new_to_minute")).alias("_to"),
-            F.col("new_location").alias("_location"),
-            F.col("new_description").alias("_description"),
-            F.col("as_of").alias("_last_update"),
-        )
-        joined = events.select(EVENT_COLUMNS).join(changes, "event_id", "left")
-        hit = F.col("_date").isNotNull()
-        return joined.select(
-            "event_id",
-            "calendar_id",
-            *[F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in EVENT_COLUMNS[2:]],
-        )
-
-    done = _commit(spark, out, decide, snapshot)
-    return done.select("seq", "event_id", "status", "new_date", "new_from_minute", "new_to_minute")
+def with_patches(events: DataFrame, decided: DataFrame) -> DataFrame:
+    """The calendar with the new fields of updated events."""
+    changes = decided.where(F.col("status") == "updated").select(
+        "event_id",
+        F.col("new_name").alias("_name"),
+        F.date_format("new_date", "dd-MM-yyyy").alias("_date"),
+        _minutes_text(F.col("new_from_minute")).alias("_from"),
+        _minutes_text(F.col("new_to_minute")).alias("_to"),
+        F.col("new_location").alias("_location"),
+        F.col("new_description").alias("_description"),
+        F.col("as_of").alias("_last_update"),
+    )
+    hit = F.col("_date").isNotNull()
+    return events.select(EVENT_COLUMNS).join(changes, "event_id", "left").select(
+        "event_id", "calendar_id", *[F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in EVENT_COLUMNS[2:]]
+    )
 
 
 def apply_batch(
     spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Delete, patch and admit in turn, each on the snapshot before it; the statuses of each.
+    """Delete, patch and admit in turn, each on the calendar that the step before left; the statuses of each.
 
-    The calendar after all three is the committed table ``<out>/creations/snapshot``.
+    Each step commits only what it decided. The calendar between the steps is the stored one with these
+    few changes applied on reading; it is written once, after all three, as ``<out>/creations/snapshot``.
     """
-    deleted = delete_batch(spark, events, requests, stamp, f"{out}/deletes")
-    patched = patch_batch(spark, read_committed(spark, f"{out}/deletes/snapshot"), requests, stamp, f"{out}/patches")
-    created = admit_batch(spark, read_committed(spark, f"{out}/patches/snapshot"), requests, stamp, f"{out}/creations")
+    deleted = _once(spark, f"{out}/deletes/status", lambda: decide_deletes(events, requests, stamp))
+    left = without_deleted(events, deleted)
+    patched = _once(spark, f"{out}/patches/status", lambda: decide_patches(left, requests, stamp))
+    moved = with_patches(left, patched)
+    created = _once(spark, f"{out}/creations/status", lambda: decide_creations(spark, moved, requests, stamp))
+    _once(spark, f"{out}/creations/snapshot", lambda: with_creations(moved, created))
     return deleted, patched, created
 
 
@@ -337,7 +334,7 @@ def calendar_snapshot_history(spark: SparkSession, root: str, out: str | None =
     further version by :func:`apply_batch`, kept below ``<out>/version-<n>``. A run that was
     stopped goes on after the last step it committed, so versions never change.
     """
-    out = out or output_dir(spark, "calendar_snapshot_history", root)
+    out = out or output_dir(spark, "calendar_snapshot_history", root, tables=TABLES)
     requests = read_table(spark, root, "event_requests").withColumn("week", F.date_trunc("week", "received_at").cast("date"))
     weeks = [r["week"] for r in requests.select("week").distinct().orderBy("week").collect()]
     write_committed(read_table(spark, root, "calendar_events"), f"{out}/version-0")
@@ -364,15 +361,14 @@ def calendar_batch_changes(
 ) -> DataFrame:
     """Apply one mixed batch of requests in turn: deletes, then patches, then creations.
 
-    Each step reads the snapshot the step before committed, so patches see the calendar
-    without the deleted rows, and creations see it with the patches applied (freed ids are
-    reused, moved events block their new slots). Every step commits its statuses and snapshot
-    under ``out`` (``deletes``, ``patches``, ``creations``); the last snapshot is the new
-    calendar. All steps are stamped with one as-of time, by default the latest ``received_at``
+    Each step reads the calendar as the step before left it, so patches see it without the deleted
+    rows, and creations see it with the patches applied (freed ids are reused, moved events block
+    their new slots). Every step commits its statuses under ``out`` (``deletes``, ``patches``,
+    ``creations``); the new calendar is written once, after the last one. All steps are stamped with one as-of time, by default the latest ``received_at``
     of the batch. Returns ``seq``, ``op``, ``event_id`` and ``status`` for every request; a
     creation that fails validation has that failure as its status.
     """
-    out = out or output_dir(spark, "calendar_batch_changes", root, str(as_of))
+    out = out or output_dir(spark, "calendar_batch_changes", root, str(as_of), tables=TABLES)
     requests = read_table(spark, root, "event_requests")
     batch = requests.where(F.col("op").isin("DELETE", "PATCH", "POST"))
     stamp = _as_of(batch, as_of)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def event_documents(spark: SparkSession, root: str, as_of: dt.date = AS_OF, out:
             _event_link("next_event_id").alias("next"),
         ).alias("_links"),
     )
-    out = out or output_dir(spark, "event_documents", root, str(as_of))
+    out = out or output_dir(spark, "event_documents", root, str(as_of), tables=["calendar_events", "public_holidays", "forecast_payloads"])
     write_documents(docs, out)
     return read_committed(spark, out, "json", schema=docs.schema)
 
@@ -62,11 +63,13 @@ def listing_pages(events: DataFrame, order: str, size: int, fields: str) -> Data
     if unknown:
         raise ValueError(f"unknown field(s): {', '.join(unknown)}")
     parsed = stored_events(events)
-    by = parse_sort_spec(order, sort_keys(parsed)) + [F.col("event_id").asc()]
-    placed = number_rows(parsed, by)
     item = F.struct(*[F.col(LISTED_FIELDS[f]).alias(f) for f in shown])
+    # Only the fields shown and the keys of the order are sorted and written.
+    keys = parse_sort_spec(order, {name: F.col(f"key_{name}") for name in sort_keys(parsed)})
+    sorted_on = {f"key_{name}": key for name, key in sort_keys(parsed).items() if re.search(rf"[+-]{name}(,|$)", order)}
+    placed = number_rows(parsed.select("event_id", item.alias("item"), *[key.alias(name) for name, key in sorted_on.items()]), [*keys, F.col("event_id").asc()])
     pages = (
-        placed.select((F.floor((F.col("position") - 1) / size) + 1).alias("page"), F.struct("position", item.alias("item")).alias("event"))
+        placed.select((F.floor((F.col("position") - 1) / size) + 1).alias("page"), F.struct("position", "item").alias("event"))
         .groupBy("page")
         .agg(F.transform(F.array_sort(F.collect_list("event")), lambda e: e["item"]).alias("events"))
     )
@@ -95,7 +98,7 @@ def calendar_listing(
     A page number out of range is an error. See :func:`listing_pages` for the other parameters.
     """
     pages = listing_pages(read_table(spark, root, "calendar_events"), order, size, fields)
-    out = out or output_dir(spark, "calendar_listing", root, order, size, fields)
+    out = out or output_dir(spark, "calendar_listing", root, order, size, fields, tables=["calendar_events"])
     write_documents(pages, out)
     written = read_committed(spark, out, "json", schema=pages.schema)
     if page_no is None:

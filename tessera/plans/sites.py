@@ -98,7 +98,7 @@ def revenue_predictions(spark: SparkSession, root: str) -> DataFrame:
 def atm_revenue_prediction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Predicted revenue of each test site, also written as delimited text in site order."""
     predictions = revenue_predictions(spark, root).select("site_id", "predicted_revenue")
-    write_ordered_delimited(predictions, out or output_dir(spark, "atm_revenue_prediction", root), ["site_id"], ["predicted_revenue"])
+    write_ordered_delimited(predictions, out or output_dir(spark, "atm_revenue_prediction", root, tables=["atm_sites"]), ["site_id"], ["predicted_revenue"])
     return predictions
 
 
@@ -159,7 +159,7 @@ def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
 def atm_rating_prediction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Predicted rating of each test site, also written as delimited text in site order."""
     predictions = rating_predictions(spark, root).select("site_id", "predicted_rating")
-    write_ordered_delimited(predictions, out or output_dir(spark, "atm_rating_prediction", root), ["site_id"], ["predicted_rating"])
+    write_ordered_delimited(predictions, out or output_dir(spark, "atm_rating_prediction", root, tables=["atm_sites"]), ["site_id"], ["predicted_rating"])
     return predictions
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import classify_direction, directional_ratio, round_half_even
 from tessera.operators.aggregate import conditional_counts, pivot_counts
-from tessera.operators.columns import quoted
+from tessera.operators.columns import quoted, row_digest
 from tessera.operators.ordering import top_k
 from tessera.sources import read_table
 
@@ -177,8 +177,10 @@ def _route_months(spark: SparkSession, root: str) -> DataFrame:
     seats = read_table(spark, root, "seat_rows").where(
         F.col("port_region").isNotNull() & F.col("in_out").isNotNull()
     )
-    # Rows sent twice count once. They meet on the keys by which seats are then grouped.
-    seats = seats.repartition("year", "month", "australian_city", "international_city").distinct()
+    # Rows sent twice count once. Only keys, seats and a digest of the whole row move; equal rows meet
+    # on the keys by which seats are then grouped.
+    needed = ["year", "month", "australian_city", "international_city", "port_country", "port_region", "in_out", "max_seats"]
+    seats = seats.select(*needed, *row_digest(seats)).repartition(*needed[:4]).distinct()
     seat_groups = seats.groupBy(
         "year", "month", "australian_city", "international_city", "port_country", "port_region", "in_out"
     ).agg(F.sum("max_seats").alias("_seats"), F.count("max_seats").alias("_n"))

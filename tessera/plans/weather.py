@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions import format_label, is_json, outer_ring, parse_geo_point
 from tessera.plans.calendar import AS_OF, calendar_context, first_suburb, neighbours, stored_events
 from tessera.session import output_dir
-from tessera.sources import read_table, write_committed
+from tessera.sources import read_committed, read_table, write_committed
 
 STEP_TYPE = "array<struct<timepoint:int,weather:string,rh2m:string,temp2m:int>>"
 DAY_TYPE = "array<struct<date:int,weather:string,temp2m:struct<max:int,min:int>>>"
@@ -33,20 +33,24 @@ def _series(series_type: str) -> Column:
 def _unnest(spark: SparkSession, root: str, job: str, product: str, series_type: str, out: str | None) -> DataFrame:
     """One row per element of each distinct document's series; documents without one are set aside.
 
-    Texts are parsed where they are read. Only the series of good documents and the texts of bad
-    ones are shuffled to drop repeated deliveries.
+    Every text is parsed once, where it is read. One pass writes both parts of the result under
+    ``out``: the series of good documents as ``part=good``, the texts of others as ``part=quarantine``.
     """
     payloads = read_table(spark, root, "forecast_payloads").where(F.col("product") == product)
-    series = _series(series_type)
-    bad = payloads.where(series.isNull()).select("payload_id", "payload").dropDuplicates(["payload_id"])
-    write_committed(bad, out or output_dir(spark, job + "_quarantine", root))
-    docs = payloads.select("payload_id", "location_name", "init", series.alias("series")).dropDuplicates(["payload_id"])
+    parsed = payloads.select("payload_id", "location_name", "init", _series(series_type).alias("series"), "payload")
+    bad = F.col("series").isNull()
+    parted = parsed.select(
+        *parsed.columns[:-1], F.when(bad, F.col("payload")).alias("payload"), F.when(bad, "quarantine").otherwise("good").alias("part")
+    ).dropDuplicates(["payload_id"])
+    out = out or output_dir(spark, job, root, tables=["forecast_payloads"])
+    write_committed(parted, out, partition_by=["part"])
+    docs = read_committed(spark, out, schema=parted.schema).where("part = 'good'")
     return docs.select("payload_id", "location_name", "init", F.posexplode("series").alias("position", "item"))
 
 
-def forecast_steps(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+def forecast_steps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per step of each hourly-step document; unparsable documents go to quarantine."""
-    steps = _unnest(spark, root, "forecast_steps", "civil", STEP_TYPE, quarantine)
+    steps = _unnest(spark, root, "forecast_steps", "civil", STEP_TYPE, out)
     return steps.select(
         "payload_id",
         "location_name",
@@ -59,9 +63,9 @@ def forecast_steps(spark: SparkSession, root: str, quarantine: str | None = None
     )
 
 
-def forecast_days(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+def forecast_days(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per day of each daily document with its temperature range; bad documents quarantined."""
-    days = _unnest(spark, root, "forecast_days", "civillight", DAY_TYPE, quarantine)
+    days = _unnest(spark, root, "forecast_days", "civillight", DAY_TYPE, out)
     return days.select(
         "payload_id",
         "location_name",

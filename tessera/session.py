@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera import __version__
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -41,20 +42,35 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def table_state(spark: SparkSession, root: str) -> str:
-    """A short name for the files now below ``root``: it changes with any path, size or time."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+@functools.cache
+def code_digest() -> str:
+    """A digest of the library's own source files: it changes with any line of code."""
+    digest = hashlib.sha1()
+    waiting = [resources.files("tessera")]
+    while waiting:
+        for item in sorted(waiting.pop().iterdir(), key=lambda i: i.name):
+            if item.is_dir():
+                waiting.append(item)
+            elif item.name.endswith((".py", ".sql")):
+                digest.update(item.name.encode() + item.read_bytes())
+    return digest.hexdigest()
+
+
+def table_state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short name for the files now at ``paths``: it changes with any path, size or time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     facts = F.xxhash64("path", "length", F.col("modificationTime").cast("double"))
     return str(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(facts), F.sum("length")).first()))
 
 
-def output_dir(spark: SparkSession, job: str, root: str, *parameters: object) -> str:
-    """The output folder of a batch job over the tables now below ``root``.
+def output_dir(spark: SparkSession, job: str, root: str, *parameters: object, tables: Sequence[str] = ()) -> str:
+    """The output folder of a batch job that reads ``tables`` below ``root``, or all files there.
 
-    A job that was stopped, or that has finished, finds its folder again as long as the tables,
-    the parameters and the version of this library stay the same. Changed tables get a new one.
+    A job that was stopped, or that has finished, finds its folder again as long as the tables it
+    reads, its parameters and the code of this library stay the same. Any change gives a new one.
     """
-    return job_dir(spark, job, root, table_state(spark, root), *parameters)
+    paths = [f"{root.rstrip('/')}/{table}.parquet" for table in tables] or [root]
+    return job_dir(spark, job, root, table_state(spark, paths), code_digest(), *parameters)
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
@@ -63,5 +79,4 @@ def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     The same job over the same inputs and parameters maps to the same folder, so a rerun
     after a stop finds the result it committed before instead of writing a second one.
     """
-    digest = hashlib.sha1(repr((__version__,) + inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tessera/{job}/{digest}"
+    return f"{shared_dir(spark)}/tessera/{job}/{hashlib.sha1(repr(inputs).encode('utf-8')).hexdigest()[:16]}"

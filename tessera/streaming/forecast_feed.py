@@ -1,36 +1,21 @@
 """Keep the latest forecast document per place, product and issue from the feed stream.
 
-The keyed table is log-structured. Each micro-batch reduces its rows to one winner per key
-(latest ``fetched_at``, then largest ``payload_id``) and commits only those winners as a
-delta version, so a batch costs what its own rows cost, however large the table has grown.
-Every :data:`COMPACT_EVERY` batches a full version is committed: the newest full version and
-the deltas after it, reduced by the same rule. The table is always the newest full version
-plus the deltas after it, reduced once more when read.
-
-Versions are committed folders (see :mod:`tessera.sources.committed`) named by micro-batch
-id, so a batch replayed after a stop finds its versions committed and writes nothing. The
-rule is associative and commutative, so redelivered copies and late rows that lose it change
-nothing, and the table is the same however the feed is split, batched or restarted.
+The stream appends every delivery to a table through Spark's file sink, whose log makes each batch
+count once however often a run is stopped. The latest row of each key is chosen on reading. The rule
+does not depend on the order of rows, so late rows and repeated deliveries change nothing.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import job_dir
-from tessera.sources import write_committed
-from tessera.sources.committed import marker_files
 from tessera.sources.tables import stream_table
 
 KEY = ["location_name", "product", "init"]
 COLUMNS = KEY + ["payload_id", "fetched_at", "payload"]
 
-# A full version is committed after every this many micro-batches.
-COMPACT_EVERY = 16
-
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per key: the latest fetch, ties by the largest payload id."""
@@ -38,62 +23,23 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(best.alias("_row")).select("_row.*")
 
 
-_VERSION_MARKER = re.compile(r"/(full|delta)/v=([0-9]+)/_commits/([^/]+)/[^/]+$")
-
-
-def _version(base: str, kind: str, batch_id: int) -> str:
-    return f"{base}/{kind}/v={batch_id:012d}"
-
-
-def committed_versions(spark: SparkSession, base: str) -> list[tuple[str, int, str]]:
-    """(kind, batch id, data folder) of every committed version under ``base``.
-
-    The commit markers are listed on the driver (file names only, no Spark job); the earliest
-    marker of a version names its data folder.
-    """
-    found: dict[tuple[str, int], str] = {}
-    for path in marker_files(spark, f"{base}/*/v=*/_commits/*"):
-        m = _VERSION_MARKER.search(path)
-        if m:
-            key = (m.group(1), int(m.group(2)))
-            found[key] = min(found.get(key, m.group(3)), m.group(3))
-    return sorted((kind, v, f"{_version(base, kind, v)}/{attempt}") for (kind, v), attempt in found.items())
-
-
-def keyed_table(spark: SparkSession, base: str, schema, upto: int | None = None) -> DataFrame | None:
-    """The keyed table as of batch ``upto`` (all batches when ``None``), or ``None`` if empty."""
-    versions = [v for v in committed_versions(spark, base) if upto is None or v[1] <= upto]
-    fulls = [v for v in versions if v[0] == "full"]
-    since = max((v[1] for v in fulls), default=-1)
-    parts = [max(fulls, key=lambda v: v[1])[2]] if fulls else []
-    parts += [folder for kind, v, folder in versions if kind == "delta" and v > since]
-    if not parts:
-        return None
-    return latest_per_key(spark.read.schema(schema).parquet(*parts).select(*COLUMNS))
-
-
 def forecast_feed_latest(
     spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream ``forecast_payloads`` into the latest-document-per-key table and return it."""
+    """Stream ``forecast_payloads`` into a table of deliveries and return the latest row per key.
+
+    Processes everything available, then stops; run it again to pick up files that arrived since.
+    ``out`` holds the table (``table/``) and the query checkpoint (``checkpoint/``).
+    """
     out = out or job_dir(spark, "forecast_feed_latest", root)
-    base = f"{out}/table"
     feed = stream_table(spark, root, "forecast_payloads", files_per_batch).select(*COLUMNS)
-    schema = feed.schema
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_committed(latest_per_key(batch), _version(base, "delta", batch_id))
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            write_committed(keyed_table(batch.sparkSession, base, schema, batch_id), _version(base, "full", batch_id))
-
     query = (
-        feed.writeStream.foreachBatch(merge)
+        feed.writeStream.format("parquet")
+        .option("path", f"{out}/table")
         .option("checkpointLocation", f"{out}/checkpoint")
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    table = keyed_table(spark, base, schema)
-    if table is None:
-        return spark.createDataFrame([], schema)
-    return table
+    return latest_per_key(spark.read.schema(feed.schema).parquet(f"{out}/table"))

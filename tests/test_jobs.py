@@ -79,10 +79,10 @@ def test_rating_prediction_written_in_site_order(spark):
 def test_quarantine_holds_unparsable_payloads(spark, job, product):
     root = data_root("sf0.01")
     out = tempfile.mkdtemp(prefix="quarantine-")
-    steps = getattr(weather, job)(spark, root, quarantine=out)
-    bad = read_committed(spark, out)
-    assert bad.columns == ["payload_id", "payload"]
-    ids = {r.payload_id for r in bad.collect()}
+    steps = getattr(weather, job)(spark, root, out=out)
+    bad = read_committed(spark, out).where("part = 'quarantine'").collect()
+    assert all(r.payload is not None and r.series is None for r in bad)
+    ids = {r.payload_id for r in bad}
     want = {
         r[0]
         for r in duck(root).execute(

@@ -24,7 +24,7 @@ from tessera.operators.models import (
     regression_metrics,
 )
 from tessera.operators.neighbours import fit_cells, nearest_neighbours
-from tessera.operators.ordering import count_before, neighbour_links, number_rows, page, parse_sort_spec, shuffle_rows
+from tessera.operators.ordering import neighbour_links, number_rows, page, parse_sort_spec, shuffle_rows
 
 
 def test_admission_is_a_fold(spark):
@@ -57,6 +57,16 @@ def test_allocate_ids_fills_gaps(spark):
     assert got == [(10, 2), (20, 4), (30, 5)]
 
 
+def test_ids_come_from_blocks_with_gaps(spark):
+    # Three full blocks but for a few gaps, ids far beyond them, and rows without an id or with one twice.
+    gaps = {5, 32_767, 32_768, 70_000, 98_303}
+    ids = [i for i in range(98_304) if i not in gaps] + [10**12, 7, None, -3]
+    used = spark.createDataFrame([(i,) for i in ids], "event_id long")
+    new = spark.range(40_000).withColumnRenamed("id", "seq")
+    got = [r.new_id for r in allocate_ids(spark, used, new, "seq").orderBy("seq").collect()]
+    assert got == sorted(gaps) + list(range(98_304, 98_304 + 40_000 - len(gaps)))
+
+
 def test_allocate_ids_match_brute_force_with_sparse_ids(spark):
     rng = random.Random(5)
     ids = [rng.randrange(60) for _ in range(50)] + [-3, -1, 10**15]
@@ -152,14 +162,6 @@ def test_pages_match_the_sorted_rows(spark):
         assert sorted((r.position, r.event_id) for r in got.collect()) == want[10 * page_no - 10 : 10 * page_no]
 
 
-def test_count_before_counts_over_the_whole_order(spark):
-    rng = random.Random(3)
-    rows = [(i, rng.randrange(9), rng.random() < 0.4) for i in range(200)]
-    df = spark.createDataFrame(rows, "id long, v int, wanted boolean").repartition(5)
-    got = {r.id: r.n for r in count_before(df, [F.col("v").asc(), F.col("id").asc()], F.col("wanted"), "n").collect()}
-    assert got == {i: sum(w for j, u, w in rows if (u, j) < (v, i)) for i, v, _ in rows}
-
-
 def test_sort_spec_errors(spark):
     keys = {"date": F.col("d"), "name": F.col("n")}
     assert len(parse_sort_spec("+date,-name", keys)) == 2

@@ -11,7 +11,6 @@ from compare import duck, rows_of_duck, rows_of_spark
 from conftest import data_root
 from tessera.plans.sql import reference_sql
 from tessera.sources import read_table
-from tessera.streaming import forecast_feed
 from tessera.streaming.forecast_feed import forecast_feed_latest
 from tessera.streaming.request_log import request_log_stream
 
@@ -49,16 +48,3 @@ def test_forecast_feed_survives_restarts(spark):
     want = rows_of_duck(duck(root), reference_sql("forecast_feed_latest"))
     assert rows_of_spark(result) == want
     assert rows_of_spark(again) == want
-
-
-def test_forecast_feed_compacts_to_the_same_table(spark, monkeypatch):
-    monkeypatch.setattr(forecast_feed, "COMPACT_EVERY", 2)
-    root = data_root("odd")
-    folder, table, slices = split_table(spark, root, "forecast_payloads", 5)
-    out = tempfile.mkdtemp(prefix="feed-compact-")
-    for part in slices:
-        part.coalesce(1).write.mode("append").parquet(table)
-    result = forecast_feed_latest(spark, folder, out=out, files_per_batch=1)
-    kinds = [kind for kind, _, _ in forecast_feed.committed_versions(spark, f"{out}/table")]
-    assert kinds.count("delta") == 5 and kinds.count("full") == 2
-    assert rows_of_spark(result) == rows_of_duck(duck(root), reference_sql("forecast_feed_latest"))

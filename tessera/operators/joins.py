@@ -62,7 +62,7 @@ def overlap_counts(
 
     Intervals are half-open, non-empty and in minutes of a day. No pairs are formed: what
     overlaps ``[s, e)`` has started before ``e`` and not ended by ``s``, and those two numbers
-    come from running totals, one array of at most 1,440 minutes per key.
+    come from running totals, at most 1,440 steps per key.
     """
     ls, le = left_span
     rs, re_ = right_span
@@ -78,20 +78,12 @@ def overlap_counts(
     )
     minutes = points.groupBy(*keys, "_at").agg(F.sum("_started").alias("_started"), F.sum("_ended").alias("_ended"))
     so_far = Window.partitionBy(*keys).orderBy("_at")
-    step = F.struct(
-        "_at",
-        F.sum("_started").over(so_far).alias("started"),
-        F.sum("_ended").over(so_far).alias("ended"),
-        (F.coalesce(F.lead("_at").over(so_far), F.lit(DAY_MINUTES)) - F.col("_at")).alias("minutes"),
-    )
-    days = minutes.select(*keys, step.alias("_step")).groupBy(*keys).agg(F.array_sort(F.collect_list("_step")).alias("_steps"))
+    step = F.struct("_at", F.sum("_started").over(so_far).alias("started"), F.sum("_ended").over(so_far).alias("ended"))
+    totals = minutes.select(*keys, step.alias("_step")).groupBy(*keys).agg(F.collect_list("_step").alias("_steps"))
 
-    def by_minute(total: str) -> Column:
-        return F.flatten(F.transform("_steps", lambda s: F.array_repeat(s[total], s["minutes"])))
+    def total(name: str, until: Column) -> Column:
+        """The running total at the last step up to ``until``, which is the largest one."""
+        return F.coalesce(F.array_max(F.transform(F.filter("_steps", lambda s: s["_at"] <= until), lambda s: s[name])), none)
 
-    totals = days.select(
-        *keys, F.get("_steps", 0)["_at"].alias("_first"), by_minute("started").alias("_started"), by_minute("ended").alias("_ended")
-    )
-    started = F.coalesce(F.get("_started", F.col(le) - 1 - F.col("_first")), none)
-    ended = F.coalesce(F.get("_ended", F.col(ls) - F.col("_first")), none)
-    return left.join(totals, keys, "left").select(*[F.col(c) for c in left.columns], (started - ended).alias(name))
+    overlaps = total("started", F.col(le) - 1) - total("ended", F.col(ls))
+    return left.join(totals, keys, "left").select(*[F.col(c) for c in left.columns], overlaps.alias(name))

@@ -230,7 +230,9 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
     checked = staged(parsed.withColumns(facts), "checked-patches")
     open_ = checked.where(F.col("_pre").isNull())
     # An event may keep or move within the slot it has now.
-    clear = overlap_counts(open_, slots(events), KEYS, SPAN, SPAN, "clashes").where(F.col("clashes") == F.col("_own")).drop("clashes")
+    counted = overlap_counts(open_.select("seq", *KEYS, *SPAN, "_own", "_bad_key"), slots(events), KEYS, SPAN, SPAN, "clashes")
+    # Written, since three parts of the decision read it.
+    clear = staged(counted.where(F.col("clashes") == F.col("_own")).drop("clashes", "_own"), "clear-patches")
     folded = admit_in_order(clear.where(~F.col("_bad_key")), KEYS, "seq", ("from_minute", "to_minute"))
     updated = folded.where("admitted").select("seq", *KEYS, "from_minute", "to_minute")
     keyed = clear.where(F.col("_bad_key")).select(

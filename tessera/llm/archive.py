@@ -7,6 +7,7 @@ anew on every read and compared with the name they are stored under.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +19,21 @@ from tessera.session import shared_dir
 REVISIT_BYTES = 100
 
 
-def _header(kind: Column) -> Column:
+# What a revisit record stands for, by the standard's name.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def _header(kind: Column, written: dt.datetime) -> Column:
     """The header block of a record, up to and with the empty line that ends it."""
+    breaks = F.col("url").rlike(r"[\r\n]")
     fields = [
         ("WARC-Type", kind),
         ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
-        # Line breaks would end the field.
-        ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "%0A")),
+        ("WARC-Date", F.lit(written.strftime("%Y-%m-%dT%H:%M:%SZ"))),
+        # Line breaks would end the field, so a url that holds some is also kept in a field of its own.
+        ("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
+        ("Exact-URL-Base64", F.when(breaks, F.regexp_replace(F.base64(F.encode("url", "UTF-8")), r"\s", ""))),
+        ("WARC-Profile", F.when(kind == "revisit", SAME_PAYLOAD)),
         ("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         ("Content-Length", F.when(kind == "revisit", F.lit(0)).otherwise(F.col("payload_bytes"))),
@@ -33,14 +42,15 @@ def _header(kind: Column) -> Column:
     return F.concat(F.lit("WARC/1.1\r\n"), *[F.coalesce(line, F.lit("")) for line in lines], F.lit("\r\n"))
 
 
-def write_archive(pages: DataFrame, path: str | None = None) -> str:
+def write_archive(pages: DataFrame, path: str | None = None, written: dt.datetime | None = None) -> str:
     """Archive one record per row of ``pages`` (``page_id, url, html``) and return the folder.
 
     The payload is the html in UTF-8; null is empty. Of the records with equal payloads of at
     least ``REVISIT_BYTES`` bytes, the one with the smallest ``page_id`` is a response and the
     others are revisits that refer to it. Records of smaller payloads, and repeated rows with
     that smallest id, are all responses. A null url leaves its header field out. Other columns
-    are not archived. ``path`` defaults to a new folder below the shared folder.
+    are not archived. ``path`` defaults to a new folder below the shared folder, ``written`` (the date
+    of all records, in UTC) to now.
 
     Only digests and ids are shuffled to find the first record of a payload, with a map-side
     minimum, so one payload that most pages share stays cheap; bytes are shuffled once.
@@ -55,11 +65,12 @@ def write_archive(pages: DataFrame, path: str | None = None) -> str:
     records.select("payload_digest", "payload").dropDuplicates(["payload_digest"]).write.parquet(f"{path}/payloads")
     first = records.groupBy("payload_digest").agg(F.min("page_id").alias("first_id"))
     repeats = (F.col("page_id") > F.col("first_id")) & (F.col("payload_bytes") >= REVISIT_BYTES)
+    kind = F.when(repeats, "revisit").otherwise("response")
     headers = (
         records.drop("payload")
         .join(first, "payload_digest")
         .withColumn("refers_to", F.when(repeats, F.col("first_id")))
-        .select("payload_digest", _header(F.when(repeats, "revisit").otherwise("response")).alias("header"))
+        .select("payload_digest", _header(kind, written or dt.datetime.now(dt.timezone.utc)).alias("header"))
     )
     headers.write.parquet(f"{path}/headers")
     return path
@@ -92,7 +103,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         .join(payloads, "payload_digest")
         .select(
             field("WARC-Record-ID", "<urn:page:(-?[0-9]+)>").cast("long").alias("page_id"),
-            field("WARC-Target-URI", "([^\r\n]*)").alias("url"),
+            F.coalesce(F.decode(F.unbase64(field("Exact-URL-Base64", "([^\r\n]*)")), "UTF-8"), field("WARC-Target-URI", "([^\r\n]*)")).alias("url"),
             field("WARC-Type", "([a-z]+)").alias("record_type"),
             field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"),
             field("WARC-Payload-Digest", "sha256:([0-9a-f]{64})").alias("payload_digest"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import pickle
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,8 +22,10 @@ from tessera.llm.common import text_or_empty
 
 # Items go to the tasks in blocks of about this many characters; each block is one pass.
 BLOCK_CHARS = 1_000_000
-# Items with fewer letters and digits are too short to tell a leak from ordinary language.
-LEAST_CHARS = 20
+# Shorter items must stand in a text as they are, between word boundaries where their script has them.
+LEAST_EDITED_CHARS = 20
+# Characters of scripts that put no blanks between words, such as Thai, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain_text(column: str = "text") -> Column:
@@ -65,7 +68,7 @@ def _piece_finder(block: bytes):
     pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
     budgets = []
     for number, (_, text) in enumerate(items):
-        budget = int(len(text) * rate)
+        budget = int(len(text) * rate) if len(text) >= LEAST_EDITED_CHARS else 0
         budgets.append(budget)
         cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
         for start, end in zip(cuts, cuts[1:]):
@@ -77,6 +80,13 @@ def _piece_finder(block: bytes):
     return items, budgets, finder
 
 
+def _stands_alone(item: str, text: str, start: int) -> bool:
+    """Whether ``item``, found at ``start``, is cut off from the words beside it."""
+    end = start + len(item)
+    before = start == 0 or text[start - 1] == " " or _UNSPACED.match(item[0])
+    return bool(before and (end == len(text) or text[end] == " " or _UNSPACED.match(item[-1])))
+
+
 def leaks_in(text: str, block: bytes) -> list[tuple[int, int, int]]:
     """``(item_id, edits, end)`` of the first match of each item in a plain text."""
     items, budgets, finder = _piece_finder(block)
@@ -90,6 +100,8 @@ def leaks_in(text: str, block: bytes) -> list[tuple[int, int, int]]:
             if number in found or any(abs(start - other) <= budget for other in compared[number][-4:]):
                 continue
             item_id, item = items[number]
+            if len(item) < LEAST_EDITED_CHARS and not _stands_alone(item, text, start):
+                continue
             begin = max(0, start - 2 * budget)
             edits, end = best_match(item, text[begin : max(0, start + len(item) + 2 * budget)])
             compared[number].append(start)
@@ -104,13 +116,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.08) -> D
     ``docs`` holds ``doc_id, text``, ``items`` holds ``item_id, text``. Both texts are compared
     as lower-case letters and digits with single blanks, so case, punctuation and line breaks do
     not hide an item. Returns ``doc_id, item_id, edits, item_chars, end_char`` (counted in that
-    plain text). Null or empty texts, and items with fewer than ``LEAST_CHARS`` characters of
-    plain text, match nothing. Repeated documents are each reported. Other columns are ignored.
+    plain text). Null or empty texts and items match nothing. An item with fewer than
+    ``LEAST_EDITED_CHARS`` characters of plain text is found only as it stands, as whole words;
+    ``item_chars`` lets a caller leave such items out. Repeated documents are each reported. Other columns are ignored.
 
     The benchmark is the query set: it goes to the tasks in blocks of bounded size, one pass over
     the documents for each block; documents are neither shuffled nor paired.
     """
-    plain = items.select("item_id", plain_text().alias("text")).where(F.length("text") >= LEAST_CHARS).distinct()
+    plain = items.select("item_id", plain_text().alias("text")).where(F.length("text") > 0).distinct()
     chars = plain.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
     schema = "doc_id long, item_id long, edits int, item_chars int, end_char int"

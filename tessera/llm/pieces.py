@@ -2,8 +2,8 @@
 
 Byte-pair tokenizers split a text into pre-tokens before they merge anything. A blank that is
 followed by a word always begins a pre-token, other white space before a word always forms one,
-and a full stop or comma after a letter begins one. Parts cut there are tokenized apart with the same result as in their text, and natural text
-repeats most of them.
+and a full stop or comma after a letter begins one. Parts cut there are tokenized apart with the
+same result as in their text, and natural text repeats most of them. No cut depends on another text.
 """
 
 from __future__ import annotations
@@ -65,7 +65,9 @@ def cut_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     if data is None or ends[-1] == ends[0]:
         return pa.array([], pa.large_string()), np.zeros(len(texts), dtype=np.int64)
     raw = np.frombuffer(data, dtype=np.uint8)[: ends[-1]]
-    last_blank = np.flatnonzero(_BLANK[raw[:-1]] & ~_NO_CUT[raw[1:]])
+    wordlike = ~_NO_CUT[raw]
+    wordlike[ends[ends < len(raw)]] = False  # what begins another text follows nothing
+    last_blank = np.flatnonzero(_BLANK[raw[:-1]] & wordlike[1:])
     cut = np.zeros(len(raw) + 1, dtype=bool)
     cut[last_blank] = True
     cut[last_blank[raw[last_blank] != 32] + 1] = True

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -77,6 +78,24 @@ def test_archive_restores_records_and_stores_payloads_once(spark):
         assert bytes(r["record"]) == r["header"].encode() + own + b"\r\n\r\n"
         assert f"Content-Length: {len(own)}\r\n" in r["header"]
     assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {3: 1, 6: 1}
+    assert {i: r["url"] for i, r in found.items()} == {i: url for i, url, _ in rows}
+
+
+def test_archived_records_follow_the_format(spark):
+    # Invented pages; repeated rows, an extra column and urls that could break a header.
+    urls = ["http://a/%0A", "http://b\nWARC-Type: x", " ", "", None, "http://é"]
+    rows = [(i, url, "y" * 150, "x") for i, url in enumerate(urls)] + [(0, "http://a/%0A", "y" * 150, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, header string")
+    found = read_archive(spark, write_archive(pages, written=dt.datetime(2024, 5, 6, 7, 8, 9))).collect()
+    assert len(found) == len(rows) and all(r["url"] == (urls[r["page_id"]] or None) for r in found)
+    for r in found:
+        head, _, rest = bytes(r["record"]).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines)
+        assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= fields.keys()
+        assert fields["WARC-Date"] == "2024-05-06T07:08:09Z" and ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+        assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
 
 
 def test_archive_notices_damaged_payloads_and_takes_no_pages(spark):
@@ -146,6 +165,19 @@ def test_tokens_match_the_tokenizer(name):
     assert encode_texts(pa.array(texts), tokenizer_path(name), 2).to_pylist() == [i + [2] for i in ids]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_at_the_end_stays_with_its_text(name):
+    rng = random.Random(17)
+    blanks = [" ", "  ", "\n", "\n\n", "\t", "\r\n", " \n", "\n ", "\x0b", "\x0c", "\u00a0", "\u3000"]
+    texts = [rng.choice(["Hello", "a b", "x.", "", "12"]) + "".join(rng.choice(blanks) for _ in range(rng.randint(0, 3))) for _ in range(2000)]
+    ids = [encode_ids(load_tokenizer(tokenizer_path(name)), t) for t in texts]
+    for size in (1, 2, 2000):
+        for start in range(0, len(texts) if size == 2000 else 200, size):
+            batch, wanted = pa.array(texts[start : start + size]), ids[start : start + size]
+            assert count_texts(batch, tokenizer_path(name)).tolist() == [len(i) for i in wanted]
+            assert encode_texts(batch, tokenizer_path(name), None).to_pylist() == wanted
+
+
 def test_token_files_and_counts_take_odd_rows(spark, odd_docs, no_docs):
     path = write_tokens(odd_docs, tokenizer_path("word_bpe_49k.json"))
     rows = token_index(spark, path).orderBy("row").collect()
@@ -315,7 +347,7 @@ def test_myers_distance_matches_the_table():
 
 def test_leaks_are_found_with_edits_and_nothing_else(spark, odd_docs, no_docs):
     rng = random.Random(6)
-    items = [(i, invented_text(rng, 30)) for i in range(5)] + [(7, None), (8, "too short")]
+    items = [(i, invented_text(rng, 30)) for i in range(5)] + [(7, None), (8, "found nowhere")]
     edited = list(items[1][1])
     for place in (20, 61, 90, 130):
         edited[place] = "#"[:0] if place == 61 else "z"
@@ -330,6 +362,14 @@ def test_leaks_are_found_with_edits_and_nothing_else(spark, odd_docs, no_docs):
     assert find_leaks(no_docs, bench).count() == 0 and find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark, odd_docs):
+    # Invented questions, one of them in a script without blanks.
+    items = spark.createDataFrame([(1, "Is it so?"), (2, "水は何色ですか"), (3, "?!"), (4, "ok")], "item_id long, text string")
+    texts = ["He asked: is it so", "is it sold", "this it so", "そして水は何色ですかと聞いた", "OK", "book"]
+    docs = spark.createDataFrame([(20 + i, t, "a", "x") for i, t in enumerate(texts)], DOCS).unionAll(odd_docs)
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in find_leaks(docs, items).collect()} == {(20, 1, 0), (23, 2, 0), (24, 4, 0)}
+
+
 # Toxicity
 
 
@@ -375,3 +415,23 @@ def test_pieces_spread_over_a_whole_text(spark):
     text = "".join(chr(0x4E00 + i) for i in range(5000))
     short, long = (r[0] for r in spark.createDataFrame([(text[:2000],), (text,)], "text string").select(spread_pieces(F.col("text"), 2000)).collect())
     assert short == text[:2000] and long.split(" ") == [text[i : i + 500] for i in (0, 1500, 3000, 4500)]
+
+
+# The pipeline
+
+
+def test_pipeline_keeps_columns_and_takes_odd_rows(spark, odd_docs, tmp_path):
+    names = ["score", "size", "position"]
+    extra = odd_docs.select("doc_id", "text", "source", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names], F.lit(1).alias("positions"))
+    extra.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0), (4, None), (7, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "One"), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = extra
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = staged(stage(spark, docs, str(tmp_path)), f"test-{name}")
+        assert docs.columns == extra.columns, name
+        for r in docs.collect():
+            assert [r[n] for n in names] == [f"{n}{r['doc_id']}" for n in names] and r["positions"] == 1
+    kept = {r["doc_id"] for r in docs.collect()}
+    assert kept and not kept & {4, 6, 8}
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept

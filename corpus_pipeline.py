@@ -8,6 +8,7 @@ and read again as the next stage's documents, so a lost executor never costs mor
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm.common import staged
 from tessera.llm.leaks import drop_leaks
@@ -19,10 +20,22 @@ from tessera.llm.toxicity import score_toxicity, train_toxicity
 from tessera.sources.tables import read_table
 
 
+USED = ["doc_id", "text", "source"]
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no stage uses in one, so that no computed column takes their place."""
+    return docs.select(*USED, F.struct(F.lit(None), *[F.col(f"`{c}`") for c in docs.columns if c not in USED]).alias("kept"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col(c) if c in USED else F.col(f"kept.`{c}`") for c in columns])
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the labelled ones takes for toxic."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where(f"score < {TOXIC_FROM}").select(docs.columns)
+    return _unpacked(score_toxicity(_packed(docs), model).where(f"score < {TOXIC_FROM}"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents up to their source's share of the mix, in training order; some come twice."""
-    planned = plan_mix(docs, repeating_weights(docs, (5, 2, 1)), share=1.5, max_passes=2.0)
-    return training_order(planned).select(docs.columns)
+    planned = plan_mix(_packed(docs), repeating_weights(docs, (5, 2, 1)), share=1.5, max_passes=2.0)
+    return _unpacked(training_order(planned), docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

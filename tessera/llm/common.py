@@ -49,3 +49,5 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
     cuts = np.flatnonzero(np.diff(piece)) + 1
     for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
         yield batch.slice(start, end - start)
+    # Workers go on to other tasks; what this batch took should not stay with them.
+    pa.default_memory_pool().release_unused()

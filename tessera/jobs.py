@@ -66,6 +66,9 @@ JOBS = {
     "calendar_snapshot_history": changes.calendar_snapshot_history,
     "event_documents": publishing.event_documents,
     "calendar_listing": publishing.calendar_listing,
+    "traffic_seat_reconciliation": traffic.traffic_seat_reconciliation,
+    "route_passenger_forecast": traffic.route_passenger_forecast,
+    "forecast_reliability": weather.forecast_reliability,
     "request_log_stream": request_log.request_log_stream,
     "forecast_feed_latest": forecast_feed.forecast_feed_latest,
 }

@@ -228,3 +228,76 @@ def region_seat_utilisation(spark: SparkSession, root: str) -> DataFrame:
     """Yearly utilisation per region and direction: the unweighted mean of the monthly means."""
     monthly = region_seat_utilisation_monthly(spark, root)
     return monthly.groupBy("year", "port_region", "in_out").agg(F.avg("seat_utilisation").alias("seat_utilisation"))
+
+
+def traffic_seat_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic against seat rows per route and month: what each lists, and the seats that find no partner.
+
+    Utilisation joins seat rows to traffic on route, month and country. Seat rows whose country is
+    spelled otherwise, or whose route-month carries no traffic, drop out of it; here they show up
+    as ``lost_seats``. Both tables are stacked and summed, so no join is needed and a route-month
+    found in one of them only has its row too.
+    """
+    keys = ["year", "month", "australian_port", "foreign_port"]
+    traffic = read_table(spark, root, "city_pairs").select(
+        *keys, "country", F.lit(True).alias("flown"), F.lit(0).alias("rows"), F.lit(0).cast("long").alias("seats")
+    )
+    seats = read_table(spark, root, "seat_rows").select(
+        "year",
+        "month",
+        F.col("australian_city").alias("australian_port"),
+        F.col("international_city").alias("foreign_port"),
+        F.col("port_country").alias("country"),
+        F.lit(False).alias("flown"),
+        F.lit(1).alias("rows"),
+        F.coalesce("max_seats", F.lit(0)).alias("seats"),
+    )
+    by_country = traffic.unionByName(seats).groupBy(*keys, "country").agg(
+        F.bool_or("flown").alias("flown"), F.sum("rows").alias("rows"), F.sum("seats").alias("seats")
+    )
+    joins = F.col("flown") & F.col("country").isNotNull()
+    return by_country.groupBy(*keys).agg(
+        F.bool_or("flown").alias("in_traffic"),
+        F.sum("rows").alias("listed"),
+        F.sum(F.when(joins, F.col("rows")).otherwise(0)).alias("joined"),
+        F.sum(F.when(joins, 0).otherwise(F.col("seats"))).alias("lost_seats"),
+    )
+
+
+def route_passenger_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers of every route in each of the twelve months after the last one in the table.
+
+    A route's passengers are fitted by least squares as one slope over time plus a level for each
+    calendar month. The slope comes from the deviations from each calendar month's means, so the
+    fit takes two sums per route and month, and no row is gathered. A forecast is null where its
+    calendar month was never observed, or where no calendar month was observed in two years.
+    """
+    route = ["australian_port", "foreign_port"]
+    pairs = read_table(spark, root, "city_pairs")
+    month_number = 12 * F.col("year") + F.col("month_num")
+    # Rows sent twice count once.
+    rows = pairs.select(
+        *route, "month_num", month_number.alias("t"), (F.col("passengers_in") + F.col("passengers_out")).alias("passengers")
+    ).distinct()
+    t = F.when(F.col("passengers").isNotNull(), F.col("t"))
+    months = rows.groupBy(*route, "month_num").agg(
+        F.avg(t).alias("mean_t"),
+        F.avg("passengers").alias("mean_passengers"),
+        (F.count("passengers") * F.covar_pop(t, "passengers")).alias("together"),
+        (F.count("passengers") * F.var_pop(t)).alias("spread"),
+    )
+    level = F.struct("month_num", F.struct("mean_t", "mean_passengers"))
+    fits = months.groupBy(*route).agg(
+        F.try_divide(F.sum("together"), F.sum("spread")).alias("slope"),
+        F.map_from_entries(F.collect_list(level)).alias("levels"),
+    )
+    last = pairs.agg(F.max(month_number)).scalar()
+    ahead = fits.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(12)))).withColumn("t", last + F.col("step"))
+    ahead = ahead.withColumn("month_num", F.pmod(F.col("t") - 1, F.lit(12)) + 1)
+    means = F.try_element_at("levels", F.col("month_num"))
+    return ahead.select(
+        *route,
+        ((F.col("t") - F.col("month_num")) / 12).cast("int").alias("year"),
+        "month_num",
+        (means["mean_passengers"] + F.col("slope") * (F.col("t") - means["mean_t"])).alias("forecast"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import format_label, is_json, outer_ring, parse_geo_point
@@ -78,6 +78,37 @@ def forecast_days(spark: SparkSession, root: str, out: str | None = None) -> Dat
     )
 
 
+def forecast_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """How far daily forecasts are off, by days ahead, judged by the forecast issued on the day itself.
+
+    One document counts per place and issue day: the latest issue, then the latest fetch, then the
+    largest id. Of a date that a document gives twice, the first entry counts. Each forecast meets
+    the one of its own day in a window over place and date, which holds one row per issue day.
+    """
+    issued = F.try_to_date(F.substring("init", 1, 8), "yyyyMMdd")
+    payloads = read_table(spark, root, "forecast_payloads").where((F.col("product") == "civillight") & issued.isNotNull())
+    parsed = payloads.withColumns({"issued": issued, "series": _series(DAY_TYPE)}).where(F.col("series").isNotNull())
+    chosen = parsed.groupBy("location_name", "issued").agg(
+        F.max_by("series", F.struct("init", "fetched_at", "payload_id")).alias("series")
+    )
+    first_of_date = F.filter("series", lambda day, i: F.array_position(F.col("series")["date"], day["date"]) == i + 1)
+    days = chosen.select("location_name", "issued", F.explode(first_of_date).alias("day")).select(
+        "location_name",
+        "issued",
+        F.try_to_date(F.col("day.date").cast("string"), "yyyyMMdd").alias("forecast_date"),
+        F.struct("day.weather", "day.temp2m.max", "day.temp2m.min").alias("said"),
+    )
+    ahead = F.datediff("forecast_date", "issued")
+    same_day = F.max(F.when(ahead == 0, F.col("said"))).over(Window.partitionBy("location_name", "forecast_date"))
+    pairs = days.where(F.col("forecast_date").isNotNull()).select(ahead.alias("days_ahead"), "said", same_day.alias("came"))
+    return pairs.where((F.col("days_ahead") > 0) & F.col("came").isNotNull()).groupBy("days_ahead").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(F.col("said.max") - F.col("came.max"))).alias("temp_max_error"),
+        F.avg(F.abs(F.col("said.min") - F.col("came.min"))).alias("temp_min_error"),
+        F.avg(F.when(F.col("said.weather") == F.col("came.weather"), 1.0).otherwise(0.0)).alias("weather_agreement"),
+    )
+
+
 def latest_forecasts(payloads: DataFrame, product: str, series_type: str, as_of: dt.date) -> DataFrame:
     """Per location name, the valid document issued last on or before ``as_of``.
 

@@ -55,6 +55,34 @@ def test_revenue_predictions_match_numpy(spark):
     assert lines[0] == "predicted_revenue" and values == pytest.approx(list(want), rel=1e-6, abs=1e-6)
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_route_forecasts_match_numpy(spark, sf):
+    root = data_root(sf)
+    frame = spark.read.parquet(f"{root}/city_pairs.parquet").dropDuplicates().toPandas()
+    frame["t"] = 12 * frame.year + frame.month_num
+    last = int(frame.t.max())
+    got = {(r.australian_port, r.foreign_port, 12 * r.year + r.month_num): r.forecast for r in traffic.route_passenger_forecast(spark, root).collect()}
+    assert len(got) == 12 * len(frame.groupby(["australian_port", "foreign_port"]))
+    fitted = 0
+    for (ours, theirs), rows in frame.groupby(["australian_port", "foreign_port"]):
+        seen = rows.dropna(subset=["passengers_in", "passengers_out"])
+        y = (seen.passengers_in + seen.passengers_out).to_numpy(dtype=float)
+        months = sorted(set(seen.month_num))
+        known = len(seen.drop_duplicates("t")) > len(months)
+        if known:
+            levels = np.column_stack([seen.month_num == m for m in months]).astype(float)
+            beta, *_ = np.linalg.lstsq(np.column_stack([seen.t - last, levels]), y, rcond=None)
+        for t in range(last + 1, last + 13):
+            month = (t - 1) % 12 + 1
+            if known and month in months:
+                want = beta[0] * (t - last) + beta[1 + months.index(month)]
+                assert got[ours, theirs, t] == pytest.approx(want, abs=1e-6 * max(1.0, y.max()))
+                fitted += 1
+            else:
+                assert got[ours, theirs, t] is None
+    assert fitted
+
+
 def test_diet_regression_matches_numpy(spark):
     root = data_root("sf0.01")
     frame = spark.read.parquet(f"{root}/diet_trials.parquet").dropna().toPandas()

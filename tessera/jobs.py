@@ -50,6 +50,7 @@ JOBS = {
     "atm_feature_dominance": sites.atm_feature_dominance,
     "atm_revenue_prediction": sites.atm_revenue_prediction,
     "atm_revenue_metrics": sites.atm_revenue_metrics,
+    "atm_revenue_importance": sites.atm_revenue_importance,
     "atm_chi2_scores": sites.atm_chi2_scores,
     "atm_rating_neighbours": sites.atm_rating_neighbours,
     "atm_rating_prediction": sites.atm_rating_prediction,

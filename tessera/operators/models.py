@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import dominant_share
@@ -72,6 +73,40 @@ def predict_linear(model, df: DataFrame, features: list[str], name: str) -> Data
     return df.withColumn(name, reduce(lambda a, b: a + b, terms, F.lit(float(model.intercept))))
 
 
+def omission_errors(train: DataFrame, test: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Per feature, the mean squared test error of least squares fitted with and without it.
+
+    Every model follows from the same means and covariances, so one pass over ``train`` serves all
+    fits; only that matrix, one row and column per feature, reaches the driver. One pass over
+    ``test`` measures all models. Returns ``feature, mse_without, mse_full``; errors are null if
+    ``test`` is empty. A model without any feature predicts the mean of ``label`` in training.
+    """
+    if not features:
+        return test.sparkSession.createDataFrame([], "feature string, mse_without double, mse_full double")
+    values = [quoted(c).cast("double") for c in [*features, label]]
+    size = len(values)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    found = train.agg(*[F.avg(v) for v in values], *[F.covar_pop(values[i], values[j]) for i, j in pairs]).first()
+    sums = np.nan_to_num(np.array(found, dtype=float))
+    means, covariance = sums[:size], np.zeros((size, size))
+    for (i, j), value in zip(pairs, sums[size:]):
+        covariance[i, j] = covariance[j, i] = value
+    spread = np.sqrt(covariance.diagonal())
+    scale = np.where(spread > 0, spread, 1.0)
+    covariance /= np.outer(scale, scale)
+
+    def squared_error(kept: list[int]) -> Column:
+        weights = np.linalg.lstsq(covariance[np.ix_(kept, kept)], covariance[kept, -1], rcond=1e-12)[0] if kept else []
+        terms = [F.lit(float(w * scale[-1] / scale[i])) * (values[i] - float(means[i])) for i, w in zip(kept, weights)]
+        return F.pow(values[-1] - reduce(lambda a, b: a + b, terms, F.lit(float(means[-1]))), 2)
+
+    every = list(range(len(features)))
+    models = [every, *[[i for i in every if i != left_out] for left_out in every]]
+    errors = test.agg(*[F.avg(squared_error(kept)).alias(f"_error{n}") for n, kept in enumerate(models)])
+    rows = [F.struct(F.lit(f).alias("feature"), F.col(f"_error{n}").alias("mse_without")) for n, f in enumerate(features, 1)]
+    return errors.select(F.explode(F.array(*rows)).alias("row"), F.col("_error0").alias("mse_full")).select("row.*", "mse_full")
+
+
 def chi2_scores(train: DataFrame, features: list[str], label: str, k: int = 8) -> DataFrame:
     """Chi-squared score of each non-negative feature against the classes of ``label``.
 

@@ -24,6 +24,7 @@ from tessera.operators.models import (
     grouped_trend,
     least_squares,
     majority_vote,
+    omission_errors,
     ordinal_encode,
     predict_linear,
     pruned_features,
@@ -107,6 +108,13 @@ def atm_revenue_metrics(spark: SparkSession, root: str) -> DataFrame:
     return regression_metrics(revenue_predictions(spark, root), "revenue", "predicted_revenue")
 
 
+def atm_revenue_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each site feature helps to predict revenue: the test error with it and without it."""
+    encoded = _model_input(spark, root)
+    train, test = _split(encoded)
+    return omission_errors(train, test, pruned_features(train, _features(encoded, NOT_REVENUE_FEATURES)), "revenue")
+
+
 def _rating_features(encoded: DataFrame, train: DataFrame) -> list[str]:
     return pruned_features(train, _features(encoded, NOT_FEATURES))
 

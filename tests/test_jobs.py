@@ -55,6 +55,24 @@ def test_revenue_predictions_match_numpy(spark):
     assert lines[0] == "predicted_revenue" and values == pytest.approx(list(want), rel=1e-6, abs=1e-6)
 
 
+def test_feature_importance_matches_fits_without_each_feature(spark):
+    root = data_root("odd")
+    encoded = sites.encoded_sites(spark, root)
+    train = encoded.where("split = 'train'")
+    features = sites.pruned_features(train, [c for c in encoded.columns if c not in sites.NOT_REVENUE_FEATURES])
+    revenue = {r.site_id: float(r.revenue) for r in encoded.where("split = 'test'").collect()}
+
+    def error(kept):
+        ids, predicted = _encoded_numpy(spark, root, kept)
+        return np.mean((np.array([revenue[i] for i in ids]) - predicted) ** 2)
+
+    got = {r.feature: (r.mse_without, r.mse_full) for r in sites.atm_revenue_importance(spark, root).collect()}
+    assert set(got) == set(features)
+    full = error(features)
+    for feature, errors in got.items():
+        assert errors == pytest.approx((error([f for f in features if f != feature]), full), rel=1e-6)
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_route_forecasts_match_numpy(spark, sf):
     root = data_root(sf)

@@ -24,6 +24,7 @@ from tessera.llm.near_duplicates import drop_near_duplicates, near_duplicates, s
 from tessera.llm.phrases import fingerprints, likeness
 from tessera.llm.pieces import encode_ids, load_tokenizer
 from tessera.llm.private_data import KINDS, base_spans, find_private_data
+from tessera.llm.queries import personal_data
 from tessera.llm.token_counts import count_texts, count_tokens
 from tessera.llm.token_files import encode_texts, read_tokens, token_index, write_tokens
 from tessera.llm.toxicity import fit_model, score_toxicity, spread_pieces, train_toxicity
@@ -280,6 +281,15 @@ def test_contexts_find_identifiers_written_in_groups(spark):
     assert spans[950] == []
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Invented addresses and numbers.
+    texts = ["a@b.org, c@d.org and e@f.org", "10.0.0.1 or 10.0.0.2", "4111 1111 1111 1111", "+1 (202) 555-0123 x@y.org", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data(spark, str(tmp_path)).select("doc_id", *[f"n_{name}" for name in KINDS])
+    wanted = [(0, 3, 0, 0, 0), (1, 0, 2, 0, 0), (2, 0, 0, 1, 0), (3, 1, 0, 0, 1), (4, 0, 0, 0, 0)]
+    assert sorted(map(tuple, found.collect())) == wanted
+
+
 # Near duplicates
 
 

@@ -19,6 +19,9 @@ from tessera.session import staged
 SAMPLE_ROWS = 200_000
 SAMPLE_PER_CELL = 8
 
+# Pairs of a test row and a part of the tree that a task looks at together.
+PAIRS_AT_ONCE = 100_000
+
 
 class Cells(NamedTuple):
     """A k-d tree for each group. Node ``n`` sends values up to ``cut[n]`` in ``feature[n]`` to ``low[n]``,
@@ -42,6 +45,42 @@ class Cells(NamedTuple):
             inner = inner[node[inner] >= 0]
         return np.where(missing, -1, -1 - node)
 
+    def reached(
+        self, group: np.ndarray, points: np.ndarray, reach: np.ndarray, boxes: tuple[np.ndarray, np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every point with every cell of its group at most ``reach`` away, as places and cells, part by part.
+
+        ``boxes`` comes from :meth:`bound`. Branches that are too far away are left at once, and few pairs
+        are held at a time, however many cells a point reaches.
+        """
+        inner, (low, high) = len(self.feature), boxes
+        below = np.column_stack([self.low, self.high])
+        known = np.flatnonzero(np.isin(group, list(self.roots)))
+        waiting = [(known, np.array([self.roots[g] for g in group[known].tolist()], dtype=np.int64))]
+        while waiting:
+            row, node = waiting.pop()
+            if len(row) > PAIRS_AT_ONCE:
+                half = len(row) // 2
+                waiting += [(row[:half], node[:half]), (row[half:], node[half:])]
+                continue
+            box, at = np.where(node < 0, inner - 1 - node, node), points[row]
+            near = (np.maximum(low[box] - at, 0) + np.maximum(at - high[box], 0)).sum(axis=1) <= reach[row]
+            cell, branch = near & (node < 0), near & (node >= 0)
+            if cell.any():
+                yield row[cell], -1 - node[cell]
+            if branch.any():
+                waiting.append((np.repeat(row[branch], 2), below[node[branch]].ravel()))
+
+    def bound(self, cell: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lowest and highest values below every node, then in every cell, from those of the cells."""
+        inner = len(self.feature)
+        lows, highs = np.full((2 * inner + len(self.roots), low.shape[1]), np.inf), np.full((2 * inner + len(self.roots), low.shape[1]), -np.inf)
+        lows[inner + cell], highs[inner + cell] = low, high
+        for node in range(inner - 1, -1, -1):  # nodes come before those below them
+            below = [n if n >= 0 else inner - 1 - n for n in (self.low[node], self.high[node])]
+            lows[node], highs[node] = lows[below].min(axis=0), highs[below].max(axis=0)
+        return lows, highs
+
 
 def fit_cells(group: np.ndarray, points: np.ndarray, least: int) -> Cells:
     """Halve the points of every group at the median of their widest feature, down to ``least`` per cell."""
@@ -98,10 +137,12 @@ def nearest_neighbours(
     copies = Window.partitionBy("_group", *values).orderBy("_key")
     kept = side(train, quoted(label).alias("_label")).withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k)
     kept = staged(kept.drop("_copy"), "training-points")
-    sample = kept.select("_group", *values).orderBy(F.xxhash64("_group", "_key")).limit(SAMPLE_ROWS).toPandas().to_numpy(dtype=float)
-    if not len(sample):
+    rows = kept.count()
+    if not rows:
         return _ranked(side(test).join(kept.select("_label", F.col("_key").alias("train_key")), F.lit(False)).withColumn("distance", F.lit(0.0)), k)
-    least = max(SAMPLE_PER_CELL, round(2 * k * len(sample) / max(kept.count(), 1)))
+    drawn = F.pmod(F.xxhash64("_group", "_key", *values), F.lit(rows)) < SAMPLE_ROWS  # all rows of a smaller table
+    sample = _matrix(kept.where(drawn).select("_group", *values))
+    least = max(SAMPLE_PER_CELL, round(2 * k * len(sample) / rows))
     cells = fit_cells(sample[:, 0].astype(np.int64), sample[:, 1:], least)
 
     def points(batch: pa.RecordBatch) -> np.ndarray:
@@ -117,35 +158,36 @@ def nearest_neighbours(
 
     trained = staged(placed(kept), "training-cells")
     tested = staged(placed(side(test)), "test-cells")
-    near = trained.select("_cell", F.array(*values).alias("_t"), F.col("_key").alias("train_key"), "_label")
+    # Points take far less room in files than in memory, so the joins are kept from broadcasting them.
+    near = trained.select("_cell", F.array(*values).alias("_t"), F.col("_key").alias("train_key"), "_label").hint("merge")
     distance = reduce(lambda a, b: a + b, [F.abs(F.col(v) - F.col("_t")[i]) for i, v in enumerate(values)])
 
     # Equal distances may differ in their last digits, so the bound reaches a little farther.
-    own = tested.join(near.drop("_label", "train_key"), "_cell").select("_group", "_key", distance.alias("distance"))
+    own = tested.join(near, "_cell").select("_group", "_key", distance.alias("distance"))
     nth = Window.partitionBy("_group", "_key").orderBy("distance")
     bound = own.withColumn("_n", F.row_number().over(nth)).where(F.col("_n") == k).select("_group", "_key", (F.col("distance") * (1 + 1e-9)).alias("_reach"))
-    reaching = tested.drop("_cell").join(bound, ["_group", "_key"], "left").fillna(float("inf"), ["_reach"])
+    reaching = tested.drop("_cell").join(bound.hint("merge"), ["_group", "_key"], "left").fillna(float("inf"), ["_reach"])
 
     sides = [f(v).alias(f"{v}_{name}") for v in values for name, f in (("low", F.min), ("high", F.max))]
-    boxes = trained.groupBy("_group", "_cell").agg(*sides).toPandas()  # at most SAMPLE_ROWS / SAMPLE_PER_CELL rows
-    box_group, box_cell = boxes["_group"].to_numpy(), boxes["_cell"].to_numpy()
-    low, high = (boxes[[f"{v}_{name}" for v in values]].to_numpy() for name in ("low", "high"))
+    ends = _matrix(trained.groupBy("_cell").agg(*sides))  # at most SAMPLE_ROWS / SAMPLE_PER_CELL rows
+    boxes = cells.bound(ends[:, 0].astype(np.int64), ends[:, 1::2], ends[:, 2::2])
 
     def to_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                at, group = points(part), part.column("_group").to_numpy(zero_copy_only=False)
-                away = sum(np.maximum(low[:, i] - at[:, i, None], 0) + np.maximum(at[:, i, None] - high[:, i], 0) for i in range(len(values)))
-                reached = (away <= part.column("_reach").to_numpy(zero_copy_only=False)[:, None]) & (group[:, None] == box_group)
-                row, box = np.nonzero(reached)
-                yield part.take(pa.array(row)).append_column("_cell", pa.array(box_cell[box], pa.int64()))
+            group, reach = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_group", "_reach"))
+            for row, cell in cells.reached(group, points(batch), reach, boxes):
+                yield batch.take(pa.array(row)).append_column("_cell", pa.array(cell, pa.int64()))
 
     visits = reaching.mapInArrow(to_reached, reaching.withColumn("_cell", F.lit(0).cast("long")).schema)
     found = visits.join(near, "_cell").withColumn("distance", distance).where(F.col("distance") <= F.col("_reach"))
     return _ranked(found, k)
 
 
+def _matrix(df: DataFrame) -> np.ndarray:
+    """The rows of a small table as floating-point numbers."""
+    return np.column_stack([column.to_numpy().astype(float) for column in df.toArrow().columns])
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("_group", "_key").orderBy("distance", "train_key")
     best = found.withColumn("neighbour_rank", F.row_number().over(order)).where(F.col("neighbour_rank") <= k)

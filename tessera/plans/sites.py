@@ -207,7 +207,7 @@ def atm_rating_tuning(
     nearest = staged(nearest_neighbours(*_split(prepared), points, "site_id", "rating", max(choices), "fold"), "nearest-sites")
     votes = [majority_vote(nearest.where(F.col("neighbour_rank") <= k)).withColumn("neighbours", F.lit(k)) for k in choices]
     actual = train.select(F.col("site_id").alias("test_key"), "rating")
-    right = reduce(DataFrame.unionAll, votes).join(actual, "test_key").groupBy("neighbours").agg(
+    right = reduce(DataFrame.unionAll, votes).join(actual.hint("merge"), "test_key").groupBy("neighbours").agg(
         F.count_if(F.col("predicted") == F.col("rating")).alias("right")
     )
     scored = right.select(

@@ -295,3 +295,25 @@ def test_least_squares_matches_numpy(spark):
     assert [r.p for r in pred] == pytest.approx(list(np.column_stack([np.ones(200), x]) @ want), rel=1e-6)
 
 
+def test_neighbour_search_sends_no_table_of_points_through_one_machine(spark, capsys):
+    rows = spark.range(300).select("id", (F.col("id") % 17).alias("a"), (F.col("id") % 5).alias("label"))
+    nearest_neighbours(rows.where("id % 3 > 0"), rows.where("id % 3 = 0"), ["a"], "id", "label", 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_reached_cells_match_brute_force_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr("tessera.operators.neighbours.PAIRS_AT_ONCE", 500)
+    rng = np.random.default_rng(3)
+    group, points = rng.integers(0, 2, 4000), rng.normal(size=(4000, 3)).round(1)
+    cells = fit_cells(group, points, 10)
+    of = cells.find(group, points)
+    number = np.unique(of)
+    low, high = (np.array([f(points[of == c], axis=0) for c in number]) for f in (np.min, np.max))
+    owner = np.array([group[of == c][0] for c in number])
+    asked, at, reach = rng.integers(0, 3, 200), rng.normal(size=(200, 3)), rng.choice([0.0, 0.3, np.inf], 200)
+    parts = list(cells.reached(asked, at, reach, cells.bound(number, low, high)))
+    away = (np.maximum(low - at[:, None], 0) + np.maximum(at[:, None] - high, 0)).sum(axis=2)
+    wanted = np.argwhere((away <= reach[:, None]) & (asked[:, None] == owner))
+    assert sorted((r, c) for row, cell in parts for r, c in zip(row.tolist(), cell.tolist())) == [(r, number[c]) for r, c in wanted.tolist()]
+    assert max(len(row) for row, _ in parts) <= 500

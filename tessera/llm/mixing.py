@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import word_count
+from tessera.llm.common import staged, word_count
+from tessera.operators.ordering import number_rows
 
 # Buckets per source: what one task sorts is a source's rows over this number.
 BUCKETS = 16_384
@@ -145,3 +146,16 @@ def training_order(planned: DataFrame) -> DataFrame:
     """
     used = planned.withColumn("position", F.explode("positions")).drop("positions")
     return used.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+
+
+def training_places(planned: DataFrame) -> DataFrame:
+    """Range-sort the uses of all documents by training position and give each document its places.
+
+    Takes the result of :func:`plan_mix`, best without the texts, since it is written once. Adds ``places``: the 1-based places of a document's uses in the whole mix, ascending;
+    empty for documents that the mix leaves out.
+    """
+    rows = staged(planned.withColumn("_row", F.monotonically_increasing_id()), "planned-mix")
+    used = rows.select("_row", "doc_id", F.explode("positions").alias("_position"))
+    ordered = number_rows(used, [F.col(c).asc() for c in ("_position", "doc_id", "_row")], "_place")
+    places = ordered.groupBy("_row").agg(F.array_sort(F.collect_list("_place")).alias("places"))
+    return rows.join(places, "_row", "left").select(*planned.columns, F.coalesce("places", F.array().cast("array<bigint>")).alias("places"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.llm.archive import read_archive, write_archive
 from tessera.llm.language_model import score_texts
 from tessera.llm.leaks import find_leaks
-from tessera.llm.mixing import plan_mix, repeating_weights
+from tessera.llm.mixing import plan_mix, repeating_weights, training_places
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.private_data import KINDS, find_private_data, span_text
 from tessera.llm.token_counts import count_tokens
@@ -34,10 +34,10 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Mix all documents to source weights 5, 2, 1 in turn, 1.5 times the corpus in all."""
+    """Mix all documents to source weights 5, 2, 1 in turn, 1.5 times the corpus in all, in training order."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
     planned = plan_mix(docs, repeating_weights(docs, (5, 2, 1)), share=1.5, max_passes=2.0)
-    return planned.select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
+    return training_places(planned.select("doc_id", "source", "size", "source_size", "target", "taken", "positions"))
 
 
 def write_token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tessera.llm.near_duplicates import drop_near_duplicates, near_duplicates, s
 from tessera.llm.phrases import fingerprints, likeness
 from tessera.llm.pieces import encode_ids, load_tokenizer
 from tessera.llm.private_data import KINDS, base_spans, find_private_data
-from tessera.llm.queries import personal_data
+from tessera.llm.queries import mix_sources, personal_data
 from tessera.llm.token_counts import count_texts, count_tokens
 from tessera.llm.token_files import encode_texts, read_tokens, token_index, write_tokens
 from tessera.llm.toxicity import fit_model, score_toxicity, spread_pieces, train_toxicity
@@ -145,6 +145,17 @@ def test_mix_meets_targets_and_caps(spark, odd_docs, no_docs):
     assert plan_mix(no_docs, repeating_weights(no_docs, (5, 2, 1))).count() == 0
 
 
+def test_mixed_documents_have_their_places_in_training_order(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(i, invented_text(rng, rng.randint(0, 20)), rng.choice(["a", "b", "c", None]), "x") for i in range(200)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = mix_sources(spark, str(tmp_path)).collect()
+    uses = sorted((position, r["doc_id"]) for r in found for position in r["positions"])
+    placed = {place: r["doc_id"] for r in found for place in r["places"]}
+    assert len(found) == 200 and any(r["places"] == [] for r in found)
+    assert [placed[n] for n in range(1, len(uses) + 1)] == [doc for _, doc in uses] and len(placed) == len(uses)
+
+
 def test_mix_follows_a_changing_schedule(spark):
     docs = spark.createDataFrame([(i, "a b c d", "ab"[i % 2], "x") for i in range(400)], DOCS)
     schedule = spark.createDataFrame([("a", 0, 1.0), ("a", 1, 0.0), ("b", 0, 0.0), ("b", 1, 1.0)], "source string, step int, weight double")

@@ -71,10 +71,15 @@ def _once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> Data
     return committed
 
 
-def admitted_creations(spark: SparkSession, events: DataFrame, requests: DataFrame) -> DataFrame:
+def _same_days(booked: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The booked intervals on those days of a calendar that ``wanted`` names; no others can clash with it."""
+    return booked.join(wanted.select(*KEYS), KEYS, "left_semi")
+
+
+def admitted_creations(spark: SparkSession, events: DataFrame, booked: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid creation requests with ``status`` (``admitted``/``overlap``) and the new ``event_id``."""
     cands = staged(valid_creations(requests), "valid-creations")
-    free = overlap_counts(cands, slots(events), KEYS, SPAN, SPAN, "clashes").where("clashes = 0").drop("clashes")
+    free = overlap_counts(cands, _same_days(booked, cands), KEYS, SPAN, SPAN, "clashes").where("clashes = 0").drop("clashes")
     decided = admit_in_order(free, KEYS, "seq", ("from_minute", "to_minute"))
     ids = allocate_ids(spark, events.select("event_id"), decided.where("admitted").select("seq"), "seq", "event_id")
     return cands.join(ids, "seq", "left").withColumn(
@@ -94,14 +99,17 @@ def calendar_admit_inserts(
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
     stamp = _as_of(requests_of(requests, "POST"), as_of)
-    decided = _once(spark, f"{out}/status", lambda: decide_creations(spark, events, requests, stamp))
+    decided = _once(spark, f"{out}/status", lambda: decide_creations(spark, events, slots(events), requests, stamp))
     _once(spark, f"{out}/snapshot", lambda: with_creations(events, decided))
     return decided.select("seq", "calendar_id", "status", "event_id")
 
 
-def decide_creations(spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column) -> DataFrame:
-    """The valid creation requests with their status and, for admitted ones, the new id."""
-    return admitted_creations(spark, events, requests).select(
+def decide_creations(spark: SparkSession, events: DataFrame, booked: DataFrame, requests: DataFrame, stamp: Column) -> DataFrame:
+    """The valid creation requests with their status and, for admitted ones, the new id.
+
+    ``booked`` holds the usable intervals of ``events``, as :func:`~tessera.plans.calendar.slots` gives them.
+    """
+    return admitted_creations(spark, events, booked, requests).select(
         "seq", "calendar_id", "status", "event_id", "event_date", "from_minute", "to_minute", "body", stamp.alias("as_of")
     )
 
@@ -165,13 +173,19 @@ def first_requests(requests: DataFrame) -> DataFrame:
 
 
 def _merged(field: str, stored: Column) -> Column:
-    new = body_field(field)
+    new = F.col(f"_body_{field}")
     return F.when(new.isNull() | (new == "-"), stored).otherwise(new)
 
 
-def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
+def decided_patches(events: DataFrame, booked: DataFrame, requests: DataFrame) -> DataFrame:
     """Patch requests with their status and, for updated ones, the merged row."""
-    patches = requests_of(requests, "PATCH").drop("calendar_id")
+    # Bodies are parsed before copies collapse, so that later steps use the columns and parse nothing again.
+    patches = requests.where(F.col("op") == "PATCH").select(
+        "seq",
+        "event_id",
+        F.when(is_json(F.col("body")), F.json_object_keys(F.col("body"))).alias("_keys"),
+        *[body_field(c).alias(f"_body_{c}") for c in [*EVENT_FIELDS, "id"]],
+    ).dropDuplicates(["seq"])
     stored = events.select(
         "event_id",
         "calendar_id",
@@ -179,12 +193,15 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(True).alias("_found"),
     )
     # Only first requests meet the stored rows, one per event id; later ones are duplicates.
-    firsts = first_requests(patches).join(stored, "event_id", "left").drop("event_id")
+    # Written, so that Spark knows how few they are and need not move all stored rows to find theirs.
+    firsts = staged(first_requests(patches), "first-patches")
+    named = stored.join(firsts.select("event_id"), "event_id", "left_semi")
+    firsts = firsts.join(named, "event_id", "left").drop("event_id")
     joined = patches.join(firsts.withColumn("_first", F.lit(True)), "seq", "left").withColumn(
         "_dup", F.col("event_id").isNotNull() & F.col("_first").isNull()
     )
     merged = {c: _merged(c, F.col(f"_old_{c}")) for c in ["name", "date", "from", "to", "description"]}
-    location = body_field("location")
+    location = F.col("_body_location")
     new_location = F.when(location.isNull() | (location == "-"), F.col("_old_location")).otherwise(
         F.from_json(location, LOCATION_TYPE)
     )
@@ -194,8 +211,8 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
         "calendar_id",
         "_dup",
         "_found",
-        F.when(is_json(F.col("body")), F.json_object_keys(F.col("body"))).alias("_keys"),
-        body_field("id").alias("_id"),
+        "_keys",
+        F.col("_body_id").alias("_id"),
         *[v.alias(f"new_{c}") for c, v in merged.items()],
         new_location.alias("new_location"),
         parse_dmy(F.col("_old_date")).alias("_old_day"),
@@ -230,7 +247,7 @@ def decided_patches(events: DataFrame, requests: DataFrame) -> DataFrame:
     checked = staged(parsed.withColumns(facts), "checked-patches")
     open_ = checked.where(F.col("_pre").isNull())
     # An event may keep or move within the slot it has now.
-    counted = overlap_counts(open_.select("seq", *KEYS, *SPAN, "_own", "_bad_key"), slots(events), KEYS, SPAN, SPAN, "clashes")
+    counted = overlap_counts(open_.select("seq", *KEYS, *SPAN, "_own", "_bad_key"), _same_days(booked, open_), KEYS, SPAN, SPAN, "clashes")
     # Written, since three parts of the decision read it.
     clear = staged(counted.where(F.col("clashes") == F.col("_own")).drop("clashes", "_own"), "clear-patches")
     folded = admit_in_order(clear.where(~F.col("_bad_key")), KEYS, "seq", ("from_minute", "to_minute"))
@@ -274,17 +291,21 @@ def calendar_patch_events(
     events = read_table(spark, root, "calendar_events")
     requests = read_table(spark, root, "event_requests")
     stamp = _as_of(requests_of(requests, "PATCH"), as_of)
-    decided = _once(spark, f"{out}/status", lambda: decide_patches(events, requests, stamp))
+    decided = _once(spark, f"{out}/status", lambda: decide_patches(events, slots(events), requests, stamp))
     _once(spark, f"{out}/snapshot", lambda: with_patches(events, decided))
     return decided.select("seq", "event_id", "status", "new_date", "new_from_minute", "new_to_minute")
 
 
-def decide_patches(events: DataFrame, requests: DataFrame, stamp: Column) -> DataFrame:
-    """The patch requests with their status and, for updated ones, the new fields."""
+def decide_patches(events: DataFrame, booked: DataFrame, requests: DataFrame, stamp: Column) -> DataFrame:
+    """The patch requests with their status and, for updated ones, the new fields.
+
+    ``booked`` holds the usable intervals of ``events``, as :func:`~tessera.plans.calendar.slots` gives them.
+    """
     ok = F.col("status") == "updated"
-    return decided_patches(events, requests).select(
+    return decided_patches(events, booked, requests).select(
         "seq",
         "event_id",
+        "calendar_id",
         "status",
         F.when(ok, F.col("event_date")).alias("new_date"),
         F.when(ok, F.col("from_minute")).alias("new_from_minute"),
@@ -295,36 +316,55 @@ def decide_patches(events: DataFrame, requests: DataFrame, stamp: Column) -> Dat
 
 
 def with_patches(events: DataFrame, decided: DataFrame) -> DataFrame:
-    """The calendar with the new fields of updated events."""
-    changes = decided.where(F.col("status") == "updated").select(
+    """The calendar with the new fields of updated events.
+
+    Updated rows come whole from ``decided``, so of the others only the ids are compared.
+    """
+    updated = decided.where(F.col("status") == "updated")
+    changed = updated.select(
         "event_id",
-        F.col("new_name").alias("_name"),
-        F.date_format("new_date", "dd-MM-yyyy").alias("_date"),
-        _minutes_text(F.col("new_from_minute")).alias("_from"),
-        _minutes_text(F.col("new_to_minute")).alias("_to"),
-        F.col("new_location").alias("_location"),
-        F.col("new_description").alias("_description"),
-        F.col("as_of").alias("_last_update"),
-    )
-    hit = F.col("_date").isNotNull()
-    return events.select(EVENT_COLUMNS).join(changes, "event_id", "left").select(
-        "event_id", "calendar_id", *[F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in EVENT_COLUMNS[2:]]
+        "calendar_id",
+        F.col("new_name").alias("name"),
+        F.date_format("new_date", "dd-MM-yyyy").alias("date"),
+        _minutes_text(F.col("new_from_minute")).alias("from"),
+        _minutes_text(F.col("new_to_minute")).alias("to"),
+        F.col("new_location").alias("location"),
+        F.col("new_description").alias("description"),
+        F.col("as_of").alias("last_update"),
     )
+    return events.select(EVENT_COLUMNS).join(updated.select("event_id"), "event_id", "left_anti").unionByName(changed)
+
+
+def booked_after(booked: DataFrame, deleted: DataFrame, patched: DataFrame | None = None, created: DataFrame | None = None) -> DataFrame:
+    """The usable intervals of a calendar after the steps of a batch, from those before it.
+
+    Only the changes are applied; no stored date or time is parsed again.
+    """
+    gone, new = deleted.where(F.col("status") == "deleted").select("event_id"), []
+    if patched is not None:
+        updated = patched.where(F.col("status") == "updated")
+        gone = gone.unionAll(updated.select("event_id"))
+        new.append(updated.select("event_id", "calendar_id", *[F.col(f"new_{c}").alias(n) for c, n in zip(["date", *SPAN], ["event_date", *SPAN])]))
+    if created is not None:
+        new.append(created.where(F.col("status") == "admitted").select("event_id", *KEYS, *SPAN))
+    return reduce(DataFrame.unionByName, new, booked.join(gone, "event_id", "left_anti"))
 
 
 def apply_batch(
-    spark: SparkSession, events: DataFrame, requests: DataFrame, stamp: Column, out: str
+    spark: SparkSession, events: DataFrame, booked: DataFrame, requests: DataFrame, stamp: Column, out: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Delete, patch and admit in turn, each on the calendar that the step before left; the statuses of each.
 
     Each step commits only what it decided. The calendar between the steps is the stored one with these
     few changes applied on reading; it is written once, after all three, as ``<out>/creations/snapshot``.
+    ``booked`` holds the usable intervals of ``events``.
     """
     deleted = _once(spark, f"{out}/deletes/status", lambda: decide_deletes(events, requests, stamp))
     left = without_deleted(events, deleted)
-    patched = _once(spark, f"{out}/patches/status", lambda: decide_patches(left, requests, stamp))
+    patched = _once(spark, f"{out}/patches/status", lambda: decide_patches(left, booked_after(booked, deleted), requests, stamp))
     moved = with_patches(left, patched)
-    created = _once(spark, f"{out}/creations/status", lambda: decide_creations(spark, moved, requests, stamp))
+    taken = booked_after(booked, deleted, patched)
+    created = _once(spark, f"{out}/creations/status", lambda: decide_creations(spark, moved, taken, requests, stamp))
     _once(spark, f"{out}/creations/snapshot", lambda: with_creations(moved, created))
     return deleted, patched, created
 
@@ -335,20 +375,28 @@ def calendar_snapshot_history(spark: SparkSession, root: str, out: str | None =
     Version 0 is the stored calendar. Each week (Monday to Sunday) with requests makes one
     further version by :func:`apply_batch`, kept below ``<out>/version-<n>``. A run that was
     stopped goes on after the last step it committed, so versions never change.
+
+    The log is first dealt to weeks (``<out>/requests``), so that a batch reads its own requests
+    alone. The usable intervals of each version that a batch changes are kept as ``<out>/slots-<n>``.
     """
     out = out or output_dir(spark, "calendar_snapshot_history", root, tables=TABLES)
-    requests = read_table(spark, root, "event_requests").withColumn("week", F.date_trunc("week", "received_at").cast("date"))
+    log = read_table(spark, root, "event_requests").withColumn("week", F.date_trunc("week", "received_at").cast("date"))
+    write_committed(log, f"{out}/requests", partition_by=["week"])
+    requests = read_committed(spark, f"{out}/requests", schema=log.schema)
     weeks = [r["week"] for r in requests.select("week").distinct().orderBy("week").collect()]
     write_committed(read_table(spark, root, "calendar_events"), f"{out}/version-0")
     events = read_committed(spark, f"{out}/version-0")
     counted = ["deleted", "updated", "admitted", "stored"]
     facts = [events.select(F.lit(0).alias("version"), F.lit("stored").alias("status"))]
+    booked = _once(spark, f"{out}/slots-0", lambda: slots(events))
     for version, week in enumerate(weeks, 1):
         batch = requests.where(F.col("week") == F.lit(week)).drop("week")
-        steps = apply_batch(spark, events, batch, _as_of(batch, None), f"{out}/version-{version}")
+        steps = apply_batch(spark, events, booked, batch, _as_of(batch, None), f"{out}/version-{version}")
         events = read_committed(spark, f"{out}/version-{version}/creations/snapshot")
         facts += [done.select(F.lit(version).alias("version"), "status") for done in steps]
         facts.append(events.select(F.lit(version).alias("version"), F.lit("stored").alias("status")))
+        if version < len(weeks):
+            booked = _once(spark, f"{out}/slots-{version}", lambda: booked_after(booked, *steps))
     totals = reduce(DataFrame.unionAll, facts).groupBy("version").agg(*[F.count_if(F.col("status") == s).alias(s) for s in counted])
     versions = spark.createDataFrame(list(enumerate([None, *weeks])), "version int, batch_start date")
     return versions.join(totals, "version", "left").select(
@@ -374,7 +422,8 @@ def calendar_batch_changes(
     requests = read_table(spark, root, "event_requests")
     batch = requests.where(F.col("op").isin("DELETE", "PATCH", "POST"))
     stamp = _as_of(batch, as_of)
-    deleted, patched, created = apply_batch(spark, read_table(spark, root, "calendar_events"), requests, stamp, out)
+    events = read_table(spark, root, "calendar_events")
+    deleted, patched, created = apply_batch(spark, events, slots(events), requests, stamp, out)
     invalid = validated_creations(requests).where(F.col("status") != "valid")
     return (
         deleted.select("seq", F.lit("DELETE").alias("op"), "event_id", "status")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from replay import replay_admits, replay_batch, replay_deletes, replay_patches
 from tessera.plans import changes
+from tessera.plans.calendar import slots
 from tessera.sources import read_committed, read_table
 
 
@@ -81,3 +82,12 @@ def test_rerun_returns_the_committed_snapshot(spark):
     second = sorted(changes.calendar_delete_events(spark, root, out=out).collect())
     assert first == second
     assert read_committed(spark, f"{out}/snapshot").inputFiles() == folder
+
+
+def test_history_keeps_booked_times_in_step_with_its_versions(spark):
+    out = tempfile.mkdtemp(prefix="history-")
+    versions = changes.calendar_snapshot_history(spark, data_root("sf0.001"), out).count()
+    assert versions > 3
+    for version in (1, versions - 2):
+        want = sorted(slots(read_committed(spark, f"{out}/version-{version}/creations/snapshot")).collect())
+        assert sorted(read_committed(spark, f"{out}/slots-{version}").collect()) == want
